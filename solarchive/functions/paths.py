@@ -18,7 +18,7 @@ def feed_path_pattern(root: str = DEFAULT_FEED_ROOT) -> str:
     folders = "|".join(re.escape(f) for f in FEED_FOLDERS.values())
     return (
         "^" + re.escape(root.rstrip("/"))
-        + r"/([^/]+)/(" + folders + r")/([0-9]{4})/([^/]+)_([0-9]{4})_([0-9]{2})_(SD|MD)_formatado[.]csv$"
+        + r"/([^/]+)/(" + folders + r")/([0-9]{4})/([^/]+)_([0-9]{4})_([0-9]{2})_(SD|MD)_formatado[.]csv\z"
     )
 
 
@@ -30,7 +30,7 @@ def station_code(path: Column, root: str = DEFAULT_FEED_ROOT) -> Column:
 
 def file_name_parts(path: Column) -> dict[str, Column]:
     """Station, year, month and feed from a file name {EST}_{YYYY}_{MM}_{SD|MD}_formatado.csv."""
-    pattern = r"([^/]+)_([0-9]{4})_([0-9]{2})_(SD|MD)_formatado[.]csv$"
+    pattern = r"([^/]+)_([0-9]{4})_([0-9]{2})_(SD|MD)_formatado[.]csv\z"
     station = F.regexp_extract(path, pattern, 1)
     return {
         "station": F.when(station != "", station),

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from solarchive.layout import NULL_TOKENS
 
 # A decimal number: optional sign, digits with an optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # A wall-clock date-time, date and time separated by a space or a T.
-DATETIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+DATETIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def drop_trailing_cr(col: Column) -> Column:
     """The line without one CR at its end (files written with CR LF endings)."""
-    return F.regexp_replace(col, "\r$", "")
+    return F.regexp_replace(col, "\r\\z", "")
 
 
 def strip_leading_blanks(col: Column) -> Column:
@@ -83,20 +83,10 @@ def fixed_width(layout: Sequence[tuple[str | None, int, str]], values: dict[str,
 
 def split_lines(col: Column) -> Column:
     """Lines of a whole text: split at LF, CR LF or a lone CR; a final terminator adds no empty line."""
-    body = F.regexp_replace(col, "(\r\n|\r|\n)$", "")
+    body = F.regexp_replace(col, "(\r\n|\r|\n)\\z", "")
     return F.split(body, "\r\n|\r|\n", -1)
 
 
 def ascii_printable(col: Column) -> Column:
     """True when every character is in ASCII 32 to 126."""
     return ~col.rlike("[^\\x20-\\x7E]")
-
-
-def integer_field(width: int) -> str:
-    """Regex for a width-w integer field: spaces, an optional minus and digits."""
-    return f"^ *-?[0-9]+$"
-
-
-def one_decimal_field(width: int) -> str:
-    """Regex for a width-w one-decimal field: spaces, an optional minus, digits, point, digit."""
-    return f"^ *-?[0-9]+[.][0-9]$"

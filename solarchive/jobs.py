@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from solarchive.layout import DEFAULT_FEED_ROOT
-from solarchive.operators import missing, render, requests as req, timeseries
-from solarchive.plans import archives
+from solarchive.operators import missing, qualify, quality, render, requests as req, timeseries, validate
+from solarchive.plans import archives, consolidate, formatting
 from solarchive.session import new_output_dir
-from solarchive.sources import feed_csv, feed_files
+from solarchive.sources import collected, feed_csv, feed_files, logger
+from solarchive.streaming import incremental
 from solarchive.sources.tables import StationTables
 from solarchive.sources.templates import check_header_templates as _check_templates
 
@@ -103,7 +104,7 @@ def calendar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = timeseries.dedup_keep_first(_tables(spark, tables_dir).readings)
-    return kept.select("path", "ts", *[c for c in feed_csv.READING_COLUMNS if c not in ("path", "ts")])
+    return kept.select("path", "ts", "station", "file_year", "file_month", "feed", "seq", *timeseries.MEASURES)
 
 
 def dropped_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,3 +204,111 @@ def archive_all_available(spark: SparkSession, tables_dir: str, out_dir: str | N
     out_dir = out_dir or new_output_dir(spark, "archives_all")
     requests = feed_files.available_station_months(t.feed_lines, t.root)
     return archives.build_station_archives(t.feed_lines, requests, t.template_lines, out_dir, t.root)
+
+
+def write_archives(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    out_dir = out_dir or new_output_dir(spark, "written_archives")
+    return archives.write_archives(t.feed_lines, t.archive_requests, t.template_lines, out_dir, t.root)
+
+
+def publish_archives(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    out_dir = out_dir or new_output_dir(spark, "published")
+    return archives.publish_archives(t.feed_lines, t.archive_requests, t.template_lines, out_dir, t.root)
+
+
+# Checks and quality reports.
+
+def validate_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validate.validate_archive(_tables(spark, tables_dir).table("archive_file_lines"))
+
+
+def gzip_archives(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes `<out_dir><path>.gz` for every archive file path of the table."""
+    t = _tables(spark, tables_dir)
+    out_dir = out_dir or new_output_dir(spark, "gzip")
+    return archives.gzip_lines(t.table("archive_file_lines"), out_dir)
+
+
+def feed_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return quality.feed_coverage(t.file_summary, t.readings, timeseries.dedup_keep_first(t.readings))
+
+
+def unmatched_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unmatched_readings(_tables(spark, tables_dir).readings)
+
+
+def sentinel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.sentinel_counts(_filled(spark, tables_dir))
+
+
+# Collected files and raw logger tables.
+
+def station_from_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collected.station_from_path(_tables(spark, tables_dir).table("collected_files"))
+
+
+def station_from_path_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collected.station_from_path_legacy(_tables(spark, tables_dir).table("collected_files"))
+
+
+def classify_file_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collected.classify_file_type(_tables(spark, tables_dir).table("collected_files"))
+
+
+def catalog_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the index of collected .dat files as JSON and returns it read back."""
+    out_dir = out_dir or new_output_dir(spark, "catalog")
+    rows = collected.catalog_rows(_tables(spark, tables_dir).table("collected_files"))
+    return collected.write_catalog(rows, out_dir)
+
+
+def normalize_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logger.normalize_raw(_tables(spark, tables_dir).table("logger_lines"))
+
+
+def split_valid_invalid(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pre-qualifies the normalised logger rows with the default checks; writes both outputs."""
+    out_dir = out_dir or new_output_dir(spark, "qualified")
+    rows = logger.normalize_raw(_tables(spark, tables_dir).table("logger_lines"))
+    return qualify.write_split(rows, out_dir)
+
+
+def format_logger_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_output_dir(spark, "formatted")
+    return formatting.format_logger_files(_tables(spark, tables_dir).table("logger_lines"), out_dir)
+
+
+def consolidate_parquet(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    out_dir = out_dir or new_output_dir(spark, "consolidated")
+    return consolidate.consolidate_parquet(t.feed_lines, out_dir, t.root)
+
+
+# Streams over the tables' Parquet files.
+
+def _source(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet*"
+
+
+def catalog_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_output_dir(spark, "catalog_stream")
+    return incremental.catalog_stream(spark, _source(tables_dir, "collected_files"), f"{out_dir}/index",
+                                      f"{out_dir}/_checkpoint")
+
+
+def consolidate_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_output_dir(spark, "consolidate_stream")
+    return incremental.consolidate_stream(spark, _source(tables_dir, "feed_lines"), f"{out_dir}/base",
+                                          f"{out_dir}/_checkpoint")
+
+
+def refresh_archives_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    out_dir = out_dir or new_output_dir(spark, "archive_stream")
+    return incremental.refresh_archives_stream(
+        spark, _source(tables_dir, "feed_lines"), _source(tables_dir, "archive_requests"),
+        t.header_files, f"{out_dir}/state", f"{out_dir}/_checkpoint",
+    )

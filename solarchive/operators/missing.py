@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solarchive.layout import FLOAT_MEASURES, INT_MEASURES, KEY, MISSING_FLOAT, MISSING_INT
+from solarchive.operators.timeseries import REQUEST_INPUTS_CTES
 
 
 def _named(measure: str) -> Column:
@@ -57,3 +58,23 @@ FILLED_COLUMNS = (*KEY, "ts", *FLOAT_MEASURES, *INT_MEASURES)
 
 def filled_minutes(aligned: DataFrame) -> DataFrame:
     return filled_frame(aligned).select(*FILLED_COLUMNS)
+
+
+# Reference SQL (DuckDB): the filled minutes, over the aligned minutes of the alignment SQL.
+
+
+def _sql_named(m: str) -> str:
+    return f"(list_contains(sd_names, '{m}') OR list_contains(md_names, '{m}'))"
+
+
+FILLED_CTES = REQUEST_INPUTS_CTES + ", filled AS (\n  SELECT station, file_year, file_month, ts, sd_names, md_names,\n" + ",\n".join(
+    [f"    CASE WHEN {_sql_named(m)} THEN coalesce({m}, {MISSING_FLOAT}) END AS {m}" for m in FLOAT_MEASURES]
+    + [f"    CASE WHEN {_sql_named(m)} THEN CAST(round_even(coalesce({m}, {MISSING_INT}), 0) AS BIGINT) END AS {m}"
+       for m in INT_MEASURES]
+) + "\n  FROM aligned\n)\n"
+
+FILL_MISSING_FLOAT_SQL = FILLED_CTES + f"SELECT station, file_year, file_month, ts, {', '.join(FLOAT_MEASURES)} FROM filled"
+FILL_MISSING_INT_SQL = FILLED_CTES + f"SELECT station, file_year, file_month, ts, {', '.join(INT_MEASURES)} FROM filled"
+FILLED_MINUTES_SQL = FILLED_CTES + (
+    f"SELECT station, file_year, file_month, ts, {', '.join(FLOAT_MEASURES)}, {', '.join(INT_MEASURES)} FROM filled"
+)

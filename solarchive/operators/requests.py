@@ -142,3 +142,61 @@ def missing_inputs(archive_requests: DataFrame, inventory: DataFrame, template_n
                 F.coalesce(F.col("has_template"), F.lit(False)).alias("has_template"),
                 "n_requests")
     )
+
+
+# Reference SQL (DuckDB) over a view `archive_requests` (and `feed_lines`, `header_files`).
+
+DISTINCT_REQUESTS_SQL = "SELECT DISTINCT station, file_year, file_month FROM archive_requests"
+
+MONTH_BOUNDS_SQL = f"""
+SELECT station, file_year, file_month,
+  make_timestamp(file_year, file_month, 1, 0, 0, 0) AS month_start,
+  make_timestamp(file_year, file_month, 1, 0, 0, 0) + INTERVAL 1 MONTH - INTERVAL 1 MINUTE AS month_end,
+  CAST(day(last_day(make_date(file_year, file_month, 1))) AS BIGINT) * 1440 AS n_minutes
+FROM ({DISTINCT_REQUESTS_SQL})
+"""
+
+ARCHIVE_NAME_SQL = f"""
+SELECT station, file_year, file_month,
+  printf('%s%02d%02d.dat', lower(station), file_month, file_year % 100) AS archive
+FROM ({DISTINCT_REQUESTS_SQL})
+"""
+
+ARCHIVE_NAME_CONFLICTS_SQL = f"""
+SELECT station, file_year, file_month, archive, n_sharing FROM (
+  SELECT *, count(*) OVER (PARTITION BY archive) AS n_sharing FROM ({ARCHIVE_NAME_SQL})
+) WHERE n_sharing > 1
+"""
+
+EXPECTED_PATHS_SQL = f"""
+SELECT station, file_year, file_month,
+  printf('/data/formatted/%s/Solarimetricos/%04d/%s_%04d_%02d_SD_formatado.csv',
+         station, file_year, station, file_year, file_month) AS sd_path,
+  printf('/data/formatted/%s/Meteorologicos/%04d/%s_%04d_%02d_MD_formatado.csv',
+         station, file_year, station, file_year, file_month) AS md_path
+FROM ({DISTINCT_REQUESTS_SQL})
+"""
+
+SCAN_STATION_MONTH_SQL = f"""
+WITH e AS ({EXPECTED_PATHS_SQL}),
+inv AS (SELECT path, count(*) AS n FROM feed_lines GROUP BY path),
+per_feed AS (
+  SELECT station, file_year, file_month, 'SD' AS feed, sd_path AS expected FROM e
+  UNION ALL SELECT station, file_year, file_month, 'MD', md_path FROM e
+)
+SELECT station, file_year, file_month, feed, CASE WHEN inv.n IS NOT NULL THEN expected END AS path,
+  CAST(coalesce(inv.n, 0) AS BIGINT) AS n_lines
+FROM per_feed LEFT JOIN inv ON inv.path = per_feed.expected
+"""
+
+MISSING_INPUTS_SQL = f"""
+WITH e AS ({EXPECTED_PATHS_SQL}),
+inv AS (SELECT DISTINCT path FROM feed_lines),
+counts AS (SELECT station, file_year, file_month, count(*) AS n_requests FROM archive_requests GROUP BY ALL)
+SELECT e.station, e.file_year, e.file_month,
+  e.sd_path IN (SELECT path FROM inv) AS has_sd,
+  e.md_path IN (SELECT path FROM inv) AS has_md,
+  ('header_' || lower(e.station) || '.txt') IN (SELECT file_name FROM header_files) AS has_template,
+  CAST(c.n_requests AS BIGINT) AS n_requests
+FROM e JOIN counts c USING (station, file_year, file_month)
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from solarchive.layout import KEY, MD_MEASURES, MEASURES, TIME_FIELDS
 from solarchive.operators.requests import month_bound_columns
-from solarchive.sources.feed_csv import TEXT_FIELDS
+from solarchive.sources.feed_csv import FEED_SCAN_CTES, READING_SELECT_SQL, TEXT_FIELDS
 
 
 def minute_of_day(ts):
@@ -152,3 +152,112 @@ def join_grid_meteo(inputs: DataFrame, kept: DataFrame) -> DataFrame:
         *KEY, "ts", "md_seq",
         *[F.when(F.array_contains(F.col("md_new"), m), F.col(f"md_{m}")).alias(m) for m in MD_MEASURES],
     )
+
+
+# Reference SQL (DuckDB) over views `archive_requests` and `feed_lines`.
+
+MINUTE_GRID_SQL = """
+SELECT station, file_year, file_month, ts, station AS acronym,
+  CAST(year(ts) AS INTEGER) AS year, CAST(dayofyear(ts) AS INTEGER) AS day,
+  CAST(hour(ts) * 60 + minute(ts) AS INTEGER) AS min
+FROM (
+  SELECT station, file_year, file_month,
+    unnest(generate_series(make_timestamp(file_year, file_month, 1, 0, 0, 0),
+                           make_timestamp(file_year, file_month, 1, 0, 0, 0) + INTERVAL 1 MONTH - INTERVAL 1 MINUTE,
+                           INTERVAL 1 MINUTE)) AS ts
+  FROM (SELECT DISTINCT station, file_year, file_month FROM archive_requests)
+)
+"""
+
+CALENDAR_COLUMNS_SQL = FEED_SCAN_CTES + """SELECT path, seq, ts,
+  CAST(year(ts) AS INTEGER) AS year, CAST(dayofyear(ts) AS INTEGER) AS day,
+  CAST(hour(ts) * 60 + minute(ts) AS INTEGER) AS min
+FROM readings"""
+
+_KEPT_CTE = """, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY path, ts ORDER BY seq) AS rn FROM readings WHERE ts IS NOT NULL
+), kept AS (SELECT * FROM ranked WHERE rn = 1)
+"""
+
+DEDUP_KEEP_FIRST_SQL = FEED_SCAN_CTES + _KEPT_CTE + (
+    "SELECT path, ts, station, file_year, file_month, feed, seq, " + ", ".join(MEASURES) + " FROM kept"
+)
+
+DROPPED_DUPLICATES_SQL = FEED_SCAN_CTES + _KEPT_CTE + f"""SELECT r.path, r.seq, r.ts, k.seq AS kept_seq,
+  {" AND ".join(f"(r.{m} IS NOT DISTINCT FROM k.{m})" for m in MEASURES)} AS same_values
+FROM ranked r JOIN kept k ON r.path = k.path AND r.ts = k.ts WHERE r.rn > 1"""
+
+# Per distinct request: expected paths, existence, failure and header names.
+REQUEST_INPUTS_CTES = FEED_SCAN_CTES + _KEPT_CTE + """, req AS (
+  SELECT DISTINCT station, file_year, file_month FROM archive_requests
+), req_paths AS (
+  SELECT *,
+    printf('/data/formatted/%s/Solarimetricos/%04d/%s_%04d_%02d_SD_formatado.csv',
+           station, file_year, station, file_year, file_month) AS sd_path,
+    printf('/data/formatted/%s/Meteorologicos/%04d/%s_%04d_%02d_MD_formatado.csv',
+           station, file_year, station, file_year, file_month) AS md_path
+  FROM req
+), inputs AS (
+  SELECT rp.*,
+    sd_path IN (SELECT DISTINCT path FROM feed_lines) AS has_sd,
+    md_path IN (SELECT DISTINCT path FROM feed_lines) AS has_md,
+    sd_path IN (SELECT path FROM file_failures) AS sd_failed,
+    md_path IN (SELECT path FROM file_failures) AS md_failed,
+    coalesce((SELECT any_value(names) FROM files WHERE files.path = rp.sd_path), []::VARCHAR[]) AS sd_names,
+    coalesce((SELECT any_value(names) FROM files WHERE files.path = rp.md_path), []::VARCHAR[]) AS md_names
+  FROM req_paths rp
+), usable AS (
+  SELECT * FROM inputs WHERE has_sd AND has_md AND NOT sd_failed AND NOT md_failed
+), grid AS (
+  SELECT *, station AS acronym, CAST(year(ts) AS INTEGER) AS year, CAST(dayofyear(ts) AS INTEGER) AS day,
+    CAST(hour(ts) * 60 + minute(ts) AS INTEGER) AS min
+  FROM (
+    SELECT *, unnest(generate_series(make_timestamp(file_year, file_month, 1, 0, 0, 0),
+      make_timestamp(file_year, file_month, 1, 0, 0, 0) + INTERVAL 1 MONTH - INTERVAL 1 MINUTE, INTERVAL 1 MINUTE)) AS ts
+    FROM usable
+  )
+), aligned AS (
+  SELECT g.station, g.file_year, g.file_month, g.ts, g.acronym, g.year, g.day, g.min,
+    g.sd_names, g.md_names, md.seq AS md_seq,
+""" + ",\n".join(
+    f"    CASE WHEN list_contains(g.sd_names, '{m}') THEN sd.{m} "
+    f"WHEN list_contains(g.md_names, '{m}') THEN md.{m} END AS {m}"
+    for m in MEASURES
+) + ",\n" + ",\n".join(f"    md.{m} AS md_{m}" for m in MEASURES) + """
+  FROM grid g
+  LEFT JOIN kept sd ON sd.path = g.sd_path AND sd.ts = g.ts
+  LEFT JOIN kept md ON md.path = g.md_path AND md.ts = g.ts
+)
+"""
+
+GRID_SELECT_SQL = "station, file_year, file_month, ts, acronym, year, day, min"
+
+ALIGN_FEEDS_SQL = REQUEST_INPUTS_CTES + f"SELECT {GRID_SELECT_SQL}, {', '.join(MEASURES)} FROM aligned"
+
+JOIN_GRID_METEO_SQL = REQUEST_INPUTS_CTES + "SELECT station, file_year, file_month, ts, md_seq, " + ", ".join(
+    f"CASE WHEN list_contains(md_names, '{m}') AND NOT list_contains(sd_names, '{m}') THEN md_{m} END AS {m}"
+    for m in MD_MEASURES
+) + " FROM aligned"
+
+PROJECT_NEW_COLUMNS_SQL = REQUEST_INPUTS_CTES + """, new_cols AS (
+  SELECT station, file_year, file_month,
+    list_sort(list_distinct(list_filter(md_names, lambda x: NOT list_contains(sd_names, x)
+      AND x NOT IN ('timestamp', 'acronym', 'year', 'day', 'min')))) AS cols
+  FROM inputs WHERE has_sd AND has_md
+)
+SELECT station, file_year, file_month, cols[i] AS column_name, CAST(i AS INTEGER) AS ordinal
+FROM (SELECT *, generate_subscripts(cols, 1) AS i FROM new_cols)"""
+
+JOIN_GRID_SOLAR_SQL = REQUEST_INPUTS_CTES + f""", solar_grid AS (
+  SELECT *, station AS acronym, CAST(year(ts) AS INTEGER) AS year, CAST(dayofyear(ts) AS INTEGER) AS day,
+    CAST(hour(ts) * 60 + minute(ts) AS INTEGER) AS min
+  FROM (
+    SELECT *, unnest(generate_series(make_timestamp(file_year, file_month, 1, 0, 0, 0),
+      make_timestamp(file_year, file_month, 1, 0, 0, 0) + INTERVAL 1 MONTH - INTERVAL 1 MINUTE, INTERVAL 1 MINUTE)) AS ts
+    FROM inputs WHERE has_sd AND NOT sd_failed
+  )
+)
+SELECT g.station, g.file_year, g.file_month, g.ts, g.acronym, g.year, g.day, g.min, sd.seq AS sd_seq,
+  {", ".join(f"sd.{m} AS {m}" for m in MEASURES)},
+  sd.acronym_text AS acronym_sd, sd.year_text AS year_sd, sd.day_text AS day_sd, sd.min_text AS min_sd
+FROM solar_grid g LEFT JOIN kept sd ON sd.path = g.sd_path AND sd.ts = g.ts"""

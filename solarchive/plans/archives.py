@@ -129,3 +129,57 @@ def archive_status(feed_lines: DataFrame, requests: DataFrame, template_lines: D
         F.count(F.lit(1)).alias("n_lines"), F.sum(F.octet_length("line") + 1).alias("n_bytes")
     ).withColumnRenamed("archive", "name")
     return status_table(status, counts)
+
+
+def write_archives(feed_lines: DataFrame, requests: DataFrame, template_lines: DataFrame,
+                   out_dir: str, root: str = DEFAULT_FEED_ROOT) -> DataFrame:
+    """Writes each assembled archive and returns one row per archive with its lines and bytes."""
+    job = ArchiveInputs(feed_lines, requests, template_lines, root)
+    status = request_status(job.inputs)
+    lines = archive_lines(job, status)
+    written = write_named_text(lines, "archive", "line_no", "line", out_dir)
+    ok = status.where(F.col("status") == "ok").select(*KEY, "archive")
+    return ok.join(written.withColumnRenamed("name", "archive"), "archive").select(
+        *KEY, "archive", F.col("n_lines").cast("long"), F.col("n_bytes").cast("long")
+    )
+
+
+def gzip_lines(lines: DataFrame, out_root: str, path_col: str = "path") -> DataFrame:
+    """Writes `out_root/<path>.gz` per path, decompressing to its lines in line_no order, each with LF."""
+    named = lines.withColumn("_name", F.regexp_replace(F.col(path_col), "^/+", ""))
+    written = write_named_text(named, "_name", "line_no", "line", out_root, compression="gzip", suffix=".gz")
+    return written.select(
+        F.concat(F.lit("/"), F.col("name")).alias("path"),
+        F.concat(F.lit("/"), F.col("name"), F.lit(".gz")).alias("gz_path"),
+        F.col("n_bytes").cast("long").alias("n_bytes"),
+    )
+
+
+def publish_archives(feed_lines: DataFrame, requests: DataFrame, template_lines: DataFrame,
+                     out_dir: str, root: str = DEFAULT_FEED_ROOT) -> DataFrame:
+    """Builds every requested archive, checks its lines and gzips the ones that pass.
+
+    The assembled lines are written once as a Parquet table under the output folder,
+    which cuts the lineage: the text files, the checks and the gzip copies all read
+    that table instead of recomputing the alignment. Writes the archives, the
+    `.dat.gz` copies of passing ones, the status table and the check report.
+    """
+    from solarchive.operators.validate import check_lines
+
+    spark = feed_lines.sparkSession
+    out_dir = out_dir.rstrip("/")
+    job = ArchiveInputs(feed_lines, requests, template_lines, root)
+    status = request_status(job.inputs)
+    archive_lines(job, status).write.mode("overwrite").parquet(f"{out_dir}/_lines")
+    lines = spark.read.parquet(f"{out_dir}/_lines")
+    written = write_named_text(lines, "archive", "line_no", "line", out_dir)
+    status_table(status, written).write.mode("overwrite").parquet(f"{out_dir}/_status")
+    checks = check_lines(lines, "archive")
+    checks.write.mode("overwrite").parquet(f"{out_dir}/_checks")
+    checks = spark.read.parquet(f"{out_dir}/_checks")
+    passing = lines.join(checks.where("ok").select("archive"), "archive", "left_semi")
+    write_named_text(passing, "archive", "line_no", "line", out_dir, compression="gzip", suffix=".gz")
+    return checks.select(
+        "archive", "n_lines", "bad_length", "bad_chars", "bad_format", "ok",
+        F.when(F.col("ok"), F.concat(F.col("archive"), F.lit(".gz"))).alias("gz_name"),
+    )

@@ -43,6 +43,7 @@ class HadoopFiles:
         """Renames src to dst, atomically replacing an existing dst."""
         fs_pkg = self.jvm.org.apache.hadoop.fs
         src_path, dst_path = self.path(src), self.path(dst)
+        self.fs(dst).mkdirs(dst_path.getParent())
         context = fs_pkg.FileContext.getFileContext(dst_path.toUri(), self.conf)
         options = self.gateway.new_array(fs_pkg.Options.Rename, 1)
         options[0] = fs_pkg.Options.Rename.OVERWRITE

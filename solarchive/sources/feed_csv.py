@@ -194,3 +194,103 @@ def parse_timestamp(feed_lines: DataFrame, root: str = DEFAULT_FEED_ROOT) -> Dat
     """The timestamp text of every data line (failing files included) and its date-time reading."""
     bound = bound_lines(feed_lines, root).where("is_data")
     return bound.select("path", "seq", "ts_text", parse_datetime_ntz(F.col("ts_text")).alias("ts"))
+
+
+# Reference SQL (DuckDB) for the scan, over a view `feed_lines` and the default root.
+# The common table expressions below are shared by the reference SQL of the reports
+# built on the scan.
+
+def _sql_field(name: str) -> str:
+    pos = f"coalesce(list_position(names, '{name}'), 0)"
+    return f"CASE WHEN {pos} > 0 THEN flds[{pos}] END"
+
+
+def _sql_null_token(expr: str) -> str:
+    tokens = ", ".join("'" + t + "'" for t in NULL_TOKENS_SQL)
+    return f"CASE WHEN ({expr}) IN ({tokens}) THEN NULL ELSE ({expr}) END"
+
+
+NULL_TOKENS_SQL = ("", "NA", "N/A", "n/a", "NaN", "nan", "NAN", "NULL", "null", "None", "<NA>")
+_SQL_DECIMAL = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)"
+_SQL_DATETIME = "[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
+_SQL_NAME = r"([^/]+)_([0-9]{4})_([0-9]{2})_(SD|MD)_formatado[.]csv$"
+_SQL_LAYOUT = r"^/data/formatted/([^/]+)/(Solarimetricos|Meteorologicos)/([0-9]{4})/([^/]+)_([0-9]{4})_([0-9]{2})_(SD|MD)_formatado[.]csv$"
+
+
+def _sql_measure_columns() -> str:
+    return ",\n".join(f"  {_sql_null_token(_sql_field(m))} AS {m}_raw" for m in MEASURES)
+
+
+FEED_SCAN_CTES = f"""
+WITH files AS (
+  SELECT path,
+    string_split(CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END, ',') AS names,
+    regexp_extract(path, '{_SQL_NAME}', 1) AS station,
+    TRY_CAST(regexp_extract(path, '{_SQL_NAME}', 2) AS INTEGER) AS file_year,
+    TRY_CAST(regexp_extract(path, '{_SQL_NAME}', 3) AS INTEGER) AS file_month,
+    regexp_extract(path, '{_SQL_NAME}', 4) AS feed,
+    regexp_extract(path, '^/data/formatted/([^/]+)/', 1) AS code,
+    regexp_matches(path, '{_SQL_LAYOUT}')
+      AND regexp_extract(path, '{_SQL_LAYOUT}', 1) = regexp_extract(path, '{_SQL_LAYOUT}', 4)
+      AND regexp_extract(path, '{_SQL_LAYOUT}', 3) = regexp_extract(path, '{_SQL_LAYOUT}', 5)
+      AND regexp_extract(path, '{_SQL_LAYOUT}', 2) =
+          CASE regexp_extract(path, '{_SQL_LAYOUT}', 7) WHEN 'SD' THEN 'Solarimetricos' ELSE 'Meteorologicos' END
+      AS in_layout
+  FROM feed_lines WHERE seq = 0
+),
+body AS (
+  SELECT l.path, l.seq, l.line, f.names, f.station, f.file_year, f.file_month, f.feed, f.in_layout,
+    f.code <> '' AND starts_with(ltrim(l.line, ' ' || chr(9)), f.code) AS is_data,
+    string_split(CASE WHEN suffix(l.line, chr(13)) THEN left(l.line, length(l.line) - 1) ELSE l.line END, ',') AS flds
+  FROM feed_lines l JOIN files f USING (path) WHERE l.seq > 0
+),
+parsed AS (
+  SELECT *,
+  len(flds) AS n_fields,
+  {_sql_field('timestamp')} AS ts_text,
+  {_sql_field('acronym')} AS acronym_text,
+  {_sql_field('year')} AS year_text,
+  {_sql_field('day')} AS day_text,
+  {_sql_field('min')} AS min_text,
+{_sql_measure_columns()}
+  FROM body
+),
+typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match({_sql_null_token('ts_text')}, '{_SQL_DATETIME}')
+         THEN try_strptime(replace(ts_text, 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS ts,
+    {" AND ".join(f"({m}_raw IS NULL OR regexp_full_match({m}_raw, '{_SQL_DECIMAL}'))" for m in MEASURES)} AS numbers_ok
+  FROM parsed
+),
+checked AS (
+  SELECT *,
+    CASE WHEN NOT is_data THEN NULL
+         WHEN n_fields > len(names) THEN 'too_many_fields'
+         WHEN {_sql_null_token('ts_text')} IS NOT NULL AND ts IS NULL THEN 'bad_timestamp'
+         WHEN NOT numbers_ok THEN 'bad_number' END AS reason
+  FROM typed
+),
+file_failures AS (
+  SELECT path, arg_min(seq, seq) AS seq, arg_min(reason, seq) AS reason, arg_min(line, seq) AS line
+  FROM checked WHERE reason IS NOT NULL GROUP BY path
+),
+readings AS (
+  SELECT c.path, c.seq, c.station, c.file_year, c.file_month, c.feed, c.in_layout, c.ts,
+    c.acronym_text, c.year_text, c.day_text, c.min_text,
+    {", ".join(f"TRY_CAST({m}_raw AS DOUBLE) AS {m}" for m in MEASURES)}
+  FROM checked c WHERE c.is_data AND c.path NOT IN (SELECT path FROM file_failures)
+)
+"""
+
+READING_SELECT_SQL = "path, seq, station, file_year, file_month, feed, ts, " + ", ".join(MEASURES)
+
+SCAN_CSV_SQL = FEED_SCAN_CTES + f"SELECT {READING_SELECT_SQL} FROM readings"
+
+PARSE_TIMESTAMP_SQL = FEED_SCAN_CTES + """SELECT path, seq, ts_text,
+  CASE WHEN regexp_full_match(ts_text, '""" + _SQL_DATETIME + """')
+       THEN try_strptime(replace(ts_text, 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS ts
+FROM parsed WHERE is_data"""
+
+FAILED_FEED_FILES_SQL = FEED_SCAN_CTES + """SELECT f.path, fl.station, fl.file_year, fl.file_month, fl.feed,
+  f.seq, f.reason, f.line
+FROM file_failures f JOIN files fl USING (path)"""

@@ -91,3 +91,36 @@ def available_station_months(feed_lines: DataFrame, root: str = DEFAULT_FEED_ROO
             F.max(F.col("feed") == "MD").alias("has_md"),
         )
     )
+
+
+# Reference SQL (DuckDB) over a view `feed_lines`, for the default root.
+
+_SQL_IS_STATION_LINE = (
+    "seq > 0 AND regexp_extract(path, '^/data/formatted/([^/]+)/', 1) <> '' "
+    "AND starts_with(ltrim(line, ' ' || chr(9)), regexp_extract(path, '^/data/formatted/([^/]+)/', 1))"
+)
+
+FILTER_STATION_LINES_SQL = f"SELECT path, seq, line FROM feed_lines WHERE {_SQL_IS_STATION_LINE}"
+
+REJECTED_LINES_SQL = f"SELECT path, seq, line FROM feed_lines WHERE seq > 0 AND NOT ({_SQL_IS_STATION_LINE})"
+
+_SQL_LAYOUT = r"^/data/formatted/([^/]+)/(Solarimetricos|Meteorologicos)/([0-9]{4})/([^/]+)_([0-9]{4})_([0-9]{2})_(SD|MD)_formatado[.]csv$"
+
+AVAILABLE_STATION_MONTHS_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT path FROM feed_lines
+), k AS (
+  SELECT regexp_extract(path, '{_SQL_LAYOUT}', 4) AS station,
+    CAST(regexp_extract(path, '{_SQL_LAYOUT}', 5) AS INTEGER) AS file_year,
+    CAST(regexp_extract(path, '{_SQL_LAYOUT}', 6) AS INTEGER) AS file_month,
+    regexp_extract(path, '{_SQL_LAYOUT}', 7) AS feed
+  FROM p
+  WHERE regexp_matches(path, '{_SQL_LAYOUT}')
+    AND regexp_extract(path, '{_SQL_LAYOUT}', 1) = regexp_extract(path, '{_SQL_LAYOUT}', 4)
+    AND regexp_extract(path, '{_SQL_LAYOUT}', 3) = regexp_extract(path, '{_SQL_LAYOUT}', 5)
+    AND regexp_extract(path, '{_SQL_LAYOUT}', 2) =
+        CASE regexp_extract(path, '{_SQL_LAYOUT}', 7) WHEN 'SD' THEN 'Solarimetricos' ELSE 'Meteorologicos' END
+)
+SELECT station, file_year, file_month, bool_or(feed = 'SD') AS has_sd, bool_or(feed = 'MD') AS has_md
+FROM k GROUP BY ALL
+"""

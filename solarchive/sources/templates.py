@@ -24,17 +24,17 @@ def check_header_templates(header_files: DataFrame) -> DataFrame:
     line2_ok = (
         line2.isNotNull()
         & (F.size(tokens) == 4)
-        & F.forall(tokens, lambda t: t.rlike(r"^[+-]?[0-9]+$"))
+        & F.forall(tokens, lambda t: t.rlike(r"^[+-]?[0-9]+\z"))
     )
     markers_ok = F.lit(True)
     for line_no, marker in HEADER_MARKERS:
         markers_ok = markers_ok & F.coalesce(
             F.rtrim(F.try_element_at(F.col("lines"), F.lit(line_no))) == marker, F.lit(False)
         )
-    name_code = F.regexp_extract(F.col("file_name"), r"^header_(.*)[.]txt$", 1)
+    name_code = F.regexp_extract(F.col("file_name"), r"^header_(.*)[.]txt\z", 1)
     checked = lines.select(
         "file_name",
-        F.when(name_code.rlike("^[A-Za-z]{3}$"), F.upper(name_code)).alias("station"),
+        F.when(name_code.rlike("^[A-Za-z]{3}\\z"), F.upper(name_code)).alias("station"),
         F.size("lines").cast("int").alias("n_lines"),
         F.aggregate(F.col("lines"), F.lit(0), lambda acc, l: F.greatest(acc, F.length(l))).cast("int").alias("max_length"),
         F.forall(F.col("lines"), lambda l: ascii_printable(l)).alias("ascii_ok"),
