@@ -1,8 +1,8 @@
 """Pre-qualification of normalised logger rows against named checks.
 
 A check is a (name, predicate) pair; a row fails a check when the predicate is false
-or null. The caller supplies the checks; `DEFAULT_CHECKS` is this library's own
-set: the timestamp is present and each measure, when present, lies in a broad
+or null. The caller supplies the checks; this library's own
+set (`default_checks`): the timestamp is present and each measure, when present, lies in a broad
 physical range. Splitting is one projection, so valid and invalid rows come from a
 single pass over the data.
 """
@@ -27,24 +27,24 @@ def range_check(measure: str, low: float, high: float) -> tuple[str, Column]:
     return f"{measure}_range", c.isNull() | c.between(low, high)
 
 
-DEFAULT_CHECKS: tuple[tuple[str, Column], ...] = (
-    ("ts_present", F.col("ts").isNotNull()),
-    *[range_check(m, lo, hi) for m, lo, hi in MEASURE_RANGES],
-)
+def default_checks() -> list[tuple[str, Column]]:
+    """This library's checks: a timestamp is present and each measure lies in its broad range."""
+    return [("ts_present", F.col("ts").isNotNull()), *[range_check(m, lo, hi) for m, lo, hi in MEASURE_RANGES]]
 
 
-def with_failed_checks(rows: DataFrame, checks: Sequence[tuple[str, Column]] = DEFAULT_CHECKS) -> DataFrame:
+def with_failed_checks(rows: DataFrame, checks: Sequence[tuple[str, Column]] | None = None) -> DataFrame:
     """Adds `failed` (names of failed checks, in list order) and `valid` to every row."""
+    checks = default_checks() if checks is None else checks
     flags = [F.when(~F.coalesce(pred, F.lit(False)), F.lit(name)) for name, pred in checks]
     failed = F.filter(F.array(*flags), lambda n: n.isNotNull()) if flags else F.array().cast("array<string>")
     return rows.withColumn("failed", failed).withColumn("valid", F.size("failed") == 0)
 
 
-def split_valid_invalid(rows: DataFrame, checks: Sequence[tuple[str, Column]] = DEFAULT_CHECKS) -> DataFrame:
+def split_valid_invalid(rows: DataFrame, checks: Sequence[tuple[str, Column]] | None = None) -> DataFrame:
     return with_failed_checks(rows, checks).select("path", "seq", "failed", "valid")
 
 
-def write_split(rows: DataFrame, out_dir: str, checks: Sequence[tuple[str, Column]] = DEFAULT_CHECKS) -> DataFrame:
+def write_split(rows: DataFrame, out_dir: str, checks: Sequence[tuple[str, Column]] | None = None) -> DataFrame:
     """Writes valid and invalid rows to `out_dir/valid` and `out_dir/invalid`; returns the split report."""
     checked = with_failed_checks(rows, checks)
     checked.write.mode("overwrite").parquet(f"{out_dir}/_checked")

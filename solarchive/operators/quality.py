@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solarchive.layout import FLOAT_MEASURES, KEY, MEASURES, MINUTES_PER_DAY, MISSING_FLOAT, MISSING_INT
+from solarchive.operators.render import RECORDS_CTES
 from solarchive.operators.requests import month_bound_columns
+from solarchive.sources.feed_csv import FEED_SCAN_CTES
 
 
 def _in_file_month(ts: Column) -> Column:
@@ -94,3 +96,47 @@ def sentinel_counts(filled: DataFrame) -> DataFrame:
         ])),
         F.col("n_minutes").cast("long").alias("n_minutes"),
     )
+
+
+# Reference SQL (DuckDB) over views `feed_lines` (and `archive_requests`).
+
+_SQL_IN_MONTH = "(year(ts) = file_year AND month(ts) = file_month)"
+
+UNMATCHED_READINGS_SQL = FEED_SCAN_CTES + f"""SELECT path, seq, ts,
+  CASE WHEN second(ts) <> 0 THEN 'off_grid' ELSE 'out_of_month' END AS reason,
+  CAST(year(ts) AS INTEGER) AS ts_year, CAST(month(ts) AS INTEGER) AS ts_month
+FROM readings WHERE ts IS NOT NULL AND (second(ts) <> 0 OR NOT {_SQL_IN_MONTH})"""
+
+FEED_COVERAGE_SQL = FEED_SCAN_CTES + f""", per_file AS (
+  SELECT path, count(*) + 1 AS n_lines, count(*) FILTER (WHERE is_data) AS n_data,
+    count(*) FILTER (WHERE NOT is_data) AS n_rejected
+  FROM body GROUP BY path
+), per_reading AS (
+  SELECT path,
+    count(*) FILTER (WHERE ts IS NOT NULL AND second(ts) <> 0) AS n_off_grid,
+    count(*) FILTER (WHERE ts IS NOT NULL AND second(ts) = 0 AND NOT {_SQL_IN_MONTH}) AS n_out_of_month,
+    count(ts) - count(DISTINCT ts) AS n_duplicates,
+    count(DISTINCT ts) FILTER (WHERE second(ts) = 0 AND {_SQL_IN_MONTH}) AS n_minutes
+  FROM readings GROUP BY path
+)
+SELECT f.path, f.station, f.file_year, f.file_month, f.feed,
+  CAST(coalesce(p.n_lines, 1) AS BIGINT) AS n_lines, CAST(coalesce(p.n_data, 0) AS BIGINT) AS n_data,
+  CAST(coalesce(p.n_rejected, 0) AS BIGINT) AS n_rejected,
+  CAST(day(last_day(make_date(f.file_year, f.file_month, 1))) AS BIGINT) * 1440 AS month_minutes,
+  CAST(CASE WHEN f.path NOT IN (SELECT path FROM file_failures) THEN coalesce(r.n_off_grid, 0) END AS BIGINT) AS n_off_grid,
+  CAST(CASE WHEN f.path NOT IN (SELECT path FROM file_failures) THEN coalesce(r.n_out_of_month, 0) END AS BIGINT)
+    AS n_out_of_month,
+  CAST(CASE WHEN f.path NOT IN (SELECT path FROM file_failures) THEN coalesce(r.n_duplicates, 0) END AS BIGINT)
+    AS n_duplicates,
+  CAST(CASE WHEN f.path NOT IN (SELECT path FROM file_failures) THEN coalesce(r.n_minutes, 0) END AS BIGINT) AS n_minutes
+FROM files f LEFT JOIN per_file p USING (path) LEFT JOIN per_reading r USING (path)
+"""
+
+SENTINEL_COUNTS_SQL = RECORDS_CTES + ", counts AS (\n  SELECT station, file_year, file_month, count(*) AS n_minutes,\n" + ",\n".join(
+    f"    count(*) FILTER (WHERE {m} = {MISSING_FLOAT if m in FLOAT_MEASURES else MISSING_INT}) AS {m}"
+    for m in MEASURES
+) + "\n  FROM renderable GROUP BY ALL\n)\n" + "\nUNION ALL\n".join(
+    f"SELECT station, file_year, file_month, '{m}' AS measure, CAST({m} AS BIGINT) AS n_missing, "
+    f"CAST(n_minutes AS BIGINT) AS n_minutes FROM counts"
+    for m in MEASURES
+)

@@ -75,3 +75,56 @@ def validate_archive(archive_file_lines: DataFrame) -> DataFrame:
         "path", F.element_at(F.split("path", "/"), -1).alias("archive"),
         "n_lines", "bad_length", "bad_chars", "bad_format", "ok",
     )
+
+
+# Reference SQL (DuckDB) over a view `archive_file_lines`.
+
+def _sql_layout_matches(layout) -> str:
+    total = sum(width for _, width, _ in layout)
+    parts = [f"length(line) = {total}"]
+    offset = 1
+    for _, width, kind in layout:
+        piece = f"substring(line, {offset}, {width})"
+        if kind == "blank":
+            parts.append(f"{piece} = '{' ' * width}'")
+        elif kind == "int":
+            parts.append(f"regexp_full_match({piece}, ' *-?[0-9]+')")
+        else:
+            parts.append(f"regexp_full_match({piece}, ' *-?[0-9]+[.][0-9]')")
+        offset += width
+    return " AND ".join(parts)
+
+
+def check_lines_sql(source: str, key: str) -> str:
+    """Per-file checks over `source` (a relation with `key`, `line_no` and `line`)."""
+    return f"""
+WITH ranked AS (
+  SELECT {key}, line, row_number() OVER (PARTITION BY {key} ORDER BY line_no) AS rk FROM {source}
+), marked AS (
+  SELECT *, min(CASE WHEN line = '{BODY_MARKER}' THEN rk END) OVER (PARTITION BY {key}) AS marker FROM ranked
+), flagged AS (
+  SELECT *,
+    CASE WHEN marker IS NULL THEN false
+         WHEN rk <= marker THEN true
+         WHEN (rk - marker) % 2 = 1 THEN coalesce({_sql_layout_matches(LINE1_LAYOUT)}, false)
+         ELSE coalesce({_sql_layout_matches(LINE2_LAYOUT)}, false) END AS good_format
+  FROM marked
+)
+SELECT {key}, CAST(count(*) AS BIGINT) AS n_lines,
+  CAST(count(*) FILTER (WHERE length(line) > {MAX_LINE_LENGTH}) AS BIGINT) AS bad_length,
+  CAST(count(*) FILTER (WHERE regexp_matches(line, '[^\\x20-\\x7E]')) AS BIGINT) AS bad_chars,
+  CAST(count(*) FILTER (WHERE NOT good_format) AS BIGINT) AS bad_format
+FROM flagged GROUP BY {key}
+"""
+
+
+VALIDATE_ARCHIVE_SQL = f"""
+SELECT path, regexp_extract(path, '[^/]*$') AS archive, n_lines, bad_length, bad_chars, bad_format,
+  bad_length = 0 AND bad_chars = 0 AND bad_format = 0 AS ok
+FROM ({check_lines_sql('archive_file_lines', 'path')})
+"""
+
+GZIP_ARCHIVES_SQL = """
+SELECT path, path || '.gz' AS gz_path, CAST(sum(strlen(line) + 1) AS BIGINT) AS n_bytes
+FROM archive_file_lines GROUP BY path
+"""

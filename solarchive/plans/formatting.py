@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from solarchive.functions.paths import expected_feed_path
 from solarchive.layout import DEFAULT_FEED_ROOT, MD_MEASURES, SD_MEASURES
-from solarchive.operators.qualify import DEFAULT_CHECKS, with_failed_checks
+from solarchive.operators.qualify import with_failed_checks
 from solarchive.plans.sinks import write_named_text
 from solarchive.sources.collected import file_type, station_columns
 from solarchive.sources.logger import normalize_raw
@@ -27,7 +27,7 @@ def _csv_value(c):
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
-def formatted_lines(logger_lines: DataFrame, root: str = DEFAULT_FEED_ROOT, checks=DEFAULT_CHECKS) -> DataFrame:
+def formatted_lines(logger_lines: DataFrame, root: str = DEFAULT_FEED_ROOT, checks=None) -> DataFrame:
     """Lines of the monthly formatted files: `path`, `seq`, `line` and `valid` (which output they go to)."""
     rows = with_failed_checks(normalize_raw(logger_lines), checks)
     station = station_columns(F.col("path"))["station"]

@@ -101,3 +101,42 @@ def write_catalog(catalog: DataFrame, out_dir: str) -> DataFrame:
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .json(out_dir)
     )
+
+
+# Reference SQL (DuckDB) over a view `collected_files`.
+
+_SQL_SEGMENTS = "list_filter(string_split(path, '/'), lambda s: s <> '')"
+_SQL_MARKERS = "[" + ", ".join(f"'{m}'" for m in COLLECTION_MARKERS) + "]"
+
+_SQL_STATION_CTE = f"""
+WITH s AS (SELECT *, {_SQL_SEGMENTS} AS segs FROM collected_files),
+m AS (SELECT *, coalesce(list_position(list_transform(segs, lambda x: list_contains({_SQL_MARKERS}, lower(x))), true), 0)
+      AS idx FROM s),
+n AS (SELECT *, CASE WHEN idx > 0 THEN segs[idx + 1] END AS after FROM m),
+st AS (SELECT *,
+  CASE WHEN after IS NOT NULL AND regexp_full_match(after, '[A-Za-z]{{3}}') THEN lower(after) END AS station,
+  CASE WHEN after IS NULL THEN 'not_found' WHEN NOT regexp_full_match(after, '[A-Za-z]{{3}}') THEN 'invalid_structure' END
+    AS error
+  FROM n)
+"""
+
+STATION_FROM_PATH_SQL = _SQL_STATION_CTE + "SELECT path, station, error FROM st"
+
+STATION_FROM_PATH_LEGACY_SQL = f"""
+SELECT path, coalesce(CASE WHEN coalesce(list_position(segs, '{LEGACY_MARKER}'), 0) > 0
+                           THEN segs[list_position(segs, '{LEGACY_MARKER}') + 1] END, '{LEGACY_UNKNOWN_STATION}') AS station
+FROM (SELECT path, {_SQL_SEGMENTS} AS segs FROM collected_files)
+"""
+
+_SQL_FILE_TYPE = "CASE WHEN contains(name, '_AMB') THEN 'MD' WHEN contains(name, '_RAD') THEN 'SD' ELSE 'INDEFINIDO' END"
+
+CLASSIFY_FILE_TYPE_SQL = f"""
+SELECT path, name, {_SQL_FILE_TYPE} AS file_type
+FROM (SELECT path, {_SQL_SEGMENTS}[-1] AS name FROM collected_files)
+"""
+
+CATALOG_FILES_SQL = _SQL_STATION_CTE + f"""SELECT path, station, error, {_SQL_FILE_TYPE.replace('name', 'segs[-1]')} AS file_type,
+  CASE WHEN station IS NOT NULL AND regexp_full_match(segs[idx + 2], '[0-9]{{4}}') THEN CAST(segs[idx + 2] AS INTEGER) END
+    AS year,
+  size_bytes, modified_at
+FROM st WHERE suffix(segs[-1], '.dat')"""

@@ -49,3 +49,42 @@ def check_header_templates(header_files: DataFrame) -> DataFrame:
         & F.col("ascii_ok") & F.col("line2_ok") & F.col("markers_ok")
     )
     return checked.withColumn("usable", usable).drop("_lower_name")
+
+
+# Reference SQL (DuckDB) over a view `header_files`.
+
+TEMPLATE_LINES_SQL = r"""
+SELECT file_name, CAST(i AS INTEGER) AS line_no, lines[i] AS line
+FROM (
+  SELECT file_name, lines, generate_subscripts(lines, 1) AS i
+  FROM (SELECT file_name, regexp_split_to_array(regexp_replace(content, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') AS lines
+        FROM header_files)
+)
+"""
+
+SCAN_HEADER_TEMPLATES_SQL = TEMPLATE_LINES_SQL
+
+CHECK_HEADER_TEMPLATES_SQL = r"""
+WITH t AS (
+  SELECT file_name, regexp_split_to_array(regexp_replace(content, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n') AS lines
+  FROM header_files
+), c AS (
+  SELECT file_name,
+    CASE WHEN regexp_full_match(regexp_extract(file_name, '^header_(.*)[.]txt$', 1), '[A-Za-z]{3}')
+         THEN upper(regexp_extract(file_name, '^header_(.*)[.]txt$', 1)) END AS station,
+    CAST(len(lines) AS INTEGER) AS n_lines,
+    CAST(list_max(list_transform(lines, lambda l: length(l))) AS INTEGER) AS max_length,
+    NOT list_bool_or(list_transform(lines, lambda l: regexp_matches(l, '[^\x20-\x7E]'))) AS ascii_ok,
+    coalesce(len(lines) >= 2
+      AND len(regexp_split_to_array(regexp_replace(lines[2], '^\s+|\s+$', '', 'g'), '\s+')) = 4
+      AND list_bool_and(list_transform(regexp_split_to_array(regexp_replace(lines[2], '^\s+|\s+$', '', 'g'), '\s+'),
+                                       lambda x: regexp_full_match(x, '[+-]?[0-9]+'))), false) AS line2_ok,
+    coalesce(rtrim(lines[1]) = '*U0001' AND rtrim(lines[4]) = '*U0002' AND rtrim(lines[13]) = '*U0003'
+      AND rtrim(lines[15]) = '*U0004' AND rtrim(lines[27]) = '*U0007' AND rtrim(lines[35]) = '*U0008'
+      AND rtrim(lines[76]) = '*U0009' AND rtrim(lines[81]) = '*U0100', false) AS markers_ok
+  FROM t
+)
+SELECT *, file_name = lower(file_name) AND n_lines = 81 AND max_length <= 80 AND ascii_ok AND line2_ok AND markers_ok
+  AS usable
+FROM c
+"""
