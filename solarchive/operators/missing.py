@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solarchive.layout import FLOAT_MEASURES, INT_MEASURES, KEY, MISSING_FLOAT, MISSING_INT
-from solarchive.operators.timeseries import REQUEST_INPUTS_CTES
+from solarchive.operators.timeseries import REQUEST_INPUTS_CTES, has_measure
 
 
 def _named(measure: str) -> Column:
-    return F.array_contains(F.col("named"), measure)
+    return has_measure(F.col("named_mask"), measure)
 
 
 def _missing(c: Column) -> Column:
@@ -36,7 +36,7 @@ def int_filled(measure: str) -> Column:
 
 
 def fill_missing_float(aligned: DataFrame) -> DataFrame:
-    """The six one-decimal measures with nulls replaced by -99.9 (needs the internal `named` column)."""
+    """The six one-decimal measures with nulls replaced by -99.9 (needs the internal `named_mask` column)."""
     return aligned.select(*KEY, "ts", *[float_filled(m).alias(m) for m in FLOAT_MEASURES])
 
 

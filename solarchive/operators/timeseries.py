@@ -9,7 +9,7 @@ off-grid and out-of-month readings match nothing, and nothing is carried forward
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solarchive.layout import KEY, MD_MEASURES, MEASURES, TIME_FIELDS
@@ -105,9 +105,43 @@ def _feed_side(kept: DataFrame, feed: str, prefix: str, with_text: bool = False)
     return kept.where((F.col("feed") == feed) & F.col("in_layout")).select(*cols)
 
 
+def paired_feeds(kept: DataFrame) -> DataFrame:
+    """Kept in-layout readings with the SD and MD reading of each archive key and minute side by side.
+
+    An in-layout path is fixed by the archive key and the feed kind, so a key and
+    minute has at most one kept reading of each kind, and `max` over a `when` picks
+    it out. One aggregation, partial on the map side, replaces a pass per feed kind.
+    """
+    def pick(feed: str, column: str) -> Column:
+        return F.max(F.when(F.col("feed") == feed, F.col(column)))
+
+    sides = [
+        pick(feed, c).alias(f"{feed.lower()}_{c}")
+        for feed in ("SD", "MD") for c in ("seq", *MEASURES)
+    ]
+    return kept.where(F.col("in_layout")).groupBy(*KEY, "ts").agg(*sides)
+
+
 GRID_COLUMNS = (*KEY, "ts", "acronym", "year", "day", "min")
 
 
+def measure_bit(measure: str) -> int:
+    """The bit that stands for a measure in a names mask: bit i for the i-th of the 19 measures."""
+    return 1 << MEASURES.index(measure)
+
+
+def names_mask(names: Column, measures: tuple[str, ...] = MEASURES) -> Column:
+    """An int with the bit of each of `measures` that the array `names` holds."""
+    mask = F.lit(0)
+    for m in measures:
+        mask = mask.bitwiseOR(F.when(F.array_contains(names, m), F.lit(measure_bit(m))).otherwise(F.lit(0)))
+    return mask
+
+
+def has_measure(mask: Column, measure: str) -> Column:
+    return mask.bitwiseAND(F.lit(measure_bit(measure))) != 0
+
+
 def join_grid_solar(inputs: DataFrame, kept: DataFrame) -> DataFrame:
     """Grid of each request whose SD file exists and parses, with the SD reading of each minute."""
     eligible = inputs.where(F.col("has_sd") & ~F.col("sd_failed")).select(*KEY)
@@ -126,16 +160,22 @@ def aligned_frame(inputs: DataFrame, kept: DataFrame) -> DataFrame:
     """Grid of every usable request with both feeds attached; internal columns kept for later steps.
 
     Each measure comes from SD when SD's header names it, else from MD when MD's
-    header names it, else is null. SD wins even where its value is null.
+    header names it, else is null. SD wins even where its value is null. Which
+    header names which measure is settled once per request and carried along each
+    minute as small bitmasks (`sd_mask`, `md_mask`, `md_new_mask`, `named_mask`),
+    so the grid shuffle moves a few integers per row rather than name arrays.
     """
-    usable = new_meteo_columns(inputs.where("usable")).select(*KEY, "sd_names", "md_names", "md_new", "named", "all_named")
-    grid = minute_grid(usable)
-    sd = _feed_side(kept, "SD", "sd_")
-    md = _feed_side(kept, "MD", "md_")
-    joined = grid.join(sd, [*KEY, "ts"], "left").join(md, [*KEY, "ts"], "left")
+    usable = new_meteo_columns(inputs.where("usable")).select(
+        *KEY,
+        names_mask(F.col("sd_names")).alias("sd_mask"),
+        names_mask(F.col("md_names")).alias("md_mask"),
+        names_mask(F.col("md_new"), MD_MEASURES).alias("md_new_mask"),
+        "all_named",
+    ).withColumn("named_mask", F.col("sd_mask").bitwiseOR(F.col("md_mask")))
+    joined = minute_grid(usable).join(paired_feeds(kept), [*KEY, "ts"], "left")
     chosen = {
-        m: F.when(F.array_contains(F.col("sd_names"), m), F.col(f"sd_{m}"))
-        .when(F.array_contains(F.col("md_names"), m), F.col(f"md_{m}"))
+        m: F.when(has_measure(F.col("sd_mask"), m), F.col(f"sd_{m}"))
+        .when(has_measure(F.col("md_mask"), m), F.col(f"md_{m}"))
         for m in MEASURES
     }
     return joined.withColumns(chosen)
@@ -150,7 +190,7 @@ def join_grid_meteo(inputs: DataFrame, kept: DataFrame) -> DataFrame:
     frame = aligned_frame(inputs, kept)
     return frame.select(
         *KEY, "ts", "md_seq",
-        *[F.when(F.array_contains(F.col("md_new"), m), F.col(f"md_{m}")).alias(m) for m in MD_MEASURES],
+        *[F.when(has_measure(F.col("md_new_mask"), m), F.col(f"md_{m}")).alias(m) for m in MD_MEASURES],
     )
 
 

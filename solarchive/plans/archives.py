@@ -92,6 +92,19 @@ def status_table(status: DataFrame, written: DataFrame | None) -> DataFrame:
     )
 
 
+def stored_status(job: ArchiveInputs, out_dir: str) -> DataFrame:
+    """The request status written once as a small table under `out_dir` and read back.
+
+    The status needs a parse of every requested feed file; storing it (one row per
+    request) cuts the lineage, so the archive lines and the status table that both
+    use it do not parse the files again, and a lost executor recomputes from here.
+    """
+    spark = job.feed_lines.sparkSession
+    path = f"{out_dir.rstrip('/')}/_requests"
+    request_status(job.inputs).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def build_station_archives(feed_lines: DataFrame, requests: DataFrame, template_lines: DataFrame,
                            out_dir: str, root: str = DEFAULT_FEED_ROOT,
                            gzip_copies: bool = False) -> DataFrame:
@@ -103,7 +116,7 @@ def build_station_archives(feed_lines: DataFrame, requests: DataFrame, template_
     """
     spark = feed_lines.sparkSession
     job = ArchiveInputs(feed_lines, requests, template_lines, root)
-    status = request_status(job.inputs)
+    status = stored_status(job, out_dir)
     lines = archive_lines(job, status)
     written = write_named_text(lines, "archive", "line_no", "line", out_dir)
     table = status_table(status, written)
@@ -135,7 +148,7 @@ def write_archives(feed_lines: DataFrame, requests: DataFrame, template_lines: D
                    out_dir: str, root: str = DEFAULT_FEED_ROOT) -> DataFrame:
     """Writes each assembled archive and returns one row per archive with its lines and bytes."""
     job = ArchiveInputs(feed_lines, requests, template_lines, root)
-    status = request_status(job.inputs)
+    status = stored_status(job, out_dir)
     lines = archive_lines(job, status)
     written = write_named_text(lines, "archive", "line_no", "line", out_dir)
     ok = status.where(F.col("status") == "ok").select(*KEY, "archive")
@@ -169,7 +182,7 @@ def publish_archives(feed_lines: DataFrame, requests: DataFrame, template_lines:
     spark = feed_lines.sparkSession
     out_dir = out_dir.rstrip("/")
     job = ArchiveInputs(feed_lines, requests, template_lines, root)
-    status = request_status(job.inputs)
+    status = stored_status(job, out_dir)
     archive_lines(job, status).write.mode("overwrite").parquet(f"{out_dir}/_lines")
     lines = spark.read.parquet(f"{out_dir}/_lines")
     written = write_named_text(lines, "archive", "line_no", "line", out_dir)
