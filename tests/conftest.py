@@ -39,30 +39,38 @@ def out_dir(tmp_path) -> str:
     return str(tmp_path)
 
 
-def normalise(value):
-    if isinstance(value, float):
-        return round(value, 9) + 0.0
-    if isinstance(value, (list, tuple)):
-        return tuple(normalise(v) for v in value)
-    return value
+def _normalised_select(con, relation: str) -> str:
+    """`relation`'s columns with doubles rounded to 9 places and -0.0 folded into 0.0."""
+    cols = con.execute(f"DESCRIBE {relation}").fetchall()
+    parts = []
+    for name, kind, *_ in cols:
+        quoted = '"' + name.replace('"', '""') + '"'
+        if kind in ("DOUBLE", "FLOAT"):
+            parts.append(f"round({quoted}, 9) + 0.0 AS {quoted}")
+        else:
+            parts.append(quoted)
+    return f"SELECT {', '.join(parts)} FROM {relation}"
 
 
-def rows_of(records) -> list[str]:
-    return sorted(repr(tuple(normalise(v) for v in r)) for r in records)
-
+def assert_same_as_sql(df, tables_dir: str, sql: str) -> None:
+    """The DataFrame holds the same multiset of rows, under the same column names, as the DuckDB SQL.
 
-def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[str]]:
+    The Spark result is written to Parquet and compared inside DuckDB with EXCEPT ALL
+    in both directions, so large results never pass through Python.
+    """
+    out = tempfile.mkdtemp(prefix="solarchive-result-")
+    df.write.mode("overwrite").parquet(f"{out}/actual")
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, rows_of(cur.fetchall())
-
-
-def assert_same_as_sql(df, tables_dir: str, sql: str) -> None:
-    cols, expected = duckdb_rows(tables_dir, sql)
-    assert df.columns == cols
-    actual = rows_of(df.collect())
-    assert len(actual) == len(expected)
-    assert actual == expected
+    con.execute(f"CREATE TEMP TABLE expected AS {sql}")
+    con.execute(f"CREATE VIEW actual AS SELECT * FROM read_parquet('{out}/actual/*.parquet')")
+    expected_cols = [r[0] for r in con.execute("DESCRIBE expected").fetchall()]
+    assert df.columns == expected_cols
+    a, e = _normalised_select(con, "actual"), _normalised_select(con, "expected")
+    n_actual = con.execute("SELECT count(*) FROM actual").fetchone()[0]
+    n_expected = con.execute("SELECT count(*) FROM expected").fetchone()[0]
+    assert n_actual == n_expected
+    only_actual = con.execute(f"SELECT * FROM ({a} EXCEPT ALL {e}) LIMIT 5").fetchall()
+    only_expected = con.execute(f"SELECT * FROM ({e} EXCEPT ALL {a}) LIMIT 5").fetchall()
+    assert only_actual == [] and only_expected == [], (only_actual, only_expected)
