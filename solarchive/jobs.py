@@ -244,6 +244,10 @@ def sentinel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.sentinel_counts(_filled(spark, tables_dir))
 
 
+def daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.daily_coverage(_aligned(spark, tables_dir))
+
+
 # Collected files and raw logger tables.
 
 def station_from_path(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from solarchive.layout import FLOAT_MEASURES, KEY, MEASURES, MINUTES_PER_DAY, MISSING_FLOAT, MISSING_INT
 from solarchive.operators.render import RECORDS_CTES
+from solarchive.operators.timeseries import REQUEST_INPUTS_CTES
 from solarchive.operators.requests import month_bound_columns
 from solarchive.sources.feed_csv import FEED_SCAN_CTES
 
@@ -98,6 +99,27 @@ def sentinel_counts(filled: DataFrame) -> DataFrame:
     )
 
 
+def daily_coverage(aligned: DataFrame) -> DataFrame:
+    """Per usable station-month and day of month: minutes, and minutes with an SD, an MD and both readings.
+
+    A minute counts for a feed when one of that feed's kept readings falls on it;
+    the other minutes of the day are filled with missing codes for the measures that
+    feed supplies. One aggregation by day over the aligned frame, partial on the map
+    side, so at most one row per station-day leaves each task.
+    """
+    sd, md = F.col("sd_seq").isNotNull(), F.col("md_seq").isNotNull()
+    by_day = aligned.groupBy(*KEY, F.dayofmonth("ts").alias("day_of_month")).agg(
+        F.count(F.lit(1)).alias("n_minutes"),
+        F.count_if(sd).alias("n_sd_minutes"),
+        F.count_if(md).alias("n_md_minutes"),
+        F.count_if(sd & md).alias("n_both_minutes"),
+    )
+    return by_day.select(
+        *KEY, "day_of_month",
+        *[F.col(c).cast("long").alias(c) for c in ("n_minutes", "n_sd_minutes", "n_md_minutes", "n_both_minutes")],
+    )
+
+
 # Reference SQL (DuckDB) over views `feed_lines` (and `archive_requests`).
 
 _SQL_IN_MONTH = "(year(ts) = file_year AND month(ts) = file_month)"
@@ -140,3 +162,11 @@ SENTINEL_COUNTS_SQL = RECORDS_CTES + ", counts AS (\n  SELECT station, file_year
     f"CAST(n_minutes AS BIGINT) AS n_minutes FROM counts"
     for m in MEASURES
 )
+
+DAILY_COVERAGE_SQL = REQUEST_INPUTS_CTES + """SELECT station, file_year, file_month,
+  CAST(day(ts) AS INTEGER) AS day_of_month,
+  CAST(count(*) AS BIGINT) AS n_minutes,
+  CAST(count(sd_seq) AS BIGINT) AS n_sd_minutes,
+  CAST(count(md_seq) AS BIGINT) AS n_md_minutes,
+  CAST(count(*) FILTER (WHERE sd_seq IS NOT NULL AND md_seq IS NOT NULL) AS BIGINT) AS n_both_minutes
+FROM aligned GROUP BY ALL"""

@@ -258,7 +258,7 @@ REQUEST_INPUTS_CTES = FEED_SCAN_CTES + _KEPT_CTE + """, req AS (
   )
 ), aligned AS (
   SELECT g.station, g.file_year, g.file_month, g.ts, g.acronym, g.year, g.day, g.min,
-    g.sd_names, g.md_names, md.seq AS md_seq,
+    g.sd_names, g.md_names, sd.seq AS sd_seq, md.seq AS md_seq,
 """ + ",\n".join(
     f"    CASE WHEN list_contains(g.sd_names, '{m}') THEN sd.{m} "
     f"WHEN list_contains(g.md_names, '{m}') THEN md.{m} END AS {m}"

@@ -48,6 +48,7 @@ CASES = {
     "unmatched_readings": quality.UNMATCHED_READINGS_SQL,
     "feed_coverage": quality.FEED_COVERAGE_SQL,
     "sentinel_counts": quality.SENTINEL_COUNTS_SQL,
+    "daily_coverage": quality.DAILY_COVERAGE_SQL,
     "station_from_path": collected.STATION_FROM_PATH_SQL,
     "station_from_path_legacy": collected.STATION_FROM_PATH_LEGACY_SQL,
     "classify_file_type": collected.CLASSIFY_FILE_TYPE_SQL,
@@ -58,7 +59,7 @@ CASES = {
 # rows and repeated keys.
 ODD_CASES = (
     "scan_station_month", "missing_inputs", "filter_station_lines", "rejected_lines", "scan_csv",
-    "failed_feed_files", "dedup_keep_first", "dropped_duplicates", "feed_coverage", "unmatched_readings",
+    "failed_feed_files", "dedup_keep_first", "dropped_duplicates", "feed_coverage", "unmatched_readings", "daily_coverage",
     "check_header_templates", "stamp_header", "validate_archive", "station_from_path", "catalog_files",
     "archive_name_conflicts", "build_station_archives",
 )
