@@ -108,10 +108,11 @@ def assemble_archive(ok_requests: DataFrame, header: DataFrame, body: DataFrame)
     """
     keys = ok_requests.select(*KEY, "archive")
     head = header.join(keys, list(KEY))
-    sizes = head.groupBy(*KEY).agg(F.max("line_no").cast("long").alias("_h"))
+    # One row per archive with its header length; the body needs only this small table.
+    sizes = head.groupBy(*KEY, "archive").agg(F.max("line_no").cast("long").alias("_h"))
     head_lines = head.select(*KEY, "archive", F.col("line_no").cast("long").alias("line_no"), "line")
     body_lines = (
-        body.join(keys, list(KEY)).join(sizes, list(KEY))
+        body.join(sizes, list(KEY))
         .select(*KEY, "archive", (F.col("_h") + F.col("body_no")).alias("line_no"), "line")
     )
     return head_lines.unionByName(body_lines)

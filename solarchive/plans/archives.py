@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from solarchive.layout import DEFAULT_FEED_ROOT, KEY
 from solarchive.operators import missing, render, requests as req, timeseries
 from solarchive.plans.sinks import write_named_text
+from solarchive.session import shared_dir
 from solarchive.sources import feed_csv
 
 STATUS_COLUMNS = (*KEY, "archive", "status", "n_lines", "n_bytes")
@@ -92,14 +93,18 @@ def status_table(status: DataFrame, written: DataFrame | None) -> DataFrame:
     )
 
 
-def stored_status(job: ArchiveInputs, out_dir: str) -> DataFrame:
+def stored_status(job: ArchiveInputs, out_dir: str | None = None) -> DataFrame:
     """The request status written once as a small table under `out_dir` and read back.
 
     The status needs a parse of every requested feed file; storing it (one row per
     request) cuts the lineage, so the archive lines and the status table that both
     use it do not parse the files again, and a lost executor recomputes from here.
+    Without `out_dir` it is checkpointed into the session's shared checkpoint folder.
     """
     spark = job.feed_lines.sparkSession
+    if out_dir is None:
+        shared_dir(spark)
+        return request_status(job.inputs).checkpoint(eager=True)
     path = f"{out_dir.rstrip('/')}/_requests"
     request_status(job.inputs).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -129,14 +134,14 @@ def assemble(feed_lines: DataFrame, requests: DataFrame, template_lines: DataFra
              root: str = DEFAULT_FEED_ROOT) -> DataFrame:
     """The assembled lines of every ok request, without writing them."""
     job = ArchiveInputs(feed_lines, requests, template_lines, root)
-    return archive_lines(job, request_status(job.inputs))
+    return archive_lines(job, stored_status(job))
 
 
 def archive_status(feed_lines: DataFrame, requests: DataFrame, template_lines: DataFrame,
                    root: str = DEFAULT_FEED_ROOT) -> DataFrame:
     """The status table computed from the assembled lines, without writing files."""
     job = ArchiveInputs(feed_lines, requests, template_lines, root)
-    status = request_status(job.inputs)
+    status = stored_status(job)
     lines = archive_lines(job, status)
     counts = lines.groupBy("archive").agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum(F.octet_length("line") + 1).alias("n_bytes")
