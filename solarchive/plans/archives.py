@@ -45,8 +45,13 @@ class ArchiveInputs:
         self.template_names = self.template_lines.select("file_name").distinct()
         self.inputs = req.request_inputs(self.requests, self.files, self.template_names, self.root)
 
-    def kept(self) -> DataFrame:
-        return timeseries.dedup_keep_first(self.scan.readings())
+    def kept(self, only: DataFrame | None = None) -> DataFrame:
+        """Keep-first readings of the requested files, or only of the files of the `only` requests."""
+        if only is None:
+            return timeseries.dedup_keep_first(self.scan.readings())
+        paths = req.expected_feeds(only.select(*KEY), self.root).select(F.col("expected_path").alias("path"))
+        scan = feed_csv.FeedScan(self.feed_lines, self.root, only_paths=paths)
+        return timeseries.dedup_keep_first(scan.readings())
 
 
 def request_status(inputs: DataFrame) -> DataFrame:
@@ -72,7 +77,7 @@ def archive_lines(job: ArchiveInputs, status: DataFrame) -> DataFrame:
     """Every line of every ok archive: K, archive, 1-based line_no and line."""
     ok = status.where(F.col("status") == "ok")
     header = render.stamp_header(ok.select(*KEY), job.template_lines)
-    aligned = timeseries.aligned_frame(ok, job.kept())
+    aligned = timeseries.aligned_frame(ok, job.kept(ok))
     records = render.archive_records(missing.filled_frame(aligned))
     body = render.interleave_records(records)
     return render.assemble_archive(ok.select(*KEY, "archive"), header, body)
