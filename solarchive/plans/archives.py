@@ -198,8 +198,8 @@ def publish_archives(feed_lines: DataFrame, requests: DataFrame, template_lines:
     written = write_named_text(lines, "archive", "line_no", "line", out_dir)
     status_table(status, written).write.mode("overwrite").parquet(f"{out_dir}/_status")
     checks = check_lines(lines, "archive")
-    checks.write.mode("overwrite").parquet(f"{out_dir}/_checks")
-    checks = spark.read.parquet(f"{out_dir}/_checks")
+    checks.write.mode("overwrite").parquet(f"{out_dir}/_report")
+    checks = spark.read.parquet(f"{out_dir}/_report")
     passing = lines.join(checks.where("ok").select("archive"), "archive", "left_semi")
     write_named_text(passing, "archive", "line_no", "line", out_dir, compression="gzip", suffix=".gz")
     return checks.select(
