@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarchive.llm import language_id, merkle_fingerprint, pack_sequences, secret_scan
+from solarchive.llm import language_id, merkle_fingerprint, pack_sequences, pii_extraction, secret_scan
 from solarchive.sources.tables import read_table
 
 
@@ -76,3 +76,11 @@ def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     base = secret_scan.span_text(F.filter("secrets", lambda s: s.kind.isin(*secret_scan.BASE_KINDS)))
     return found.select("doc_id", *map(count, secret_scan.BASE_KINDS), F.sha2(base, 256).alias("base_sha256"), secret_scan.span_text(F.col("secrets")).alias("spans"))
+
+
+def extract_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data in every document: counts by kind and where it is."""
+    found = pii_extraction.extract_personal_data(_table(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    base = secret_scan.span_text(F.filter("spans", lambda s: s.kind.isin(*pii_extraction.BASE_KINDS)))
+    return found.select("doc_id", *map(count, pii_extraction.BASE_KINDS), F.sha2(base, 256).alias("base_sha256"), secret_scan.span_text(F.col("spans")).alias("spans"))
