@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarchive.llm import language_id, merkle_fingerprint, pack_sequences, pii_extraction, secret_scan
+from solarchive.llm import language_id, merkle_fingerprint, pack_sequences, pii_extraction, repeated_substrings, secret_scan
 from solarchive.sources.tables import read_table
 
 
@@ -84,3 +84,9 @@ def extract_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     base = secret_scan.span_text(F.filter("spans", lambda s: s.kind.isin(*pii_extraction.BASE_KINDS)))
     return found.select("doc_id", *map(count, pii_extraction.BASE_KINDS), F.sha2(base, 256).alias("base_sha256"), secret_scan.span_text(F.col("spans")).alias("spans"))
+
+
+def remove_repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur more than once."""
+    found = repeated_substrings.remove_repeats(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
