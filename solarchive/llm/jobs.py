@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarchive.llm import language_id, merkle_fingerprint, pack_sequences, pii_extraction, repeated_substrings, secret_scan
+from solarchive.llm import byte_bpe, language_id, merkle_fingerprint, pack_sequences, pii_extraction, repeated_substrings, secret_scan
 from solarchive.sources.tables import read_table
 
 
@@ -90,3 +90,11 @@ def remove_repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFram
     """What is left of every document without the strings of 200 bytes that occur more than once."""
     found = repeated_substrings.remove_repeats(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encode_and_decode(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's byte-level BPE ids, and the text that they decode to, as counts and digests."""
+    with open(_tokenizer("byte_bpe_50k.tiktoken", tokenizer_dir), "rb") as f:
+        ranks = f.read()
+    found = byte_bpe.decode(byte_bpe.encode(_table(spark, tables_dir, "documents"), ranks), ranks)
+    return found.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

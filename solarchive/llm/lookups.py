@@ -47,6 +47,15 @@ def meet(asked: DataFrame, answer: Callable[[list[bytes]], list[bytes]]) -> Data
 
     def reply(rows: pa.Table) -> pa.Table:
         found = answer([x.as_py() for x in rows.column("keys")])
-        return pa.table({"block": rows.column("block"), "answer": pa.array(found, pa.binary())})
+        return pa.table({"block": rows.column("block"), "bucket": rows.column("bucket"), "answer": pa.array(found, pa.binary())})
 
-    return asked.groupBy("bucket").applyInArrow(reply, "block int, answer binary")
+    return asked.groupBy("bucket").applyInArrow(reply, "block int, bucket int, answer binary")
+
+
+def squeeze(data: bytes) -> bytes:
+    """Compresses packed values for a shuffle."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
