@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarchive.llm import byte_bpe, language_id, merkle_fingerprint, pack_sequences, pii_extraction, repeated_substrings, secret_scan
+from solarchive.llm import byte_bpe, jaccard_join, language_id, merkle_fingerprint, pack_sequences, pii_extraction, repeated_substrings, secret_scan
 from solarchive.sources.tables import read_table
 
 
@@ -98,3 +98,8 @@ def encode_and_decode(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
         ranks = f.read()
     found = byte_bpe.decode(byte_bpe.encode(_table(spark, tables_dir, "documents"), ranks), ranks)
     return found.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of near duplicates: four-word shingles, at least 85 of 100 in common."""
+    return jaccard_join.similar_documents(_table(spark, tables_dir, "documents"), words=4, percent=85)
