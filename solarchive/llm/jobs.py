@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarchive.llm import byte_bpe, jaccard_join, language_id, merkle_fingerprint, pack_sequences, pii_extraction, repeated_substrings, secret_scan
+from solarchive.llm import byte_bpe, jaccard_join, language_id, line_dedup, merkle_fingerprint, pack_sequences, pii_extraction, repeated_substrings, secret_scan
 from solarchive.sources.tables import read_table
 
 
@@ -103,3 +103,9 @@ def encode_and_decode(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near duplicates: four-word shingles, at least 85 of 100 in common."""
     return jaccard_join.similar_documents(_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the runs of lines that occur earlier in the corpus."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
