@@ -245,12 +245,17 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     return links.unionByName(_verified(others.select("a", "b").distinct(), profiles, percent))
 
 
+def row_key() -> Column:
+    """The hash of doc_id and text that names a row; a null text counts as empty."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents whose shingle sets share at least `percent` of their union.
 
-    Returns `doc_id`, `n_shingles` (distinct shingles of `words` words, A-Z read as a-z) and
-    `component_id`: the least doc_id reachable over links between similar documents, itself
-    included. A text of fewer words is one shingle; one without words, empty or null has none
+    Returns `doc_id`, `n_shingles` (distinct shingles of `words` words, A-Z read as a-z),
+    `component_id` (the least doc_id reachable over links between similar documents, itself
+    included) and `row_key`, a hash of doc_id and text that tells apart rows of one doc_id. A text of fewer words is one shingle; one without words, empty or null has none
     and is linked with nothing. Repeated rows and copies are linked, every row is returned, and
     columns other than `doc_id` and `text` are ignored.
     """
@@ -264,7 +269,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     shared_dir(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     size = text_bytes(rows)
-    texts = with_blocks(rows, size).withColumn("row_key", F.xxhash64("doc_id", "text"))
+    texts = with_blocks(rows, size).withColumn("row_key", row_key())
     known = texts.mapInArrow(identify, "doc_id long, row_key long, block int, set_id long, n_shingles long").checkpoint()
     chosen = known.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("block", "row_key")).alias("row")).select("row.block", "row.row_key")
     sets = _listed_sets(texts.select("block", "row_key", "text"), chosen, size, words, percent).checkpoint()
@@ -272,4 +277,4 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     roots = connected_components(_links(sets, percent)).withColumnRenamed("node", "set_id")
     least = known.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least")).join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     labels = least.join(least.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("set_id", "component_id")
-    return known.join(labels, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return known.join(labels, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "row_key")

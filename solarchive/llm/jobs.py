@@ -11,28 +11,32 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarchive.llm import byte_bpe, jaccard_join, language_id, line_dedup, merkle_fingerprint, pack_sequences, pii_extraction, repeated_substrings, secret_scan
+from solarchive.llm import byte_bpe, jaccard_join, language_id, line_dedup, merkle_fingerprint, nearest_neighbours, pack_sequences, pii_extraction, repeated_substrings, secret_scan
 from solarchive.sources.tables import read_table
 
 
-def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Reads a table, after giving the executors this package once per session: their tasks import it."""
+def send_package(spark: SparkSession) -> None:
+    """Gives the executors this package, once per session: their tasks import it."""
     sc = spark.sparkContext
-    if getattr(sc, "_solarchive_sent", None) is None:
+    if not getattr(sc, "_solarchive_sent", False):
         root = os.path.dirname(next(iter(solarchive.__path__)))
         sc.addPyFile(shutil.make_archive(os.path.join(tempfile.mkdtemp(), "solarchive"), "zip", root, "solarchive"))
         sc._solarchive_sent = True
+
+
+def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    send_package(spark)
     return read_table(spark, tables_dir, name)
 
 
-def _tokenizer(name: str, folder: str | None) -> str:
+def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in `folder`, which defaults to the environment variable TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document packed into training sequences of at most 4096 tokens."""
-    with open(_tokenizer("word_bpe_49k.json", tokenizer_dir), encoding="utf-8") as f:
+    with open(tokenizer_path("word_bpe_49k.json", tokenizer_dir), encoding="utf-8") as f:
         tokenizer_json = f.read()
     return pack_sequences.pack_documents(_table(spark, tables_dir, "documents"), tokenizer_json)
 
@@ -94,7 +98,7 @@ def remove_repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFram
 
 def encode_and_decode(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's byte-level BPE ids, and the text that they decode to, as counts and digests."""
-    with open(_tokenizer("byte_bpe_50k.tiktoken", tokenizer_dir), "rb") as f:
+    with open(tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir), "rb") as f:
         ranks = f.read()
     found = byte_bpe.decode(byte_bpe.encode(_table(spark, tables_dir, "documents"), ranks), ranks)
     return found.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -102,10 +106,15 @@ def encode_and_decode(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near duplicates: four-word shingles, at least 85 of 100 in common."""
-    return jaccard_join.similar_documents(_table(spark, tables_dir, "documents"), words=4, percent=85)
+    return jaccard_join.similar_documents(_table(spark, tables_dir, "documents"), words=4, percent=85).drop("row_key")
 
 
 def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the runs of lines that occur earlier in the corpus."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def find_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    return nearest_neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
