@@ -13,8 +13,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text handled at once; temporaries take some ten times as much memory.
-SLICE_BYTES = 2_000_000
+#: Bytes of text handled at once; temporaries take some sixty times as much memory at worst.
+SLICE_BYTES = 500_000
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -66,7 +66,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_names(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The name of each data[start:end]; equal bytes have equal names."""
-    size = max(1 << 21, 1 << int(len(data)).bit_length())
+    size = max(1 << 19, 1 << int(len(data)).bit_length())
     up, down = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])

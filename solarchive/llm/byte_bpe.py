@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarchive.llm.arrays import gather_spans, span_names, text_slices
-from solarchive.llm.lookups import bucket_count, by_bucket, meet, squeeze, text_bytes, unsqueeze, with_blocks
+from solarchive.llm.lookups import bucket_count, by_bucket, meet, squeeze, text_bytes, unsqueeze, unsqueezed, with_blocks, with_squeezed_text
 
 #: The split pattern of the rank files' vocabularies.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -68,7 +68,7 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def _named_words(texts: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _named_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For each slice: its bytes, its words' starts and names, and the number of words before each row."""
     for _, data, offsets in text_slices(texts):
         starts = _words(data, offsets)
@@ -86,12 +86,12 @@ def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT) -> DataFrame
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     size = text_bytes(rows)
-    texts = with_blocks(rows, size).groupBy("block")
-    buckets = bucket_count(size / 50)
+    texts = with_squeezed_text(with_blocks(rows, size)).groupBy("block")
+    buckets = bucket_count(size / 15)
 
     def ask(rows: pa.Table) -> pa.Table:
         names, words = np.zeros(0, np.uint64), np.zeros(0, object)
-        for data, starts, found, _ in _named_words(rows.column("text")):
+        for data, starts, found, _ in _named_words(unsqueezed(rows.column("text"))):
             own, first = np.unique(found, return_index=True)
             new = ~np.isin(own, names, assume_unique=True)
             raw, ends = data.tobytes(), np.append(starts[1:], len(data))
@@ -118,7 +118,7 @@ def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT) -> DataFrame
         return out
 
     def join(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        slices = list(_named_words(rows.column("text")))
+        slices = list(_named_words(unsqueezed(rows.column("text"))))
         names = np.unique(np.concatenate([np.unique(x[2]) for x in slices])) if slices else np.zeros(0, np.uint64)
         by_place = dict(zip(answers.column("bucket").to_pylist(), answers.column("answer"), strict=True))
         counts, ids = [], []

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from solarchive.llm.arrays import mix, span_names, text_slices, word_spans
 from solarchive.llm.components import connected_components
-from solarchive.llm.lookups import bucket_count, by_bucket, meet, squeeze, text_bytes, unsqueeze, with_blocks
+from solarchive.llm.lookups import bucket_count, by_bucket, meet, squeeze, text_bytes, unsqueeze, unsqueezed, with_blocks, with_squeezed_text
 from solarchive.session import shared_dir
 
 #: Sets up to this size may list subsets; they lack one shingle at most.
@@ -170,7 +170,7 @@ def _listed_sets(texts: DataFrame, chosen: DataFrame, size: int, words: int, per
     def own_sets(rows: pa.Table, chosen: pa.Table) -> Iterator[np.ndarray]:
         first = rows.filter(pc.is_in(rows.column("row_key"), chosen.column("row_key").combine_chunks()))
         seen = set()
-        for shingles in shingle_sets(first.column("text"), words):
+        for shingles in shingle_sets(unsqueezed(first.column("text")), words):
             if len(shingles) and (name := _set_name(shingles)) not in seen:
                 seen.add(name)
                 yield shingles
@@ -272,7 +272,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     texts = with_blocks(rows, size).withColumn("row_key", row_key())
     known = texts.mapInArrow(identify, "doc_id long, row_key long, block int, set_id long, n_shingles long").checkpoint()
     chosen = known.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("block", "row_key")).alias("row")).select("row.block", "row.row_key")
-    sets = _listed_sets(texts.select("block", "row_key", "text"), chosen, size, words, percent).checkpoint()
+    sets = _listed_sets(with_squeezed_text(texts.select("block", "row_key", "text")), chosen, size, words, percent).checkpoint()
 
     roots = connected_components(_links(sets, percent)).withColumnRenamed("node", "set_id")
     least = known.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least")).join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))

@@ -59,3 +59,20 @@ def squeeze(data: bytes) -> bytes:
 
 def unsqueeze(data: bytes) -> bytes:
     return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+
+
+def with_squeezed_text(rows: DataFrame) -> DataFrame:
+    """Compresses each `text`, which then takes about a third less room in a shuffle than by Spark's own compression."""
+
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.schema.get_field_index("text")
+            texts = pa.array([squeeze(x.as_buffer()) for x in batch.column("text")], pa.binary())
+            yield batch.set_column(place, "text", texts)
+
+    return rows.mapInArrow(shrink, rows.limit(0).withColumn("text", F.lit(None).cast("binary")).schema)
+
+
+def unsqueezed(texts: pa.ChunkedArray) -> pa.Array:
+    """The texts of a column that `with_squeezed_text` made."""
+    return pa.array([unsqueeze(x.as_py()) for x in texts], pa.large_binary())
