@@ -10,6 +10,7 @@ Spark then numbers the pieces of each length and looks up where each one goes.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -29,11 +30,15 @@ PIECES_PER_GROUP = 50_000
 
 PIECES = "doc_id long, row_key long, piece int, start long, length long, ids_crc32 long"
 
+#: Lower-case ASCII words with at most a run of marks behind them. The tokenizer's own
+#: normalising and splitting would leave them as these two parts, so its model alone will do.
+PLAIN = re.compile(r"([a-z]+)([.,;:!?]*)")
+
 _encoders: dict[str, WordEncoder] = {}
 
 
 class WordEncoder:
-    """Ids of texts by a `tokenizers` file that drops white space, each distinct word encoded once while remembered.
+    """Ids of texts by a lower-casing word-level BPE file of `tokenizers`, each distinct word encoded once while remembered.
 
     Such a tokenizer never joins characters over white space, so a text's ids are
     its words' ids in order.
@@ -44,8 +49,20 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self._forget()
 
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        found, others = [], []
+        for word in words:
+            plain = PLAIN.fullmatch(word.lower()) if word.isascii() else None
+            if plain is None:
+                others.append(len(found))
+            found.append([t.id for part in plain.groups() if part for t in self.model.tokenize(part)] if plain else [])
+        for i, x in zip(others, self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False), strict=True):
+            found[i] = x.ids
+        return found
+
     def _forget(self) -> None:
         self.names = np.zeros(0, np.uint64)
         self.spans = np.zeros((0, 2), np.int64)
@@ -54,7 +71,7 @@ class WordEncoder:
     def _learn(self, names: np.ndarray, words: list[str]) -> None:
         if len(self.names) + len(names) > KNOWN_WORDS:
             self._forget()
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        found = self._encode(words)
         ends = len(self.ids) + np.cumsum([len(x) for x in found])
         spans = np.stack([np.concatenate([[len(self.ids)], ends[:-1]]), ends], axis=1)
         self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.uint32)])
