@@ -124,8 +124,8 @@ def remove_repeated_lines(docs: DataFrame, gram_words: int = 25, window_words: i
     no lines. Rows with the same doc_id and text count as one and get equal results.
     """
     shared_dir(docs.sparkSession)
-    rows = docs.drop("n_lines", "n_removed").withColumn("row_key", F.xxhash64("doc_id", "text"))
-    lines = _fingerprints(rows.select(F.col("doc_id").cast("long").alias("doc_id"), "row_key", F.col("text").cast("string").alias("text")), gram_words, window_words).where(F.size("prints") > 0).checkpoint()
+    rows = docs.drop("n_lines", "n_removed").withColumn("_row_key", F.xxhash64("doc_id", "text"))
+    lines = _fingerprints(rows.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("_row_key").alias("row_key"), F.col("text").cast("string").alias("text")), gram_words, window_words).where(F.size("prints") > 0).checkpoint()
     found = lines.select("doc_id", "row_key", F.explode("prints").alias("p")).select("doc_id", "row_key", "p.gram", "p.at")
     origin = found.groupBy("gram").agg(F.min(F.struct("doc_id", "row_key", "at")).alias("o"), F.max(F.struct("doc_id", "row_key", "at")).alias("x"))
     origin = origin.where("o <> x").select("gram", F.col("o.row_key").alias("earlier_key"), F.col("o.at").alias("earlier_at"))
@@ -135,12 +135,12 @@ def remove_repeated_lines(docs: DataFrame, gram_words: int = 25, window_words: i
     own = lines.dropDuplicates(["row_key"])
     earlier = own.select(F.col("row_key").alias("earlier_key"), F.col("names").alias("earlier"))
     runs = _extended(later.join(own.select("row_key", "numbers", "names"), "row_key").join(earlier, "earlier_key")).distinct()
-    removed = runs.groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("removed"))
+    removed = runs.groupBy(F.col("row_key").alias("_row_key")).agg(F.collect_list(F.struct("first", "last")).alias("_removed"))
 
     split = F.split("text", "\n", -1)
-    kept = F.filter(split, lambda _, i: ~F.exists("removed", lambda r: i.between(r.first, r.last)))
-    joined = rows.join(removed, "row_key", "left").withColumn("kept", F.when(F.col("removed").isNotNull(), kept))
+    kept = F.filter(split, lambda _, i: ~F.exists("_removed", lambda r: i.between(r.first, r.last)))
+    joined = rows.join(removed, "_row_key", "left").withColumn("_kept", F.when(F.col("_removed").isNotNull(), kept))
     size = F.coalesce(F.when(F.col("text") != "", F.size(split)), F.lit(0))
-    counted = joined.withColumn("n_lines", size).withColumn("n_removed", F.coalesce(F.col("n_lines") - F.size("kept"), F.lit(0)))
-    text = F.when(F.col("kept").isNotNull(), F.array_join("kept", "\n")).otherwise(F.col("text"))
-    return counted.withColumn("text", text).select(*(c for c in rows.columns if c != "row_key"), "n_lines", "n_removed")
+    counted = joined.withColumn("n_lines", size).withColumn("n_removed", F.coalesce(F.col("n_lines") - F.size("_kept"), F.lit(0)))
+    text = F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.col("text"))
+    return counted.withColumn("text", text).select(*(c for c in rows.columns if c != "_row_key"), "n_lines", "n_removed")

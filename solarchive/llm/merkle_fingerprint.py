@@ -144,7 +144,8 @@ def with_next(docs: DataFrame, columns: list[str], parts: int) -> DataFrame:
     keyed = docs.select("doc_id", *columns, (-F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 62)))).alias("key"), F.xxhash64(*columns).alias("tie"))
     cuts = sorted({float(x) for x in keyed.approxQuantile("key", [i / parts for i in range(1, parts)], 0.2 / parts)}) if parts > 1 else []
     inner = [x for x in cuts if -(2.0**62) < x < 2.0**62]
-    ranged = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol="key", outputCol="part").transform(keyed)
+    ranges = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol="key", outputCol="part") if inner else None
+    ranged = ranges.transform(keyed) if ranges else keyed.withColumn("part", F.lit(0.0))
     heads = sorted((r.part, *r["head"]) for r in ranged.groupBy("part").agg(F.min(F.struct("key", "tie")).alias("head")).collect())
     copied = [(key, tie, heads[i - 1][0]) for i, (_, key, tie) in enumerate(heads)]
     edges = F.broadcast(docs.sparkSession.createDataFrame(copied, "key long, tie long, before double"))
