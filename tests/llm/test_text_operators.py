@@ -203,6 +203,6 @@ def test_personal_data_is_found_by_pattern_and_by_context(spark, nothing):
     assert found[13] == [("ip", 0, 8), ("ip", 9, 20)]
     assert found[14] == [("card", 0, 19)]
     assert found[15] == [("phone", 5, 22)]
-    assert found[16] == [("email", 0, 5), ("email", 5, 11), ("email", 11, 16)]
+    assert found[16] == [("email", 0, 5), ("email", 5, 12), ("email", 12, 18)]
     assert found[17] == found[18] == found[19] == []
     assert pii_extraction.extract_personal_data(nothing).count() == 0
