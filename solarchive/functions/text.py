@@ -34,6 +34,13 @@ def null_if_token(col: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     return F.when(~col.isin(*tokens), col)
 
 
+def plain_decimal(col: Column) -> Column:
+    """A double as text without an exponent, so that `is_decimal` accepts it; at most 18 decimals."""
+    text = col.cast("string")
+    long_form = F.regexp_replace(col.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    return F.when(text.contains("E"), F.coalesce(long_form, F.format_string("%.0f", col))).otherwise(text)
+
+
 def is_decimal(col: Column) -> Column:
     return col.rlike(DECIMAL_PATTERN)
 
@@ -46,7 +53,7 @@ def parse_decimal(col: Column) -> Column:
 def parse_datetime_ntz(col: Column) -> Column:
     """`yyyy-MM-dd HH:mm:ss` (space or T) as TIMESTAMP_NTZ; null for other forms or impossible dates."""
     parts = [F.regexp_extract(col, DATETIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
-    shaped = col.rlike(DATETIME_PATTERN)
+    shaped = col.rlike(DATETIME_PATTERN) & (parts[5] < 60)  # a 60th second would become the next minute
     return F.when(
         shaped,
         F.try_make_timestamp_ntz(

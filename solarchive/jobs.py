@@ -193,10 +193,15 @@ def assemble_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Whole jobs.
 
-def build_station_archives(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_station_archives(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                           station_month: tuple[str, int, int] | None = None) -> DataFrame:
+    """The archives of all requests, or of one `station_month`: station code, year and month."""
     t = _tables(spark, tables_dir)
     out_dir = out_dir or new_output_dir(spark, "archives")
-    return archives.build_station_archives(t.feed_lines, t.archive_requests, t.template_lines, out_dir, t.root)
+    requests = t.archive_requests
+    if station_month is not None:
+        requests = spark.createDataFrame([station_month], "station string, file_year int, file_month int")
+    return archives.build_station_archives(t.feed_lines, requests, t.template_lines, out_dir, t.root)
 
 
 def archive_all_available(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -273,6 +278,17 @@ def normalize_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logger.normalize_raw(_tables(spark, tables_dir).table("logger_lines"))
 
 
+def skipped_logger_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logger.skipped_logger_files(_tables(spark, tables_dir).table("logger_lines"))
+
+
+def header_template_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The months that each station's template was stamped for in all stored archives."""
+    t = _tables(spark, tables_dir)
+    lines = [t.table(name).select("path", "line_no", "line") for name in ("archive_file_lines", "stored_archive_lines")]
+    return validate.header_template_months(lines[0].unionByName(lines[1]))
+
+
 def split_valid_invalid(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pre-qualifies the normalised logger rows with the default checks; writes both outputs."""
     out_dir = out_dir or new_output_dir(spark, "qualified")

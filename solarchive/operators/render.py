@@ -8,7 +8,7 @@ timestamp, so no window or global sort is needed before writing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solarchive.functions.text import fixed_width
@@ -16,7 +16,7 @@ from solarchive.layout import KEY, LINE1_LAYOUT, LINE2_LAYOUT, MEASURES, MINUTES
 from solarchive.operators.missing import FILLED_CTES
 from solarchive.operators.requests import template_name_col
 from solarchive.operators.timeseries import MINUTE_GRID_SQL, minute_of_day
-from solarchive.sources.templates import TEMPLATE_LINES_SQL, scan_header_templates
+from solarchive.sources.templates import TEMPLATE_LINES_SQL
 
 
 def record_time_key(grid: DataFrame) -> DataFrame:
@@ -83,23 +83,19 @@ def stamp_header(requests: DataFrame, template_lines: DataFrame) -> DataFrame:
     keyed = requests.select(*KEY).withColumn("file_name", template_name_col())
     joined = keyed.join(template_lines, "file_name")
     tokens = F.split(F.regexp_replace(F.col("line"), r"^\s+|\s+$", ""), r"\s+", -1)
-    stamped = F.format_string(
-        "%3d%3d%5d%3d",
-        F.try_element_at(tokens, F.lit(1)).try_cast("int"),
-        F.col("file_month"),
-        F.col("file_year"),
-        F.try_element_at(tokens, F.lit(4)).try_cast("int"),
-    )
+
+    def number(place: int) -> Column:
+        """The token as an integer; a template that lacks it must not be stamped with a null."""
+        wrong = F.raise_error(F.concat(F.lit("line 2 of the header template needs four integers: "), F.col("file_name")))
+        return F.coalesce(F.try_element_at(tokens, F.lit(place)).try_cast("int"), wrong.cast("int"))
+
+    stamped = F.format_string("%3d%3d%5d%3d", number(1), F.col("file_month"), F.col("file_year"), number(4))
     return joined.select(
         *KEY, "line_no",
         F.when(F.col("line_no") == 2, stamped).otherwise(F.col("line")).alias("line"),
     )
 
 
-def stamp_header_from_files(requests: DataFrame, header_files: DataFrame) -> DataFrame:
-    return stamp_header(requests, scan_header_templates(header_files))
-
-
 def assemble_archive(ok_requests: DataFrame, header: DataFrame, body: DataFrame) -> DataFrame:
     """Stamped header lines 1 to H, then every body line at H + body_no, per ok request.
 

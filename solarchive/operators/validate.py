@@ -68,6 +68,28 @@ def check_lines(lines: DataFrame, key: str) -> DataFrame:
     )
 
 
+def header_template_months(lines: DataFrame) -> DataFrame:
+    """Per station template and stamped month, the number of archives and those whose name tells another month.
+
+    Takes the lines of archive files named `{station}{MM}{YY}.dat`. Line 2 of a file holds four
+    integers, the second and third of which are the month and year it was stamped for; a
+    file without them is counted under nulls and always disagrees.
+    """
+    name = F.regexp_extract("path", r"([^/]*)\z", 1)
+    pattern = r"\A(.+)([0-9]{2})([0-9]{2})\.dat\z"
+    tokens = F.split(F.trim(F.regexp_replace("line", r"\s+", " ")), " ")
+    numbers = F.transform(tokens, lambda x: F.when(x.rlike(r"\A[+-]?[0-9]+\z"), x.try_cast("int")))
+    whole = (F.size(numbers) == 4) & F.forall(numbers, lambda x: x.isNotNull())
+    stamp = F.when((F.col("line_no") == 2) & whole, F.struct(numbers[2].alias("year"), numbers[1].alias("month")))
+    files = lines.where(name.rlike(pattern)).groupBy("path").agg(F.max(stamp).alias("stamp"))
+    part = lambda i: F.regexp_extract(name, pattern, i)
+    agrees = (F.col("stamp.month") == part(2).cast("int")) & (F.pmod("stamp.year", F.lit(100)) == part(3).cast("int"))
+    named = files.select("path", part(1).alias("station"), F.col("stamp.year").alias("stamped_year"), F.col("stamp.month").alias("stamped_month"), F.coalesce(agrees, F.lit(False)).alias("agrees"))
+    return named.groupBy("station", "stamped_year", "stamped_month").agg(
+        F.count("*").alias("n_archives"), F.array_sort(F.collect_list(F.when(~F.col("agrees"), F.col("path")))).alias("disagreeing")
+    )
+
+
 def validate_archive(archive_file_lines: DataFrame) -> DataFrame:
     """Per archive file path: its name, line count, the three defect counts and ok."""
     checked = check_lines(archive_file_lines, "path")

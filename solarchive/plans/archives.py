@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from solarchive.layout import DEFAULT_FEED_ROOT, KEY
 from solarchive.operators import missing, render, requests as req, timeseries
-from solarchive.plans.sinks import write_named_text
+from solarchive.plans.sinks import withdraw, write_named_text
 from solarchive.session import shared_dir
 from solarchive.sources import feed_csv
 
@@ -142,18 +142,6 @@ def assemble(feed_lines: DataFrame, requests: DataFrame, template_lines: DataFra
     return archive_lines(job, stored_status(job))
 
 
-def archive_status(feed_lines: DataFrame, requests: DataFrame, template_lines: DataFrame,
-                   root: str = DEFAULT_FEED_ROOT) -> DataFrame:
-    """The status table computed from the assembled lines, without writing files."""
-    job = ArchiveInputs(feed_lines, requests, template_lines, root)
-    status = stored_status(job)
-    lines = archive_lines(job, status)
-    counts = lines.groupBy("archive").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum(F.octet_length("line") + 1).alias("n_bytes")
-    ).withColumnRenamed("archive", "name")
-    return status_table(status, counts)
-
-
 def write_archives(feed_lines: DataFrame, requests: DataFrame, template_lines: DataFrame,
                    out_dir: str, root: str = DEFAULT_FEED_ROOT) -> DataFrame:
     """Writes each assembled archive and returns one row per archive with its lines and bytes."""
@@ -202,6 +190,7 @@ def publish_archives(feed_lines: DataFrame, requests: DataFrame, template_lines:
     checks = spark.read.parquet(f"{out_dir}/_report")
     passing = lines.join(checks.where("ok").select("archive"), "archive", "left_semi")
     write_named_text(passing, "archive", "line_no", "line", out_dir, compression="gzip", suffix=".gz")
+    withdraw(spark, out_dir, checks.where(~F.col("ok")).select(F.concat("archive", F.lit(".gz"))))
     return checks.select(
         "archive", "n_lines", "bad_length", "bad_chars", "bad_format", "ok",
         F.when(F.col("ok"), F.concat(F.col("archive"), F.lit(".gz"))).alias("gz_name"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solarchive.layout import DEFAULT_FEED_ROOT, MEASURES, TIME_FIELDS
+from solarchive.layout import DEFAULT_FEED_ROOT, MEASURES
 from solarchive.functions.text import null_if_token
 from solarchive.sources.feed_csv import READING_COLUMNS, FeedScan
 
@@ -22,22 +22,32 @@ BASE_SCHEMA = (
 )
 
 
-def extra_column_names(scan: FeedScan) -> list[str]:
-    """Header names outside the time fields and the 19 measures, over all files."""
-    known = set(TIME_FIELDS) | set(MEASURES) | set(READING_COLUMNS)
+def extra_columns(scan: FeedScan) -> dict[str, str]:
+    """Column names for all header names but the timestamp and the 19 measures, over all files.
+
+    A name keeps its spelling unless it equals another column's, upper and lower case
+    apart; then `header_`, and a number if need be, make it different.
+    """
     names = scan.files.select(F.explode("names").alias("name")).distinct()
-    return sorted(r["name"] for r in names.collect() if r["name"] not in known and r["name"])
+    taken, columns = {c.lower() for c in READING_COLUMNS}, {}
+    for name in sorted(r["name"] for r in names.collect() if r["name"] and r["name"] not in ("timestamp", *MEASURES)):
+        column, k = name, 1
+        while column.lower() in taken:
+            column, k = f"header_{name}" if k == 1 else f"header_{name}_{k}", k + 1
+        taken.add(column.lower())
+        columns[name] = column
+    return columns
 
 
-def base_rows(scan: FeedScan, extras: list[str]) -> DataFrame:
+def base_rows(scan: FeedScan, extras: dict[str, str]) -> DataFrame:
     """Readings of files that parse, with every extra header column as text."""
     rows = scan.readings()
     extra_cols = [
         null_if_token(F.when(
             F.array_position("names", F.lit(e)) > 0,
             F.try_element_at(F.col("fields"), F.array_position("names", F.lit(e)).cast("int")),
-        )).alias(e)
-        for e in extras
+        )).alias(column)
+        for e, column in extras.items()
     ]
     return rows.select(*READING_COLUMNS, *extra_cols)
 
@@ -51,7 +61,7 @@ def consolidate_parquet(feed_lines: DataFrame, out_dir: str, root: str = DEFAULT
     """
     spark = feed_lines.sparkSession
     scan = FeedScan(feed_lines, root)
-    rows = base_rows(scan, extra_column_names(scan))
+    rows = base_rows(scan, extra_columns(scan))
     out_dir = out_dir.rstrip("/")
     (rows.repartition("feed", "station", "file_year")
          .write.mode("overwrite").partitionBy("feed", "station", "file_year").parquet(out_dir))

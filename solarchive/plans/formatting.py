@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solarchive.functions.paths import expected_feed_path
+from solarchive.functions.text import plain_decimal
 from solarchive.layout import DEFAULT_FEED_ROOT, MD_MEASURES, SD_MEASURES
 from solarchive.operators.qualify import with_failed_checks
 from solarchive.plans.sinks import write_named_text
@@ -24,7 +25,7 @@ FEED_MEASURES = {"SD": SD_MEASURES, "MD": MD_MEASURES}
 
 def _csv_value(c):
     """A measure as CSV text: empty when missing."""
-    return F.coalesce(c.cast("string"), F.lit(""))
+    return F.coalesce(plain_decimal(c), F.lit(""))
 
 
 def formatted_lines(logger_lines: DataFrame, root: str = DEFAULT_FEED_ROOT, checks=None) -> DataFrame:

@@ -10,7 +10,9 @@ a final name and files of other names are left alone.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,18 @@ class HadoopFiles:
     def list(self, p: str):
         return list(self.fs(p).listStatus(self.path(p)))
 
+    def exists(self, p: str) -> bool:
+        return self.fs(p).exists(self.path(p))
+
+    def parts(self, staging: str) -> Iterator[tuple[str, str]]:
+        """Name and path of each staged file, from one listing that is read as it goes."""
+        found = self.fs(staging).listFiles(self.path(staging), True)
+        while found.hasNext():
+            path = found.next().getPath()
+            folder = path.getParent().getName()
+            if path.getName().startswith("part-") and folder.startswith(f"{NAME_COL}="):
+                yield self.unescape(folder[len(NAME_COL) + 1 :]), path.toString()
+
     def mkdirs(self, p: str) -> None:
         self.fs(p).mkdirs(self.path(p))
 
@@ -85,6 +99,10 @@ def write_named_text(lines: DataFrame, name_col: str, order_col: str, text_col:
         writer = writer.option("compression", compression)
     writer.text(staging)
 
+    if not any(True for _ in files.parts(staging)):  # no lines, no files
+        files.remove_own_folder(staging)
+        return spark.createDataFrame([], "name string, n_lines long, n_bytes long")
+
     staged = (
         spark.read.schema(f"value STRING, {NAME_COL} STRING").option("lineSep", "\n").text(staging)
         .groupBy(NAME_COL)
@@ -94,22 +112,20 @@ def write_named_text(lines: DataFrame, name_col: str, order_col: str, text_col:
     stats_dir = f"{staging}/_stats"
     staged.write.parquet(stats_dir)
 
-    moves = []
-    prefix = NAME_COL + "="
-    for status in files.list(staging):
-        folder = status.getPath().getName()
-        if not status.isDirectory() or not folder.startswith(prefix):
-            continue
-        name = files.unescape(folder[len(prefix):])
-        parts = [s.getPath().toString() for s in files.list(status.getPath().toString())
-                 if s.getPath().getName().startswith("part-")]
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one staged file for {name}, found {len(parts)}")
-        moves.append((parts[0], f"{out_dir}/{name}{suffix}"))
     with ThreadPoolExecutor(max_workers=16) as pool:
-        list(pool.map(lambda m: files.replace(*m), moves))
+        parts = files.parts(staging)
+        while moves := list(islice(parts, 1000)):
+            list(pool.map(lambda m: files.replace(m[1], f"{out_dir}/{m[0]}{suffix}"), moves))
 
     result_dir = f"{out_dir}/_written-{uuid.uuid4().hex[:12]}"
     files.replace(stats_dir, result_dir)
     files.remove_own_folder(staging)
     return spark.read.parquet(result_dir)
+
+
+def withdraw(spark: SparkSession, out_dir: str, names: DataFrame) -> None:
+    """Takes earlier files of these names out of `out_dir`, into its subfolder `_withdrawn`; none is deleted."""
+    files = HadoopFiles(spark)
+    for (name,) in names.toLocalIterator():
+        if files.exists(f"{out_dir}/{name}"):
+            files.replace(f"{out_dir}/{name}", f"{out_dir}/_withdrawn/{name}")

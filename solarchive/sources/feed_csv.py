@@ -32,6 +32,11 @@ def _without_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
+def _literal(separator: str) -> str:
+    """A pattern that matches the separator itself."""
+    return rf"\Q{separator}\E"
+
+
 def _position_col(name: str) -> str:
     return f"_pos_{name}"
 
@@ -39,13 +44,13 @@ def _position_col(name: str) -> str:
 WANTED_FIELDS = ("timestamp", *TEXT_FIELDS, *MEASURES)
 
 
-def feed_file_headers(feed_lines: DataFrame, root: str = DEFAULT_FEED_ROOT) -> DataFrame:
+def feed_file_headers(feed_lines: DataFrame, root: str = DEFAULT_FEED_ROOT, separator: str = ",") -> DataFrame:
     """One row per file, computed once per file: keys, station code, header names and field positions.
 
     `_pos_<name>` is the 1-based position of `name` in the header, 0 when absent.
     """
     headers = feed_lines.where(F.col("seq") == 0).select("path", _without_cr(F.col("line")).alias("header"))
-    named = headers.withColumn("names", F.split(F.col("header"), ",", -1))
+    named = headers.withColumn("names", F.split(F.col("header"), _literal(separator), -1))
     parts = file_name_parts(F.col("path"))
     return named.select(
         "path", "names",
@@ -66,7 +71,7 @@ class FeedScan:
     """
 
     def __init__(self, feed_lines: DataFrame, root: str = DEFAULT_FEED_ROOT,
-                 only_paths: DataFrame | None = None):
+                 only_paths: DataFrame | None = None, separator: str = ","):
         lines = feed_lines.select("path", "seq", "line")
         if only_paths is not None:
             lines = lines.join(only_paths.select("path").distinct(), "path", "left_semi")
@@ -75,8 +80,8 @@ class FeedScan:
         lines = lines.repartition("path")
         self.root = root
         self.lines = lines
-        self.files = feed_file_headers(lines, root)
-        self.bound = bind_lines(lines, self.files)
+        self.files = feed_file_headers(lines, root, separator)
+        self.bound = bind_lines(lines, self.files, separator)
 
     def readings(self) -> DataFrame:
         return readings(self.bound)
@@ -85,11 +90,11 @@ class FeedScan:
         return file_summary(self.files, self.bound)
 
 
-def bound_lines(feed_lines: DataFrame, root: str = DEFAULT_FEED_ROOT) -> DataFrame:
-    return FeedScan(feed_lines, root).bound
+def bound_lines(feed_lines: DataFrame, root: str = DEFAULT_FEED_ROOT, separator: str = ",") -> DataFrame:
+    return FeedScan(feed_lines, root, separator=separator).bound
 
 
-def bind_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+def bind_lines(lines: DataFrame, files: DataFrame, separator: str = ",") -> DataFrame:
     """Every line after the header, with its file's header bound: keys, data-line flag, fields and broken rule.
 
     Per-file work (path keys, header positions) is done once per file in
@@ -102,7 +107,7 @@ def bind_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
         "is_data": (F.col("station_code") != "")
         & F.ltrim(F.col("line"), F.lit(" \t")).startswith(F.col("station_code")),
     })
-    body = body.withColumn("fields", F.split(F.col("text"), ",", -1))
+    body = body.withColumn("fields", F.split(F.col("text"), _literal(separator), -1))
 
     def field(name: str) -> Column:
         pos = F.col(_position_col(name))
@@ -146,9 +151,9 @@ def readings(bound: DataFrame) -> DataFrame:
     return data_lines(bound).where(~F.col("failed"))
 
 
-def scan_csv(feed_lines: DataFrame, root: str = DEFAULT_FEED_ROOT) -> DataFrame:
+def scan_csv(feed_lines: DataFrame, root: str = DEFAULT_FEED_ROOT, separator: str = ",") -> DataFrame:
     """One typed row per data line of every file that parses, columns bound by the file's header."""
-    return readings(bound_lines(feed_lines, root)).select(*READING_COLUMNS)
+    return readings(bound_lines(feed_lines, root, separator)).select(*READING_COLUMNS)
 
 
 def file_summary(files: DataFrame, bound: DataFrame) -> DataFrame:

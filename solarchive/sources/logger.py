@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from solarchive.functions.text import parse_datetime_ntz
+from solarchive.functions.text import parse_datetime_ntz, parse_decimal
 from solarchive.layout import LOGGER_HEADER_FIRST_FIELD, LOGGER_NAME_MAP, LOGGER_NULL_TOKENS, MEASURES
+from solarchive.sources.collected import file_type, station_columns
 
 NORMALIZED_COLUMNS = ("path", "seq", "ts", "record", *MEASURES)
 
@@ -59,7 +60,7 @@ def normalize_raw(logger_lines: DataFrame,
     def value(std: str) -> Column:
         pos = F.col(f"_pos_{std}")
         raw = F.when(pos > 0, F.try_element_at(F.col("_f"), pos))
-        return F.when(~raw.isin(*LOGGER_NULL_TOKENS), raw.try_cast("double"))
+        return F.when(~raw.isin(*LOGGER_NULL_TOKENS), parse_decimal(raw))
 
     out = {
         "ts": parse_datetime_ntz(first),
@@ -72,6 +73,9 @@ def normalize_raw(logger_lines: DataFrame,
 
 def skipped_logger_files(logger_lines: DataFrame,
                          header_first_field: str = LOGGER_HEADER_FIRST_FIELD) -> DataFrame:
-    """Files without a header line, which give no rows."""
-    paths = logger_lines.select("path").distinct()
-    return paths.join(logger_headers(logger_lines, header_first_field), "path", "left_anti")
+    """Files without a header line, which give no rows: `path`, `station`, `file_type` and `n_lines`."""
+    first = _unquote(F.element_at(_fields(F.col("line")), 1))
+    is_header = F.coalesce(first == header_first_field, F.lit(False))
+    files = logger_lines.groupBy("path").agg(F.count("*").alias("n_lines"), F.max(is_header).alias("named")).where(~F.col("named"))
+    name = F.element_at(F.split("path", "/"), -1)
+    return files.select("path", station_columns(F.col("path"))["station"].alias("station"), file_type(name).alias("file_type"), "n_lines")

@@ -12,8 +12,8 @@ file; a new request or line changes its whole station-month) use `foreachBatch`:
   the latest version of each key (merge on read). A key whose latest version has
   no rows (a file that turned out to fail) contributes nothing.
 
-No step deletes earlier output, and the work per batch is bounded by the keys it
-touches, not by the size of the history.
+No step deletes earlier output. A batch parses, sorts and rebuilds only what it touches,
+but it looks through the paths of all stored lines to find that.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from solarchive.layout import DEFAULT_FEED_ROOT, KEY
 from solarchive.operators import requests as req
 from solarchive.plans import archives
 from solarchive.plans.consolidate import base_rows
+from solarchive.plans.sinks import HadoopFiles, withdraw
 from solarchive.sources.collected import CATALOG_SCHEMA, catalog_rows
 from solarchive.sources.feed_csv import READING_COLUMNS, FeedScan
 from solarchive.sources.templates import scan_header_templates
@@ -35,12 +36,6 @@ COLLECTED_SCHEMA = "path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
 NTZ_JSON_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -98,7 +93,7 @@ def consolidate_stream(spark: SparkSession, source: str, out_dir: str, checkpoin
         batch.select("path", "seq", "line").write.mode("overwrite").parquet(f"{store}/epoch={epoch}")
         touched = s.read.parquet(f"{store}/epoch={epoch}").select("path").distinct()
         lines = s.read.parquet(store).join(touched, "path", "left_semi").dropDuplicates(["path", "seq"])
-        rows = base_rows(FeedScan(lines, root), [])
+        rows = base_rows(FeedScan(lines, root), {})
         rows.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(
             f"{out_dir}/rows/epoch={epoch}"
         )
@@ -180,7 +175,8 @@ def refresh_archives_stream(spark: SparkSession, lines_source: str, requests_sou
         )
         if affected.isEmpty():
             return
-        lines = s.read.parquet(f"{out_dir}/lines").dropDuplicates(["path", "seq"])
+        wanted = req.expected_feeds(affected, root).select(F.col("expected_path").alias("path")).distinct()
+        lines = s.read.parquet(f"{out_dir}/lines").join(wanted, "path", "left_semi").dropDuplicates(["path", "seq"])
         result = archives.build_station_archives(
             lines, affected, templates, f"{out_dir}/archives/_runs/epoch={epoch}", root
         )
@@ -188,6 +184,9 @@ def refresh_archives_stream(spark: SparkSession, lines_source: str, requests_sou
             f"{out_dir}/status/epoch={epoch}"
         )
         _publish_run(s, f"{out_dir}/archives/_runs/epoch={epoch}", f"{out_dir}/archives")
+        # An archive that lost its last ok request must not stay beside the current ones.
+        good = result.where("status = 'ok'").select("archive")
+        withdraw(s, f"{out_dir}/archives", result.select("archive").distinct().join(good, "archive", "left_anti"))
 
     query = (
         tagged.writeStream.foreachBatch(process)
@@ -201,8 +200,6 @@ def refresh_archives_stream(spark: SparkSession, lines_source: str, requests_sou
 
 def _publish_run(spark: SparkSession, run_dir: str, archive_dir: str) -> None:
     """Moves the archive files of one batch's run into the archive folder, replacing earlier ones."""
-    from solarchive.plans.sinks import HadoopFiles
-
     files = HadoopFiles(spark)
     for status in files.list(run_dir):
         name = status.getPath().getName()
