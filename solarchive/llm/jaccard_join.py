@@ -6,7 +6,7 @@ the inverted lists of its rarest shingles: two similar sets share one of them. U
 size subsets are listed is decided by comparing the rows that either plan makes.
 
 Copies of a set count once. Shingles that no other set has are known before the lists are
-made and never enter them. Candidates are compared in two steps: first each list's least set
+made and never enter them. Candidates are compared in two steps: first a few sets of each list
 with the others, which joins groups of near copies without going through their pairs, and
 then only sets that are not connected yet.
 """
@@ -230,8 +230,11 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     postings = keys.where(F.col("subset") & (F.col("n") <= limit) | in_lists).drop("cost")
     at, profiles = ["subset", "key"], sets.drop("keys")
 
-    heads = postings.groupBy(*at).agg(F.min("set_id").alias("a"), F.count("*").alias("size")).where("size > 1")
-    near_heads = postings.select(*at, F.col("set_id").alias("b")).join(heads, at).where("a < b").select("a", "b").distinct()
+    # Flipping some bits of the ids orders them anew, so each of these heads is another one in a long list.
+    flipped = [F.min(F.col("set_id").bitwiseXOR(F.lit(int(x)))).bitwiseXOR(F.lit(int(x))) for x in _PLACES.view(np.int64)]
+    heads = postings.groupBy(*at).agg(F.array_distinct(F.array(*flipped)).alias("heads"), F.count("*").alias("size")).where("size > 1")
+    headed = postings.join(heads, at).select("set_id", F.explode("heads").alias("head")).where("set_id <> head")
+    near_heads = headed.select(F.least("set_id", "head").alias("a"), F.greatest("set_id", "head").alias("b")).distinct()
     links = _verified(near_heads, profiles, percent).checkpoint()
 
     roots = connected_components(links).withColumnRenamed("node", "set_id")
