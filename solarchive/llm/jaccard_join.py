@@ -28,6 +28,8 @@ from solarchive.session import shared_dir
 
 #: Sets up to this size may list subsets; they lack one shingle at most.
 SMALL = 13
+#: How often a few sets of each list are compared with its others before the pairs still left are.
+HEAD_TURNS = 2
 #: 64-bit words of the bitmaps that bound how far two sets differ.
 BITMAP = 8
 #: Shingles are counted by their 40 highest bits.
@@ -230,17 +232,22 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     postings = keys.where(F.col("subset") & (F.col("n") <= limit) | in_lists).drop("cost")
     at, profiles = ["subset", "key"], sets.drop("keys")
 
-    # Flipping some bits of the ids orders them anew, so each of these heads is another one in a long list.
-    flipped = [F.min(F.col("set_id").bitwiseXOR(F.lit(int(x)))).bitwiseXOR(F.lit(int(x))) for x in _PLACES.view(np.int64)]
-    heads = postings.groupBy(*at).agg(F.array_distinct(F.array(*flipped)).alias("heads"), F.count("*").alias("size")).where("size > 1")
-    headed = postings.join(heads, at).select("set_id", F.explode("heads").alias("head")).where("set_id <> head")
-    near_heads = headed.select(F.least("set_id", "head").alias("a"), F.greatest("set_id", "head").alias("b")).distinct()
-    links = _verified(near_heads, profiles, percent).checkpoint()
-
-    roots = connected_components(links).withColumnRenamed("node", "set_id")
-    rooted = postings.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    still_open = rooted.groupBy(*at).agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select(*at)
-    left = rooted.join(still_open, at, "left_semi")
+    left, links = postings.withColumn("root", F.col("set_id")), None
+    for turn in range(HEAD_TURNS):
+        # Flipping some bits of the ids orders them anew, so each of these heads is another one in a long list.
+        masks = [F.lit(int(x)) for x in mix(_PLACES + np.uint64(turn)).view(np.int64)]
+        flipped = [F.min(F.col("set_id").bitwiseXOR(x)).bitwiseXOR(x) for x in masks]
+        heads = left.groupBy(*at).agg(F.array_distinct(F.array(*flipped)).alias("heads"), F.count("*").alias("size")).where("size > 1")
+        headed = left.join(heads, at).select("set_id", "root", F.explode("heads").alias("head")).where("set_id <> head").distinct()
+        apart = headed.join(left.select(F.col("set_id").alias("head"), F.col("root").alias("head_root")).distinct(), "head").where("root <> head_root")
+        near_heads = apart.select(F.least("set_id", "head").alias("a"), F.greatest("set_id", "head").alias("b")).distinct()
+        found = _verified(near_heads, profiles, percent).checkpoint()
+        links = found if links is None else links.unionByName(found)
+
+        roots = connected_components(links).withColumnRenamed("node", "set_id")
+        rooted = postings.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+        still_open = rooted.groupBy(*at).agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select(*at)
+        left = rooted.join(still_open, at, "left_semi").checkpoint()
     shared = F.least(F.col("n_a") - F.col("before_a"), F.col("n_b") - F.col("before_b"))
     enough = shared * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))
     met = _side(left, "a", ("subset", "key")).join(_side(left, "b", ("subset", "key")), at)
