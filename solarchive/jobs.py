@@ -8,9 +8,10 @@ given they write under a fresh folder in the session's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from solarchive.layout import DEFAULT_FEED_ROOT
-from solarchive.operators import missing, qualify, quality, render, requests as req, timeseries, validate
+from solarchive.operators import missing, qualify, quality, render, requests as req, stored, timeseries, validate
 from solarchive.plans import archives, consolidate, formatting
 from solarchive.session import new_output_dir
 from solarchive.sources import collected, feed_csv, feed_files, logger
@@ -114,7 +115,11 @@ def dropped_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Alignment and filling.
 
 def project_new_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timeseries.project_new_columns(_archive_inputs(_tables(spark, tables_dir)).inputs)
+    """Needs the header line of each feed file only."""
+    t = _tables(spark, tables_dir)
+    headers = feed_files.feed_headers(t.feed_lines).select("path", F.col("columns").alias("names"), F.lit(False).alias("failed"), F.lit(1).alias("n_lines"))
+    inputs = req.request_inputs(req.distinct_requests(t.archive_requests), headers, t.header_files, t.root)
+    return timeseries.project_new_columns(inputs)
 
 
 def join_grid_solar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,7 +243,28 @@ def gzip_archives(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 def feed_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return quality.feed_coverage(t.file_summary, t.readings, timeseries.dedup_keep_first(t.readings))
+    return quality.feed_coverage(t.scan.files, t.bound)
+
+
+def typical_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.typical_day(timeseries.dedup_keep_first(_tables(spark, tables_dir).readings))
+
+
+def formatting_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return quality.formatting_backlog(collected.catalog_rows(t.table("collected_files")), feed_files.formatted_files(t.feed_lines, t.root))
+
+
+def read_archives(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reads existing archive files back into typed minutes; lines in no valid record are stored beside them."""
+    out_dir = out_dir or new_output_dir(spark, "archive_minutes")
+    return stored.read_archives(_tables(spark, tables_dir).table("archive_file_lines"), out_dir)
+
+
+def archive_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a rebuild would change in the archive files stored earlier."""
+    t = _tables(spark, tables_dir)
+    return archives.diff_stored(t.feed_lines, t.archive_requests, t.template_lines, t.table("stored_archive_lines"), t.root)
 
 
 def unmatched_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

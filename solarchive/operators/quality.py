@@ -8,14 +8,19 @@ aggregation, when only one row per station-month is left.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solarchive.layout import FLOAT_MEASURES, KEY, MEASURES, MINUTES_PER_DAY, MISSING_FLOAT, MISSING_INT
 from solarchive.operators.render import RECORDS_CTES
-from solarchive.operators.timeseries import REQUEST_INPUTS_CTES
+from solarchive.operators.timeseries import KEPT_CTES, REQUEST_INPUTS_CTES, minute_of_day
 from solarchive.operators.requests import month_bound_columns
+from solarchive.sources.collected import CATALOG_FILES_SQL
 from solarchive.sources.feed_csv import FEED_SCAN_CTES
+from solarchive.sources.feed_files import AVAILABLE_STATION_MONTHS_SQL
+
+# Averages that show a sensor's typical day.
+TYPICAL_MEASURES = ("glo_avg", "dir_avg", "dif_avg", "lw_calc_avg")
 
 
 def _in_file_month(ts: Column) -> Column:
@@ -41,44 +46,62 @@ def unmatched_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def feed_coverage(files: DataFrame, readings: DataFrame, kept: DataFrame) -> DataFrame:
+def feed_coverage(files: DataFrame, bound: DataFrame) -> DataFrame:
     """Per feed file: lines, junk, repeated, off-grid and out-of-month readings, and minutes covered.
 
-    `files` is the per-file summary of the scan; `readings` and `kept` are the
-    readings of files that parse and their keep-first rows. The four reading
-    counts are null for files that fail.
+    `files` has one row per file header and `bound` the lines after the headers. The four
+    reading counts are null for files that fail.
     """
     ts = F.col("ts")
-    per_reading = readings.groupBy("path").agg(
-        F.count_if(ts.isNotNull() & ~_whole_minute(ts)).alias("n_off_grid"),
-        F.count_if(ts.isNotNull() & _whole_minute(ts) & ~_in_file_month(ts)).alias("n_out_of_month"),
-        F.count(ts).alias("_n_ts"),
-    )
-    per_kept = kept.groupBy("path").agg(
-        F.count(F.lit(1)).alias("_n_distinct"),
-        F.count_if(_whole_minute(ts) & _in_file_month(ts)).alias("n_minutes"),
+    timed = F.col("is_data") & ts.isNotNull()
+    first = F.row_number().over(Window.partitionBy("path", "ts", "is_data").orderBy("seq")) == 1
+    per_file = bound.withColumn("_first", first).groupBy("path").agg(
+        F.count("*").alias("_n_body"),
+        F.count_if("is_data").alias("n_data"),
+        F.max(F.col("reason").isNotNull()).alias("failed"),
+        F.count_if(timed & ~_whole_minute(ts)).alias("n_off_grid"),
+        F.count_if(timed & _whole_minute(ts) & ~_in_file_month(ts)).alias("n_out_of_month"),
+        F.count_if(timed & ~F.col("_first")).alias("n_duplicates"),
+        F.count_if(timed & F.col("_first") & _whole_minute(ts) & _in_file_month(ts)).alias("n_minutes"),
     )
     month_minutes = F.dayofmonth(F.last_day(month_bound_columns()["month_start"])).cast("long") * MINUTES_PER_DAY
-    base = files.select(
+    keys = files.select("path", "station", "file_year", "file_month", "feed", month_minutes.alias("month_minutes"))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+    reading_counts = ("n_off_grid", "n_out_of_month", "n_duplicates", "n_minutes")
+    return keys.join(per_file, "path", "left").select(
         "path", "station", "file_year", "file_month", "feed",
-        F.col("n_lines").cast("long").alias("n_lines"),
-        F.col("n_data").cast("long").alias("n_data"),
-        F.col("n_rejected").cast("long").alias("n_rejected"),
-        month_minutes.alias("month_minutes"),
-        "failed",
+        (count("_n_body") + 1).alias("n_lines"), count("n_data").alias("n_data"),
+        (count("_n_body") - count("n_data")).alias("n_rejected"), "month_minutes",
+        *[F.when(~F.coalesce("failed", F.lit(False)), count(c)).alias(c) for c in reading_counts],
     )
-    joined = base.join(per_reading, "path", "left").join(per_kept, "path", "left")
-    ok = ~F.col("failed")
-
-    def when_ok(c: Column) -> Column:
-        return F.when(ok, F.coalesce(c, F.lit(0))).cast("long")
-
-    return joined.select(
-        "path", "station", "file_year", "file_month", "feed", "n_lines", "n_data", "n_rejected", "month_minutes",
-        when_ok(F.col("n_off_grid")).alias("n_off_grid"),
-        when_ok(F.col("n_out_of_month")).alias("n_out_of_month"),
-        when_ok(F.col("_n_ts") - F.col("_n_distinct")).alias("n_duplicates"),
-        when_ok(F.col("n_minutes")).alias("n_minutes"),
+
+
+def typical_day(kept: DataFrame) -> DataFrame:
+    """Median irradiance by station, calendar month and minute of day over all years.
+
+    `kept` holds the keep-first readings. Those of solar feeds count that are on a whole
+    minute within their file's month. A group has at most one reading for each day of that month.
+    """
+    ts = F.col("ts")
+    solar = kept.where((F.col("feed") == "SD") & _whole_minute(ts) & _in_file_month(ts))
+    return solar.groupBy("station", F.month(ts).alias("month"), minute_of_day(ts).alias("minute_of_day")).agg(
+        F.count("*").alias("n_readings"), *[F.median(m).alias(m) for m in TYPICAL_MEASURES]
+    )
+
+
+def formatting_backlog(catalog: DataFrame, formatted: DataFrame) -> DataFrame:
+    """Collected and formatted files by station, year and feed; a count of 0 marks the side that lacks them.
+
+    `catalog` holds the index of collected files, `formatted` one row per formatted feed file.
+    """
+    collected = catalog.where(F.col("station").isNotNull() & F.col("year").isNotNull() & F.col("file_type").isin("SD", "MD"))
+    sides = collected.select(
+        F.lower("station").alias("station"), "year", F.col("file_type").alias("feed"), F.lit(1).alias("_collected"), "size_bytes", F.lit(0).alias("_formatted")
+    ).unionByName(formatted.select(
+        F.lower("station").alias("station"), F.col("file_year").alias("year"), "feed", F.lit(0).alias("_collected"), F.lit(0).cast("long").alias("size_bytes"), F.lit(1).alias("_formatted")
+    ))
+    return sides.groupBy("station", "year", "feed").agg(
+        F.sum("_collected").alias("n_collected"), F.sum("size_bytes").alias("n_bytes"), F.sum("_formatted").alias("n_formatted")
     )
 
 
@@ -170,3 +193,19 @@ DAILY_COVERAGE_SQL = REQUEST_INPUTS_CTES + """SELECT station, file_year, file_mo
   CAST(count(md_seq) AS BIGINT) AS n_md_minutes,
   CAST(count(*) FILTER (WHERE sd_seq IS NOT NULL AND md_seq IS NOT NULL) AS BIGINT) AS n_both_minutes
 FROM aligned GROUP BY ALL"""
+
+TYPICAL_DAY_SQL = KEPT_CTES + f"""SELECT station, CAST(month(ts) AS INTEGER) AS month,
+  CAST(hour(ts) * 60 + minute(ts) AS INTEGER) AS minute_of_day, count(*) AS n_readings,
+  {", ".join(f"median({m}) AS {m}" for m in TYPICAL_MEASURES)}
+FROM kept WHERE feed = 'SD' AND second(ts) = 0 AND year(ts) = file_year AND month(ts) = file_month GROUP BY ALL"""
+
+FORMATTING_BACKLOG_SQL = f"""
+WITH sides AS (
+  SELECT station, year, file_type AS feed, 1 AS c, size_bytes, 0 AS f FROM ({CATALOG_FILES_SQL})
+  WHERE station IS NOT NULL AND year IS NOT NULL AND file_type IN ('SD', 'MD')
+  UNION ALL SELECT lower(station), file_year, 'SD', 0, 0, 1 FROM ({AVAILABLE_STATION_MONTHS_SQL}) WHERE has_sd
+  UNION ALL SELECT lower(station), file_year, 'MD', 0, 0, 1 FROM ({AVAILABLE_STATION_MONTHS_SQL}) WHERE has_md
+)
+SELECT station, year, feed, CAST(sum(c) AS BIGINT) AS n_collected, CAST(sum(size_bytes) AS BIGINT) AS n_bytes, CAST(sum(f) AS BIGINT) AS n_formatted
+FROM sides GROUP BY ALL
+"""

@@ -218,17 +218,18 @@ _KEPT_CTE = """, ranked AS (
   SELECT *, row_number() OVER (PARTITION BY path, ts ORDER BY seq) AS rn FROM readings WHERE ts IS NOT NULL
 ), kept AS (SELECT * FROM ranked WHERE rn = 1)
 """
+KEPT_CTES = FEED_SCAN_CTES + _KEPT_CTE
 
-DEDUP_KEEP_FIRST_SQL = FEED_SCAN_CTES + _KEPT_CTE + (
+DEDUP_KEEP_FIRST_SQL = KEPT_CTES + (
     "SELECT path, ts, station, file_year, file_month, feed, seq, " + ", ".join(MEASURES) + " FROM kept"
 )
 
-DROPPED_DUPLICATES_SQL = FEED_SCAN_CTES + _KEPT_CTE + f"""SELECT r.path, r.seq, r.ts, k.seq AS kept_seq,
+DROPPED_DUPLICATES_SQL = KEPT_CTES + f"""SELECT r.path, r.seq, r.ts, k.seq AS kept_seq,
   {" AND ".join(f"(r.{m} IS NOT DISTINCT FROM k.{m})" for m in MEASURES)} AS same_values
 FROM ranked r JOIN kept k ON r.path = k.path AND r.ts = k.ts WHERE r.rn > 1"""
 
 # Per distinct request: expected paths, existence, failure and header names.
-REQUEST_INPUTS_CTES = FEED_SCAN_CTES + _KEPT_CTE + """, req AS (
+REQUEST_INPUTS_CTES = KEPT_CTES + """, req AS (
   SELECT DISTINCT station, file_year, file_month FROM archive_requests
 ), req_paths AS (
   SELECT *,

@@ -68,6 +68,14 @@ def check_lines(lines: DataFrame, key: str) -> DataFrame:
     )
 
 
+def header_stamp(line: Column) -> Column:
+    """The year and month in line 2 of an archive file, the third and second of its four integers; null for other lines."""
+    tokens = F.split(F.trim(F.regexp_replace(line, r"\s+", " ")), " ")
+    numbers = F.transform(tokens, lambda x: F.when(x.rlike(r"\A[+-]?[0-9]+\z"), x.try_cast("int")))
+    whole = (F.size(numbers) == 4) & F.forall(numbers, lambda x: x.isNotNull())
+    return F.when(whole, F.struct(numbers[2].alias("year"), numbers[1].alias("month")))
+
+
 def header_template_months(lines: DataFrame) -> DataFrame:
     """Per station template and stamped month, the number of archives and those whose name tells another month.
 
@@ -77,10 +85,7 @@ def header_template_months(lines: DataFrame) -> DataFrame:
     """
     name = F.regexp_extract("path", r"([^/]*)\z", 1)
     pattern = r"\A(.+)([0-9]{2})([0-9]{2})\.dat\z"
-    tokens = F.split(F.trim(F.regexp_replace("line", r"\s+", " ")), " ")
-    numbers = F.transform(tokens, lambda x: F.when(x.rlike(r"\A[+-]?[0-9]+\z"), x.try_cast("int")))
-    whole = (F.size(numbers) == 4) & F.forall(numbers, lambda x: x.isNotNull())
-    stamp = F.when((F.col("line_no") == 2) & whole, F.struct(numbers[2].alias("year"), numbers[1].alias("month")))
+    stamp = F.when(F.col("line_no") == 2, header_stamp(F.col("line")))
     files = lines.where(name.rlike(pattern)).groupBy("path").agg(F.max(stamp).alias("stamp"))
     part = lambda i: F.regexp_extract(name, pattern, i)
     agrees = (F.col("stamp.month") == part(2).cast("int")) & (F.pmod("stamp.year", F.lit(100)) == part(3).cast("int"))
@@ -101,7 +106,7 @@ def validate_archive(archive_file_lines: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) over a view `archive_file_lines`.
 
-def _sql_layout_matches(layout) -> str:
+def sql_layout_matches(layout) -> str:
     total = sum(width for _, width, _ in layout)
     parts = [f"length(line) = {total}"]
     offset = 1
@@ -128,8 +133,8 @@ WITH ranked AS (
   SELECT *,
     CASE WHEN marker IS NULL THEN false
          WHEN rk <= marker THEN true
-         WHEN (rk - marker) % 2 = 1 THEN coalesce({_sql_layout_matches(LINE1_LAYOUT)}, false)
-         ELSE coalesce({_sql_layout_matches(LINE2_LAYOUT)}, false) END AS good_format
+         WHEN (rk - marker) % 2 = 1 THEN coalesce({sql_layout_matches(LINE1_LAYOUT)}, false)
+         ELSE coalesce({sql_layout_matches(LINE2_LAYOUT)}, false) END AS good_format
   FROM marked
 )
 SELECT {key}, CAST(count(*) AS BIGINT) AS n_lines,

@@ -19,8 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from solarchive.functions.paths import last_segment
 from solarchive.layout import DEFAULT_FEED_ROOT, KEY
-from solarchive.operators import missing, render, requests as req, timeseries
+from solarchive.operators import missing, render, requests as req, stored, timeseries
 from solarchive.plans.sinks import withdraw, write_named_text
 from solarchive.session import shared_dir
 from solarchive.sources import feed_csv
@@ -73,13 +74,16 @@ def request_status(inputs: DataFrame) -> DataFrame:
     ).drop("_failure")
 
 
+def ok_records(job: ArchiveInputs, ok: DataFrame) -> DataFrame:
+    """Both record lines of every minute of the requests in `ok`."""
+    return render.archive_records(missing.filled_frame(timeseries.aligned_frame(ok, job.kept(ok))))
+
+
 def archive_lines(job: ArchiveInputs, status: DataFrame) -> DataFrame:
     """Every line of every ok archive: K, archive, 1-based line_no and line."""
     ok = status.where(F.col("status") == "ok")
     header = render.stamp_header(ok.select(*KEY), job.template_lines)
-    aligned = timeseries.aligned_frame(ok, job.kept(ok))
-    records = render.archive_records(missing.filled_frame(aligned))
-    body = render.interleave_records(records)
+    body = render.interleave_records(ok_records(job, ok))
     return render.assemble_archive(ok.select(*KEY, "archive"), header, body)
 
 
@@ -142,6 +146,17 @@ def assemble(feed_lines: DataFrame, requests: DataFrame, template_lines: DataFra
     return archive_lines(job, stored_status(job))
 
 
+def diff_stored(feed_lines: DataFrame, requests: DataFrame, template_lines: DataFrame, stored_lines: DataFrame,
+                root: str = DEFAULT_FEED_ROOT) -> DataFrame:
+    """The record lines that a rebuild would change in stored archive files; only their station-months are rebuilt."""
+    names = stored_lines.select(last_segment(F.col("path")).alias("archive")).distinct()
+    wanted = req.distinct_requests(requests).withColumn("archive", req.archive_name_col()).join(names, "archive", "left_semi")
+    job = ArchiveInputs(feed_lines, wanted, template_lines, root)
+    ok = stored_status(job).where(F.col("status") == "ok")
+    records = ok_records(job, ok).join(ok.select(*KEY, "archive"), list(KEY))
+    return stored.archive_diff(stored_lines, records)
+
+
 def write_archives(feed_lines: DataFrame, requests: DataFrame, template_lines: DataFrame,
                    out_dir: str, root: str = DEFAULT_FEED_ROOT) -> DataFrame:
     """Writes each assembled archive and returns one row per archive with its lines and bytes."""

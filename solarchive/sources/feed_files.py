@@ -80,12 +80,16 @@ def file_inventory(feed_lines: DataFrame) -> DataFrame:
     return feed_lines.groupBy("path").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
+def formatted_files(feed_lines: DataFrame, root: str = DEFAULT_FEED_ROOT) -> DataFrame:
+    """One row per feed file of the formatted layout, with its key parts and feed kind."""
+    paths = feed_lines.select("path").distinct()
+    return with_file_keys(paths.where(is_feed_path(F.col("path"), root)), root)
+
+
 def available_station_months(feed_lines: DataFrame, root: str = DEFAULT_FEED_ROOT) -> DataFrame:
     """Every station-month with at least one feed file of the formatted layout, and which feeds exist."""
-    paths = feed_lines.select("path").distinct()
-    keyed = with_file_keys(paths.where(is_feed_path(F.col("path"), root)), root)
     return (
-        keyed.groupBy("station", "file_year", "file_month")
+        formatted_files(feed_lines, root).groupBy("station", "file_year", "file_month")
         .agg(
             F.max(F.col("feed") == "SD").alias("has_sd"),
             F.max(F.col("feed") == "MD").alias("has_md"),

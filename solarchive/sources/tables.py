@@ -12,7 +12,7 @@ from solarchive.sources.templates import scan_header_templates
 
 TABLES = (
     "feed_lines", "archive_requests", "header_files",
-    "collected_files", "logger_lines", "archive_file_lines",
+    "collected_files", "logger_lines", "archive_file_lines", "stored_archive_lines",
 )
 
 
@@ -59,10 +59,6 @@ class StationTables:
     def readings(self) -> DataFrame:
         return self.scan.readings()
 
-    @cached_property
-    def file_summary(self) -> DataFrame:
-        return self.scan.summary()
-
     @cached_property
     def inventory(self) -> DataFrame:
         return feed_files.file_inventory(self.feed_lines)

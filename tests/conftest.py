@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("feed_lines", "archive_requests", "header_files", "collected_files", "logger_lines", "archive_file_lines")
+TABLES = ("feed_lines", "archive_requests", "header_files", "collected_files", "logger_lines", "archive_file_lines", "stored_archive_lines")
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,7 @@ import pytest
 
 from conftest import assert_same_as_sql
 from solarchive import jobs
-from solarchive.operators import missing, quality, render, requests, timeseries, validate
+from solarchive.operators import missing, quality, render, requests, stored, timeseries, validate
 from solarchive.sources import collected, feed_csv, feed_files, templates
 
 CASES = {
@@ -49,6 +49,10 @@ CASES = {
     "feed_coverage": quality.FEED_COVERAGE_SQL,
     "sentinel_counts": quality.SENTINEL_COUNTS_SQL,
     "daily_coverage": quality.DAILY_COVERAGE_SQL,
+    "typical_day": quality.TYPICAL_DAY_SQL,
+    "formatting_backlog": quality.FORMATTING_BACKLOG_SQL,
+    "read_archives": stored.READ_ARCHIVES_SQL,
+    "archive_diff": stored.ARCHIVE_DIFF_SQL,
     "station_from_path": collected.STATION_FROM_PATH_SQL,
     "station_from_path_legacy": collected.STATION_FROM_PATH_LEGACY_SQL,
     "classify_file_type": collected.CLASSIFY_FILE_TYPE_SQL,
@@ -61,7 +65,7 @@ ODD_CASES = (
     "scan_station_month", "missing_inputs", "filter_station_lines", "rejected_lines", "scan_csv",
     "failed_feed_files", "dedup_keep_first", "dropped_duplicates", "feed_coverage", "unmatched_readings", "daily_coverage",
     "check_header_templates", "stamp_header", "validate_archive", "station_from_path", "catalog_files",
-    "archive_name_conflicts", "build_station_archives",
+    "archive_name_conflicts", "build_station_archives", "project_new_columns", "typical_day", "formatting_backlog", "read_archives",
 )
 
 
