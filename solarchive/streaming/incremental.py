@@ -12,15 +12,16 @@ file; a new request or line changes its whole station-month) use `foreachBatch`:
   the latest version of each key (merge on read). A key whose latest version has
   no rows (a file that turned out to fail) contributes nothing.
 
-No step deletes earlier output. A batch parses, sorts and rebuilds only what it touches,
-but it looks through the paths of all stored lines to find that.
+No step deletes earlier output. Stored lines lie in folders by station and year, and a batch
+reads only the folders of the files that it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from solarchive.functions.paths import file_name_parts
 from solarchive.layout import DEFAULT_FEED_ROOT, KEY
 from solarchive.operators import requests as req
 from solarchive.plans import archives
@@ -64,6 +65,37 @@ def catalog_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: s
     return spark.read.schema(CATALOG_SCHEMA).option("timestampNTZFormat", NTZ_JSON_FORMAT).json(out_dir)
 
 
+# Stored feed lines.
+
+STORE_FOLDERS = ("file_station", "file_year")
+STORE_SCHEMA = f"{FEED_LINE_SCHEMA}, epoch BIGINT, file_station STRING, file_year INT"
+
+
+def _folders(path: Column) -> dict[str, Column]:
+    """The folder values of a file; those of other names share one folder."""
+    parts = file_name_parts(path)
+    return {"file_station": F.coalesce(parts["station"], F.lit("-")), "file_year": F.coalesce(parts["file_year"], F.lit(0))}
+
+
+def store_lines(lines: DataFrame, store: str, epoch: int) -> None:
+    """Stores one batch's feed lines; folders of few lines get one file, large ones several."""
+    placed = lines.select("path", "seq", "line").withColumns(_folders(F.col("path")))
+    placed.hint("rebalance", *STORE_FOLDERS).write.mode("overwrite").partitionBy(*STORE_FOLDERS).parquet(f"{store}/epoch={epoch}")
+
+
+def stored_lines(spark: SparkSession, store: str, paths: DataFrame) -> DataFrame:
+    """All stored lines of the files in `paths`, each once.
+
+    Only the names of the stations and years come to the driver, as filters on the folders.
+    """
+    folders = paths.select(*[c.alias(name) for name, c in _folders(F.col("path")).items()])
+    touched = folders.agg(*[F.collect_set(name).alias(name) for name in STORE_FOLDERS]).first()
+    lines = spark.read.schema(STORE_SCHEMA).parquet(store)
+    for name in STORE_FOLDERS:
+        lines = lines.where(F.col(name).isin(touched[name]))
+    return lines.select("path", "seq", "line").join(paths, "path", "left_semi").dropDuplicates(["path", "seq"])
+
+
 # Consolidated Parquet base.
 
 def _latest(versions: DataFrame, keys: list[str]) -> DataFrame:
@@ -90,10 +122,9 @@ def consolidate_stream(spark: SparkSession, source: str, out_dir: str, checkpoin
 
     def process(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
-        batch.select("path", "seq", "line").write.mode("overwrite").parquet(f"{store}/epoch={epoch}")
-        touched = s.read.parquet(f"{store}/epoch={epoch}").select("path").distinct()
-        lines = s.read.parquet(store).join(touched, "path", "left_semi").dropDuplicates(["path", "seq"])
-        rows = base_rows(FeedScan(lines, root), {})
+        store_lines(batch, store, epoch)
+        touched = s.read.schema(FEED_LINE_SCHEMA).parquet(f"{store}/epoch={epoch}").select("path").distinct()
+        rows = base_rows(FeedScan(stored_lines(s, store, touched), root), {})
         rows.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(
             f"{out_dir}/rows/epoch={epoch}"
         )
@@ -151,15 +182,11 @@ def refresh_archives_stream(spark: SparkSession, lines_source: str, requests_sou
         batch_dir = f"{out_dir}/_batches/epoch={epoch}"
         batch.write.mode("overwrite").parquet(batch_dir)
         stored = s.read.parquet(batch_dir)
-        stored.where("kind = 'line'").select("path", "seq", "line").write.mode("overwrite").parquet(
-            f"{out_dir}/lines/epoch={epoch}"
-        )
+        store_lines(stored.where("kind = 'line'"), f"{out_dir}/lines", epoch)
         stored.where("kind = 'request'").select(*KEY).write.mode("overwrite").parquet(
             f"{out_dir}/requests/epoch={epoch}"
         )
         all_requests = req.distinct_requests(s.read.parquet(f"{out_dir}/requests"))
-        from solarchive.functions.paths import file_name_parts
-
         parts = file_name_parts(F.col("path"))
         touched = (
             stored.where("kind = 'line'").select(parts["station"].alias("station"), parts["file_year"].alias("file_year"),
@@ -176,7 +203,7 @@ def refresh_archives_stream(spark: SparkSession, lines_source: str, requests_sou
         if affected.isEmpty():
             return
         wanted = req.expected_feeds(affected, root).select(F.col("expected_path").alias("path")).distinct()
-        lines = s.read.parquet(f"{out_dir}/lines").join(wanted, "path", "left_semi").dropDuplicates(["path", "seq"])
+        lines = stored_lines(s, f"{out_dir}/lines", wanted)
         result = archives.build_station_archives(
             lines, affected, templates, f"{out_dir}/archives/_runs/epoch={epoch}", root
         )
