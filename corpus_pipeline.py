@@ -15,7 +15,10 @@ from solarchive.session import new_output_dir
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that are in no language: those without a text or a letter."""
-    found = language_id.predict(docs, language_id.fit(docs))
+    model = language_id.fit(docs)
+    if not model.languages:  # nothing is labelled, so any letter may belong to a language
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.predict(docs, model)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
 
 
