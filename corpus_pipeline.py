@@ -32,7 +32,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the least doc_id of each group of near duplicates."""
     groups = jaccard_join.similar_documents(docs)
-    group = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("row_key")).alias("group")
+    group = F.when(F.col("n_shingles") > 0, F.col("root")).otherwise(F.col("row_key")).alias("group")
     first = groups.groupBy(group, F.col("n_shingles") > 0).agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select(F.col("first.row_key").alias("_row_key"))
     return docs.withColumn("_row_key", jaccard_join.row_key()).join(first, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(docs.columns)
 

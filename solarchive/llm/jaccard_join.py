@@ -265,7 +265,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     Returns `doc_id`, `n_shingles` (distinct shingles of `words` words, A-Z read as a-z),
     `component_id` (the least doc_id reachable over links between similar documents, itself
-    included) and `row_key`, a hash of doc_id and text that tells apart rows of one doc_id. A text of fewer words is one shingle; one without words, empty or null has none
+    included), `row_key`, a hash of doc_id and text that tells apart rows of one doc_id, and
+    `root`, which names the group itself, whatever its doc_ids, and is null for a text without
+    words. A text of fewer words is one shingle; one without words, empty or null has none
     and is linked with nothing. Repeated rows and copies are linked, every row is returned, and
     columns other than `doc_id` and `text` are ignored.
     """
@@ -286,5 +288,5 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     roots = connected_components(_links(sets, percent)).withColumnRenamed("node", "set_id")
     least = known.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least")).join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    labels = least.join(least.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("set_id", "component_id")
-    return known.join(labels, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "row_key")
+    labels = least.join(least.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("set_id", "component_id", "root")
+    return known.join(labels, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "row_key", "root")

@@ -106,7 +106,7 @@ def encode_and_decode(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near duplicates: four-word shingles, at least 85 of 100 in common."""
-    return jaccard_join.similar_documents(_table(spark, tables_dir, "documents"), words=4, percent=85).drop("row_key")
+    return jaccard_join.similar_documents(_table(spark, tables_dir, "documents"), words=4, percent=85).drop("row_key", "root")
 
 
 def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

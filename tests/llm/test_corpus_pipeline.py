@@ -10,3 +10,10 @@ SCHEMA = "doc_id long, text string, lang string"
 def test_an_unlabelled_table_keeps_every_text_with_a_letter(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "é", None), (3, "12 !?", None), (4, "", None), (5, None, None)], SCHEMA)
     assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 2]
+
+
+def test_texts_that_share_a_doc_id_or_have_none_stay_unless_alike(spark):
+    texts = [(None, "one text about the sea"), (None, "another about high mountains"), (None, "One text about the sea"), (7, "rain on the roof tonight"), (7, "a train leaves at noon"), (8, "a train leaves at noon")]
+    docs = spark.createDataFrame([(i, t, "xx") for i, t in texts], SCHEMA)
+    kept = [r.text.lower() for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept) == sorted({t.lower() for _, t in texts})
