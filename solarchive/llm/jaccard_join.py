@@ -26,7 +26,7 @@ from solarchive.llm.components import connected_components
 from solarchive.llm.lookups import bucket_count, by_bucket, meet, squeeze, text_bytes, unsqueeze, unsqueezed, with_blocks, with_squeezed_text
 from solarchive.session import shared_dir
 
-#: Sets up to this size may list subsets; they lack one shingle at most.
+#: No larger sets list subsets, whatever the similarity.
 SMALL = 13
 #: How often a few sets of each list are compared with its others before the pairs still left are.
 HEAD_TURNS = 2
@@ -78,6 +78,11 @@ def _needed(size: int, percent: int) -> int:
     return -(-size * percent // 100)
 
 
+def _largest_listing(percent: int) -> int:
+    """Up to which size sets may list subsets: two similar ones each lack at most one of the other's shingles."""
+    return max(n for n in range(SMALL + 1) if n - _needed(n, percent) <= 1)
+
+
 def _stored(shingles: np.ndarray) -> bytes:
     """The 48 highest bits of each shingle, which tell apart all that are compared with each other."""
     return np.ascontiguousarray((shingles >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
@@ -167,7 +172,7 @@ def _listed_sets(texts: DataFrame, chosen: DataFrame, size: int, words: int, per
 
     `texts` has the blocks' rows, `chosen` the `block` and `row_key` of one row for each set.
     """
-    buckets = bucket_count(size / 7)
+    buckets, largest = bucket_count(size / 7), _largest_listing(percent)
 
     def own_sets(rows: pa.Table, chosen: pa.Table) -> Iterator[np.ndarray]:
         first = rows.filter(pc.is_in(rows.column("row_key"), chosen.column("row_key").combine_chunks()))
@@ -198,7 +203,7 @@ def _listed_sets(texts: DataFrame, chosen: DataFrame, size: int, words: int, per
             own = grades[np.searchsorted(keys, shingles >> COUNTED)]
             listed, places = _list_keys(shingles, own, percent)
             found = [{"key": k, "before": p, "subset": False, "cost": c} for k, p, c in zip(listed.view(np.int64).tolist(), places.tolist(), own[np.searchsorted(shingles, listed)].tolist(), strict=True)]
-            if len(shingles) <= SMALL and np.count_nonzero(own) >= _needed(len(shingles), percent):
+            if len(shingles) <= largest and np.count_nonzero(own) >= _needed(len(shingles), percent):
                 found += [{"key": k, "before": 0, "subset": True, "cost": 1} for k in _subset_keys(shingles, percent).view(np.int64).tolist()]
             if found:
                 out["set_id"].append(_set_name(shingles))
@@ -216,17 +221,17 @@ def _listed_sets(texts: DataFrame, chosen: DataFrame, size: int, words: int, per
     return blocks.cogroup(more.groupBy("block")).applyInArrow(enlist, f"set_id long, n int, bits array<long>, shingles binary, keys array<{key}>")
 
 
-def _subset_limit(keys: DataFrame) -> int:
+def _subset_limit(keys: DataFrame, largest: int) -> int:
     """Up to which size sets list subsets: where that and the inverted lists of larger ones make the fewest rows."""
-    costs = {(r.n, r.subset): r.cost for r in keys.where(F.col("n") <= SMALL).groupBy("n", "subset").agg(F.sum("cost").alias("cost")).collect()}
+    costs = {(r.n, r.subset): r.cost for r in keys.where(F.col("n") <= largest).groupBy("n", "subset").agg(F.sum("cost").alias("cost")).collect()}
     total = lambda limit: sum(cost for (n, subset), cost in costs.items() if subset == (n <= limit))
-    return min(range(SMALL + 1), key=total)
+    return min(range(largest + 1), key=total)
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links between similar sets that connect all of them: `a` and `b`. Pairs already connected by others may be missing."""
     keys = sets.select("set_id", "n", "bits", F.explode("keys").alias("k")).select("set_id", "n", "bits", "k.*")
-    limit = _subset_limit(keys)
+    limit = _subset_limit(keys, _largest_listing(percent))
     # A set a little below the limit may be similar to one above it, which is found in lists alone.
     in_lists = ~F.col("subset") & (100 * F.col("n") >= percent * (limit + 1))
     postings = keys.where(F.col("subset") & (F.col("n") <= limit) | in_lists).drop("cost")

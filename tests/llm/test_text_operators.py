@@ -70,6 +70,17 @@ def test_similar_documents_match_all_pairs(rows, docs, nothing):
     assert jaccard_join.similar_documents(nothing).count() == 0
 
 
+def test_small_sets_that_differ_by_two_shingles_are_similar(spark):
+    # All words are common, so that comparing subsets is cheaper than comparing all sets with a word.
+    draw = random.Random(11)
+    texts = []
+    for i in range(120):
+        longer = draw.sample([f"w{k}" for k in range(60)], 10 + i % 4)
+        texts += [" ".join(longer), " ".join(longer[:-2])]
+    found = jaccard_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=1, percent=80).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_repeated_substrings_match_brute_force(rows, docs, nothing):
     texts = [(r[1] or "").encode() for r in rows]
     for threshold in (80, 200):
