@@ -155,6 +155,20 @@ def test_line_runs_go_where_they_occur_again(spark, rows, docs, nothing):
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
 
 
+def test_runs_longer_than_their_first_fingerprint_go_whole(spark):
+    # Every first text of a group holds a line alone that the others share with the lines around it.
+    draw = random.Random(9)
+    line = lambda n: " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(n))
+    texts, left = [], []
+    for _ in range(40):
+        before, common, after = line(24), line(30), line(3)
+        own = [line(30), line(8), line(8)]
+        texts += [f"{own[0]}\n{common}", f"{before}\n{common}\n{after}\n{own[1]}", f"{own[2]}\n{before}\n{common}\n{after}"]
+        left.append(own[2])
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.text for r in sorted(found, key=lambda r: r.doc_id)][2::3] == left
+
+
 def test_fingerprints_tell_equal_near_and_other_texts(spark, rows, docs, nothing):
     prints = {(r.text or ""): r.fingerprint for r in merkle_fingerprint.fingerprint_documents(docs).collect()}
     assert len(set(prints.values())) == len({r[1] or "" for r in rows})
