@@ -90,18 +90,22 @@ def base_matches(text: Column) -> Column:
 
 
 def _instances(found: DataFrame) -> DataFrame:
-    """One row per candidate token: its document's `row_key`, its place, the two words before it and whether it holds a base match."""
-    token = F.explode("tokens").alias("token")
-    rows = found.where(F.size("tokens") > 0).select("row_key", "base", "before", token)
-    known = F.exists("base", lambda m: (m.start < F.col("token.end")) & (F.col("token.start") < m.end))
-    return rows.select("row_key", "token.start", "token.end", F.col("token.value").alias("instance"), F.element_at("before", F.col("token.start")).alias("pattern"), known.alias("known")).where("pattern is not null")
+    """One row per base match, which is `known`, and per candidate token that overlaps none: its document's `row_key`, its place and the two words before it."""
+    apart = F.filter("tokens", lambda t: ~F.exists("base", lambda m: (m.start < t.end) & (t.start < m.end)))
+    marked = lambda found, known: F.transform(found, lambda m: F.struct(m.start.alias("start"), m.end.alias("end"), m.value.alias("instance"), F.lit(known).alias("known")))
+    rows = found.select("row_key", "before", F.explode(F.concat(marked(F.col("base"), True), marked(apart, False))).alias("i"))
+    return rows.select("row_key", "i.*", F.element_at("before", F.col("i.start")).alias("pattern")).where("pattern is not null")
 
 
-def _contexts(text: Column, tokens: Column) -> Column:
-    """For each token's start, the two words in front of it in lower case, if they stand within 60 characters."""
-    near = lambda t: F.lower(F.substring(text, F.greatest(t.start - 59, F.lit(1)), F.least(t.start, F.lit(60))))
-    words = lambda t: F.regexp_extract(near(t), r"(?:^|\s)(\S++\s++\S++)\s*+$", 1)
-    return F.map_from_entries(F.transform(tokens, lambda t: F.struct(t.start, F.nullif(words(t), F.lit("")))))
+def _contexts(text: Column, matches: Column) -> Column:
+    """For each match's start, the two words in front of it in lower case, if they stand within 60 characters.
+
+    A match that begins inside a word, as behind a bracket, has the words in front of that one.
+    """
+    near = lambda start: F.lower(F.substring(text, F.greatest(start - 59, F.lit(1)), F.least(start, F.lit(60))))
+    words = lambda start: F.regexp_extract(near(start), r"(?:^|\s)(\S++\s++\S++)\s++\S*+$", 1)
+    starts = F.array_distinct(F.transform(matches, lambda m: m.start))
+    return F.map_from_entries(F.transform(starts, lambda start: F.struct(start, F.nullif(words(start), F.lit("")))))
 
 
 def confident_patterns(instances: DataFrame, rounds: int = 3, confidence: float = 0.8) -> DataFrame:
@@ -133,7 +137,7 @@ def extract_personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", "text").alias("row_key"))
     found = rows.select("doc_id", "row_key", "text", base_matches(F.col("text")).alias("base"), _matches(F.col("text"), CANDIDATE, "context").alias("tokens"))
-    found = found.select("doc_id", "row_key", "base", "tokens", _contexts(F.col("text"), F.col("tokens")).alias("before")).checkpoint()
+    found = found.select("doc_id", "row_key", "base", "tokens", _contexts(F.col("text"), F.concat("base", "tokens")).alias("before")).checkpoint()
     instances = _instances(found)
     new = instances.where(~F.col("known")).join(confident_patterns(instances), "pattern").select("row_key", F.struct(F.lit("context").alias("kind"), "start", "end", F.col("instance").alias("value")).alias("span"))
     spans = new.groupBy("row_key").agg(F.collect_set("span").alias("more"))

@@ -231,3 +231,14 @@ def test_personal_data_is_found_by_pattern_and_by_context(spark, nothing):
     assert found[16] == [("email", 0, 5), ("email", 5, 12), ("email", 12, 18)]
     assert found[17] == found[18] == found[19] == []
     assert pii_extraction.extract_personal_data(nothing).count() == 0
+
+
+def test_contexts_are_learned_from_every_kind_of_personal_data(spark):
+    # All persons and numbers here are made up.
+    cards = ["4111 1111 1111 1111", "5555 5555 5555 4444", "4012 8888 8888 1881", "4222 2222 2222 2220"]
+    texts = [f"please write to ({name}@mail.example.org) soon" for name in ("ann", "bob", "cleo", "dan")]
+    texts += [f"charge my card {card} now" for card in cards] + [f"call her at +1 (743) 555-382{i} today" for i in range(4)]
+    texts += ["please write to eve5(at)mail soon", "charge my card 4111x1111 now", "call her at 743/555-3829 today", "it was in 12345 then"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in pii_extraction.extract_personal_data(docs).collect()}
+    assert [found[i] for i in range(12, 16)] == [[("context", "eve5(at)mail")], [("context", "4111x1111")], [("context", "743/555-3829")], []]
