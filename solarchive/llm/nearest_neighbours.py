@@ -3,7 +3,8 @@
 Every vector starts with the best of a few random groups as neighbours. Rounds of descent
 then look at the neighbours of neighbours, which are likely to be near as well. Queries walk the
 graph greedily: each opens the nearest nodes it has found and not opened yet, and meets
-their neighbours. A node keeps its neighbours' vectors in one byte a value beside their ids, so
+their neighbours. Both go on until a round finds hardly any nearer nodes, and queries open
+more nodes at a time in a larger graph. A node keeps its neighbours' vectors in one byte a value beside their ids, so
 that opening one takes a single join; the nearest found are compared again exactly.
 
 Equal vectors are one node, so copies cost nothing and crowd out no other neighbours.
@@ -27,7 +28,12 @@ GROUP = 3000
 DEGREE = 20
 MOST_LINKED = 40
 
-WALKERS = "node long, vector binary, ids array<long>, scores array<float>, opened array<boolean>"
+#: Descents and walks end when a round replaces less than this share of the nearest nodes.
+SETTLED = 0.005
+#: Up to so many nodes a query opens as many at a time as asked for; beyond, more by the root of their number.
+NARROW = 10_000
+
+WALKERS = "node long, vector binary, ids array<long>, scores array<float>, opened array<boolean>, fresh int"
 REPLIES = "node long, found array<long>, near array<float>"
 
 
@@ -85,8 +91,11 @@ def _graph(nodes: DataFrame, edges: DataFrame, blocks: int) -> DataFrame:
     return coded.groupBy("node").agg(F.collect_list(F.struct("other", "scale", "code")).alias("links")).withColumn("block", _place("node", blocks)).checkpoint()
 
 
-def _walk(walkers: DataFrame, graph: DataFrame, blocks: int, opening: int, keep: int) -> DataFrame:
-    """Lets each walker open its `opening` nearest nodes not opened yet, and keep the `keep` nearest nodes that it knows then."""
+def _walk(walkers: DataFrame, graph: DataFrame, blocks: int, opening: int, keep: int, nearest: int) -> DataFrame:
+    """Lets each walker open its `opening` nearest nodes not opened yet, and keep the `keep` nearest nodes that it knows then.
+
+    `fresh` counts those among its `nearest` nearest that it did not know before.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,8 +132,9 @@ def _walk(walkers: DataFrame, graph: DataFrame, blocks: int, opening: int, keep:
         more: dict[int, list] = {}
         for node, found, near in zip(replies.column("node").to_pylist(), replies.column("found"), replies.column("near"), strict=True):
             more.setdefault(node, []).append((found.values.to_numpy(), near.values.to_numpy()))
-        columns = {"ids": [], "scores": [], "opened": []}
+        columns, fresh = {"ids": [], "scores": [], "opened": []}, []
         for node, ids, scores, opened in zip(known.column("node").to_pylist(), *(known.column(c) for c in columns), strict=True):
+            before = len(ids)
             ids, scores, opened = ids.values.to_numpy(), scores.values.to_numpy(), opened.values.to_numpy(zero_copy_only=False).copy()
             left = np.argsort(-np.where(opened, -np.inf, scores), kind="stable")[:opening]
             opened[left] = True
@@ -135,10 +145,11 @@ def _walk(walkers: DataFrame, graph: DataFrame, blocks: int, opening: int, keep:
             _, first = np.unique(ids, return_index=True)
             first = np.sort(first)
             best = first[np.argsort(-scores[first], kind="stable")[:keep]]
+            fresh.append(int(np.count_nonzero(best[:nearest] >= before)))
             for name, values in zip(columns, (ids, scores, opened), strict=True):
                 columns[name].append(values[best])
         kinds = (pa.int64(), pa.float32(), pa.bool_())
-        return pa.table({"node": known.column("node"), "vector": known.column("vector")} | {c: _lists(v, k) for (c, v), k in zip(columns.items(), kinds, strict=True)})
+        return pa.table({"node": known.column("node"), "vector": known.column("vector")} | {c: _lists(v, k) for (c, v), k in zip(columns.items(), kinds, strict=True)} | {"fresh": pa.array(fresh, pa.int32())})
 
     wanted = walkers.mapInArrow(ask, "node long, vector binary, ids array<long>")
     by_block = F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda b: F.struct(b.alias("block"), F.filter("ids", lambda i: _place(i, blocks) == b).alias("ids")))
@@ -153,7 +164,12 @@ def _walkers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     lists = edges.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("score", "other")), False).alias("e"))
     known = nodes.join(lists, "node", "left").withColumn("e", F.coalesce("e", F.array().cast("array<struct<score: float, other: long>>")))
     ids, scores = F.concat(F.array("node"), F.col("e.other")), F.concat(F.array(F.lit(-1e30).cast("float")), F.col("e.score"))
-    return known.select("node", "vector", ids.alias("ids"), scores.alias("scores"), F.transform(ids, lambda _: F.lit(False)).alias("opened"))
+    return known.select("node", "vector", ids.alias("ids"), scores.alias("scores"), F.transform(ids, lambda _: F.lit(False)).alias("opened"), F.lit(0).alias("fresh"))
+
+
+def _settled(walkers: DataFrame, near: int) -> bool:
+    """Whether the last walk found hardly any nearer nodes."""
+    return (walkers.agg(F.avg("fresh")).first()[0] or 0) < SETTLED * near
 
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = 20, descents: int = 2, steps: int = 6, opening: int = 150) -> DataFrame:
@@ -163,7 +179,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = 20, des
     `vec_id` and `score`: the inner product in double precision, ties to the smaller vec_id.
     Rows whose vector is null, empty or zero, or holds a null or non-finite value, take no part;
     of rows with the same vec_id and vector, one does. With fewer vectors all are returned.
-    More `steps` or a larger `opening` find more of the true neighbours and take longer.
+    `descents` and `steps` are the least numbers of rounds. More of them or a larger `opening`
+    find more of the true neighbours and take longer.
     """
     shared_dir(vectors.sparkSession)
 
@@ -178,21 +195,29 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = 20, des
     copy = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
     copies = rows.select("node", "vec_id", "vector").withColumn("copy", copy).where(F.col("copy") <= count + 1)
     nodes = copies.where("copy = 1").select("node", "vector").checkpoint()
-    blocks = max(1, math.ceil(nodes.count() / GROUP))
+    size = nodes.count()
+    blocks = max(1, math.ceil(size / GROUP))
+    opening = math.ceil(opening * max(1, size / NARROW) ** 0.5)
 
     edges = _best(_begin(nodes, blocks).distinct(), "node", DEGREE)
-    for _ in range(descents if blocks > 1 else 0):
+    done, settled = 0, blocks == 1  # in a single group, all have been compared
+    while not settled:
         edges = edges.checkpoint()
         graph = _graph(nodes, edges, blocks)
-        moved = _walk(_walkers(nodes, edges), graph, blocks, opening=8, keep=DEGREE + 1)
+        moved = _walk(_walkers(nodes, edges), graph, blocks, opening=8, keep=DEGREE + 1, nearest=DEGREE).checkpoint()
+        done += 1
+        settled = done >= descents and _settled(moved, DEGREE)
         pairs = moved.select("node", F.explode(F.arrays_zip("ids", "scores")).alias("e")).select("node", F.col("e.ids").alias("other"), F.col("e.scores").alias("score"))
         edges = pairs.where("node <> other")
     edges = edges.checkpoint()
     graph = _graph(nodes, edges, blocks)
     asking = nodes.join(rows.where("asks").select("node").distinct(), "node", "left_semi")
     walkers = _walkers(asking, edges)
-    for _ in range(steps if blocks > 1 else 1):  # in a single group, all have been compared
-        walkers = _walk(walkers, graph, blocks, opening, keep=max(4 * count, 3 * opening)).checkpoint()
+    done, settled = 0, False
+    while not settled:
+        walkers = _walk(walkers, graph, blocks, opening, keep=max(4 * count, 3 * opening), nearest=count).checkpoint()
+        done += 1
+        settled = blocks == 1 or done >= steps and _settled(walkers, count)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

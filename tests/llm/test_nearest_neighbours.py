@@ -33,6 +33,23 @@ def test_neighbours_match_brute_force_with_copies_and_unusable_rows(spark, monke
     assert nearest_neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_the_search_goes_on_until_it_finds_hardly_any_nearer_vectors(spark, monkeypatch):
+    monkeypatch.setattr(nearest_neighbours, "GROUP", 100)
+    made = np.random.default_rng(4).normal(size=(1200, 8)).astype(np.float32)
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(made)], "vec_id long, embedding array<float>")
+    scores = made[::40].astype(float) @ made.T.astype(float)
+    scores[np.arange(30), np.arange(0, 1200, 40)] = -np.inf
+    nearest = {(40 * q, int(i)) for q, row in enumerate(scores) for i in np.argsort(-row)[:20]}
+
+    def recall() -> float:
+        found = nearest_neighbours.nearest_neighbours(table, F.col("vec_id") % 40 == 0, descents=1, steps=1, opening=4).collect()
+        return len(nearest & {(r.query_id, r.vec_id) for r in found}) / len(nearest)
+
+    whole = recall()
+    monkeypatch.setattr(nearest_neighbours, "SETTLED", 2)  # ends after the least number of rounds
+    assert whole >= 0.9 and whole > recall()
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(20)] + [(50, i) for i in range(51, 60)] + [(70, 70), (90, 80), (80, 90), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
