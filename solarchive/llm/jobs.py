@@ -11,7 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarchive.llm import byte_bpe, jaccard_join, language_id, line_dedup, merkle_fingerprint, nearest_neighbours, pack_sequences, pii_extraction, repeated_substrings, secret_scan
+from solarchive.llm import byte_bpe, dataset_manifest, interleaved_shards, jaccard_join, language_id, line_dedup, merkle_fingerprint, nearest_neighbours, pack_sequences, pii_extraction, repeated_substrings, secret_scan, token_alignment
+from solarchive.session import new_output_dir
 from solarchive.sources.tables import read_table
 
 
@@ -118,3 +119,36 @@ def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, by inner product."""
     return nearest_neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE vocabulary and of a sentencepiece model meet in every document."""
+    with open(tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir), "rb") as a, open(tokenizer_path("piece_bpe_32k.model", tokenizer_dir), "rb") as b:
+        ranks, model = a.read(), b.read()
+    folder = new_output_dir(spark, "alignments")
+    token_alignment.align_documents(_table(spark, tables_dir, "documents"), ranks, model).write.parquet(folder)
+    aligned = spark.read.parquet(folder)
+    return token_alignment.summarize(aligned, token_alignment.count_links(aligned))
+
+
+def prove_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof under the corpus root, tried on the original and, for about a fifth of the documents, on an altered text."""
+    docs = _table(spark, tables_dir, "documents")
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    digest = lambda text: dataset_manifest.leaf_digest([F.col(c) for c in ("doc_id", "source", "lang", "n_chars")] + [text])
+    altered = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    leaves = docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"), F.when(altered, digest(F.translate("text", upper, upper.lower()))).alias("altered_leaf"))
+    found = dataset_manifest.build_manifest(leaves)
+    folded = found.withColumn("folded_root", dataset_manifest.fold(F.coalesce("altered_leaf", "leaf"), F.col("proof")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(dataset_manifest.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in one of 16 shards of equal mixture, whose numbers of rows differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = interleaved_shards.shard_documents(docs)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
