@@ -23,11 +23,13 @@ def with_places(rows: DataFrame, group: Column, order: Sequence[Column]) -> Data
     dealt = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"), group.alias("group"), *[c.alias(f"o{i}") for i, c in enumerate(order)])
     keys = ["group", *[f"o{i}" for i in range(len(order))], "turn"]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Rows that are equal in all of the order may be many; their turn lets ranges cut between them.
-    ordered = dealt.withColumn("turn", F.monotonically_increasing_id()).repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     folder = new_output_dir(spark, "places")
-    ordered.select("row", "group", F.monotonically_increasing_id().alias("at")).write.parquet(folder)
-    stored = spark.read.parquet(folder).withColumn("part", F.shiftright("at", 33))
+    # Spark samples the keys before it deals the rows. Storing them first keeps it from working out `rows` twice.
+    # Rows that are equal in all of the order may be many; their turn lets ranges cut between them.
+    dealt.withColumn("turn", F.monotonically_increasing_id()).write.parquet(f"{folder}/keys")
+    ordered = spark.read.parquet(f"{folder}/keys").repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    ordered.select("row", "group", F.monotonically_increasing_id().alias("at")).write.parquet(f"{folder}/sorted")
+    stored = spark.read.parquet(f"{folder}/sorted").withColumn("part", F.shiftright("at", 33))
     counts = stored.groupBy("part", "group").agg(F.count("*").alias("n"), F.min("at").alias("first"))
     whole = Window.partitionBy("group")
     before = F.coalesce(F.sum("n").over(whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
