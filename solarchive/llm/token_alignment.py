@@ -47,29 +47,47 @@ class Alignment(NamedTuple):
     b_sizes: np.ndarray
 
 
+class Vocabulary(NamedTuple):
+    """All tokens' bytes one after the other, and where each id's begin and end."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: list[bytes]) -> Vocabulary:
+        ends = np.cumsum([len(x) for x in tokens])
+        return cls(np.frombuffer(b"".join(tokens), np.uint8), np.concatenate([[0], ends[:-1]]), ends)
+
+    def spell(self, ids: np.ndarray) -> tuple[bytes, list[int]]:
+        """The ids' bytes, and where each id ends in them."""
+        data, offsets = gather_spans(self.data, self.starts[ids], self.ends[ids])
+        return data.tobytes(), offsets[1:].tolist()
+
+
 @lru_cache(maxsize=1)
-def _pieces(model: bytes) -> tuple[object, list[bytes]]:
-    """The model's processor and each id's bytes."""
+def _pieces(model: bytes) -> tuple[object, Vocabulary]:
+    """The model's processor and vocabulary."""
     import sentencepiece
 
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     pieces = [processor.id_to_piece(i) for i in range(processor.get_piece_size())]
     if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces):
         raise ValueError("the model has tokens that reach over a space, so long texts can't be cut")
-    return processor, [bytes([int(p[3:5], 16)]) if processor.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+    return processor, Vocabulary.of([bytes([int(p[3:5], 16)]) if processor.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)])
 
 
 @lru_cache(maxsize=1)
-def _tokens(rank_file: bytes) -> list[bytes]:
+def _tokens(rank_file: bytes) -> Vocabulary:
     ranks = _ranks(rank_file)
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
-    return tokens
+    return Vocabulary.of(tokens)
 
 
 def _chunks(text: str) -> Iterator[str]:
-    """The text after its leading space, cut at single spaces between visible characters; these spaces are left out."""
+    """The text cut at single spaces between visible characters; these spaces are left out."""
     start = 0
     while cut := _CUT.search(text, start + CHUNK_CHARS):
         yield text[start : cut.start()]
@@ -80,30 +98,28 @@ def _chunks(text: str) -> Iterator[str]:
 def common_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """The indices in `a` and in `b` of all values that both hold. Both ascend and have the same last value."""
     i = j = 0
-    runs = []
-    while i < len(a):
-        first, step = i, 1
-        shift = j - i
-        while i < len(a) and a[i : i + step] == b[i + shift : i + shift + step]:
+    n, runs = len(a), []
+    while i < n:
+        x, y = a[i], b[j]
+        while x != y:
+            if x < y:
+                i += 1
+                x = a[i]
+            else:
+                j += 1
+                y = b[j]
+        first, shift, step = i, j - i, 1
+        i += 1
+        while i < n and a[i : i + step] == b[i + shift : i + shift + step]:
             i += step
             step *= 2
-        while step > 1 and i < len(a):
+        while step > 1 and i < n:
             step //= 2
             if a[i : i + step] == b[i + shift : i + shift + step]:
                 i += step
-        i = min(i, len(a))
+        i = min(i, n)
         j = i + shift
-        if i > first:
-            runs.append((first, i - first, shift))
-        if i < len(a):
-            x, y = a[i], b[j]
-            while x != y:
-                if x < y:
-                    i += 1
-                    x = a[i]
-                else:
-                    j += 1
-                    y = b[j]
+        runs.append((first, i - first, shift))
     first, length, shift = np.array(runs, np.int64).reshape(-1, 3).T
     before = np.cumsum(length) - length
     at = np.repeat(first - before, length) + np.arange(length.sum())
@@ -114,17 +130,15 @@ def align(text: str | None, rank_file: bytes, model: bytes) -> Alignment | None:
     """One text's alignment; None if it is null or empty, or if a side's tokens don't join to a space and the text."""
     if not text:
         return None
-    encoding, (processor, pieces), tokens = _encoding(rank_file, SPLIT), _pieces(model), _tokens(rank_file)
-    a_ids, b_ids = [], []
+    encoding, tokens, (processor, pieces), parts = _encoding(rank_file, SPLIT), _tokens(rank_file), _pieces(model), []
     for chunk in _chunks(text):
-        a_ids += encoding.encode_ordinary(" " + chunk)
-        b_ids += processor.encode(chunk) if chunk else []
-    a, b = [tokens[i] for i in a_ids], [pieces[i] for i in b_ids]
-    whole = b" " + text.encode("utf-8", "surrogatepass")
-    if b"".join(a) != whole or b"".join(b) != whole:
-        return None
-    at_a, at_b = common_ends(list(accumulate(map(len, a))), list(accumulate(map(len, b))))
-    return Alignment(np.array(a_ids, "<u4"), np.array(b_ids, "<u4"), np.diff(at_a, prepend=-1).astype("<u4"), np.diff(at_b, prepend=-1).astype("<u4"))
+        a_ids, b_ids = encoding.encode_to_numpy(f" {chunk}", disallowed_special=()), np.array(processor.encode(chunk))
+        (a_bytes, a_ends), (b_bytes, b_ends) = tokens.spell(a_ids), pieces.spell(b_ids)
+        if not a_bytes == b_bytes == f" {chunk}".encode():
+            return None
+        at_a, at_b = common_ends(a_ends, b_ends)
+        parts.append([x.astype("<u4") for x in (a_ids, b_ids, np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1))])
+    return Alignment(*map(np.concatenate, zip(*parts, strict=True)))
 
 
 def _pack(found: Alignment) -> bytes:
