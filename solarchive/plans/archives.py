@@ -121,8 +121,8 @@ def stored_status(job: ArchiveInputs, out_dir: str | None = None) -> DataFrame:
 
 def build_station_archives(feed_lines: DataFrame, requests: DataFrame, template_lines: DataFrame,
                            out_dir: str, root: str = DEFAULT_FEED_ROOT,
-                           gzip_copies: bool = False) -> DataFrame:
-    """Writes one archive file per ok request into `out_dir` and the status table beside them.
+                           archive_dir: str | None = None) -> DataFrame:
+    """Writes one archive file per ok request into `archive_dir`, by default `out_dir`, and the status table into `out_dir`.
 
     Returns the status table read back from `out_dir/_status`: one row per distinct
     request with its archive name, status and, for ok rows, the lines and bytes of
@@ -132,7 +132,7 @@ def build_station_archives(feed_lines: DataFrame, requests: DataFrame, template_
     job = ArchiveInputs(feed_lines, requests, template_lines, root)
     status = stored_status(job, out_dir)
     lines = archive_lines(job, status)
-    written = write_named_text(lines, "archive", "line_no", "line", out_dir)
+    written = write_named_text(lines, "archive", "line_no", "line", archive_dir or out_dir)
     table = status_table(status, written)
     status_dir = f"{out_dir.rstrip('/')}/_status"
     table.write.mode("overwrite").parquet(status_dir)
@@ -173,7 +173,7 @@ def write_archives(feed_lines: DataFrame, requests: DataFrame, template_lines: D
 def gzip_lines(lines: DataFrame, out_root: str, path_col: str = "path") -> DataFrame:
     """Writes `out_root/<path>.gz` per path, decompressing to its lines in line_no order, each with LF."""
     named = lines.withColumn("_name", F.regexp_replace(F.col(path_col), "^/+", ""))
-    written = write_named_text(named, "_name", "line_no", "line", out_root, compression="gzip", suffix=".gz")
+    written = write_named_text(named, "_name", "line_no", "line", out_root, gzipped=True, suffix=".gz")
     return written.select(
         F.concat(F.lit("/"), F.col("name")).alias("path"),
         F.concat(F.lit("/"), F.col("name"), F.lit(".gz")).alias("gz_path"),
@@ -204,8 +204,10 @@ def publish_archives(feed_lines: DataFrame, requests: DataFrame, template_lines:
     checks.write.mode("overwrite").parquet(f"{out_dir}/_report")
     checks = spark.read.parquet(f"{out_dir}/_report")
     passing = lines.join(checks.where("ok").select("archive"), "archive", "left_semi")
-    write_named_text(passing, "archive", "line_no", "line", out_dir, compression="gzip", suffix=".gz")
-    withdraw(spark, out_dir, checks.where(~F.col("ok")).select(F.concat("archive", F.lit(".gz"))))
+    write_named_text(passing, "archive", "line_no", "line", out_dir, gzipped=True, suffix=".gz")
+    # What earlier runs left for requests that now have no archive, or none that passes.
+    withdraw(out_dir, status.select("archive").join(status.where("status = 'ok'").select("archive"), "archive", "left_anti"))
+    withdraw(out_dir, status.select("archive").join(checks.where("ok"), "archive", "left_anti").select(F.concat("archive", F.lit(".gz"))))
     return checks.select(
         "archive", "n_lines", "bad_length", "bad_chars", "bad_format", "ok",
         F.when(F.col("ok"), F.concat(F.col("archive"), F.lit(".gz"))).alias("gz_name"),

@@ -22,14 +22,14 @@ BASE_SCHEMA = (
 )
 
 
-def extra_columns(scan: FeedScan) -> dict[str, str]:
+def extra_columns(scan: FeedScan, reserved: tuple[str, ...] = READING_COLUMNS) -> dict[str, str]:
     """Column names for all header names but the timestamp and the 19 measures, over all files.
 
     A name keeps its spelling unless it equals another column's, upper and lower case
     apart; then `header_`, and a number if need be, make it different.
     """
     names = scan.files.select(F.explode("names").alias("name")).distinct()
-    taken, columns = {c.lower() for c in READING_COLUMNS}, {}
+    taken, columns = {c.lower() for c in reserved}, {}
     for name in sorted(r["name"] for r in names.collect() if r["name"] and r["name"] not in ("timestamp", *MEASURES)):
         column, k = name, 1
         while column.lower() in taken:
@@ -73,10 +73,5 @@ def consolidate_parquet(feed_lines: DataFrame, out_dir: str, root: str = DEFAULT
 
 
 def read_base(spark, out_dir: str) -> DataFrame:
-    """The consolidated rows of both feed tables with the fixed reading columns."""
-    tables = [
-        spark.read.schema(BASE_SCHEMA.replace(", feed STRING", ""))
-        .parquet(f"{out_dir.rstrip('/')}/feed={feed}").withColumn("feed", F.lit(feed))
-        for feed in ("SD", "MD")
-    ]
-    return tables[0].unionByName(tables[1]).select(*READING_COLUMNS)
+    """The consolidated rows of both feed tables with the fixed reading columns; a feed without rows has no folder."""
+    return spark.read.schema(BASE_SCHEMA).parquet(out_dir).where("feed IN ('SD', 'MD')").select(*READING_COLUMNS)

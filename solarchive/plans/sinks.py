@@ -1,131 +1,104 @@
-"""File sinks: one named, ordered text file per key, written through Spark and renamed into place.
+"""File sinks: one named, ordered text file per key, written and put in place by the executors.
 
-Lines are hash-partitioned by file name and sorted by line number within each task,
-so every file is written by exactly one task, in order, with LF endings. Spark's
-commit protocol writes into a fresh staging folder; each finished file is then
-renamed over any earlier file of the same name, so no partial file ever sits under
-a final name and files of other names are left alone.
+Lines are hash-partitioned by file name and sorted by line number within each task, so every
+file is written by exactly one task, in order, with LF endings. The task writes it under a
+name of its own in a staging folder and then moves it over any earlier file of its final name:
+no partial file ever sits under a final name, a repeated task puts the same bytes there again,
+and the driver's work does not grow with the number of files.
+
+Tasks reach the folder through pyarrow's file systems: local or mounted paths, `s3`, `gs`,
+`abfs` and, with libhdfs on the executors, `hdfs`.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from itertools import islice
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NAME_COL = "_file_name"
-
-
-class HadoopFiles:
-    """Thin access to the Hadoop file system of the session, for listing and renaming."""
+WRITTEN = "name string, n_lines long, n_bytes long"
+WITHDRAWN = "_withdrawn"
 
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
-        self.jvm = spark.sparkContext._jvm
-        self.gateway = spark.sparkContext._gateway
-        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
 
-    def path(self, p: str):
-        return self.jvm.org.apache.hadoop.fs.Path(p)
+def _uri(folder: str) -> str:
+    """The folder as pyarrow names it."""
+    return folder.rstrip("/").replace("s3a://", "s3://", 1)
 
-    def fs(self, p: str):
-        return self.path(p).getFileSystem(self.conf)
 
-    def list(self, p: str):
-        return list(self.fs(p).listStatus(self.path(p)))
+def _file_writer(folder: str, staging: str, gzipped: bool, suffix: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Writes the files of one partition of sorted (name, line) rows; gives each file's name, lines and bytes before compression."""
 
-    def exists(self, p: str) -> bool:
-        return self.fs(p).exists(self.path(p))
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = fs.FileSystem.from_uri(folder)
+        name = sink = None
+        n_lines = n_bytes = 0
 
-    def parts(self, staging: str) -> Iterator[tuple[str, str]]:
-        """Name and path of each staged file, from one listing that is read as it goes."""
-        found = self.fs(staging).listFiles(self.path(staging), True)
-        while found.hasNext():
-            path = found.next().getPath()
-            folder = path.getParent().getName()
-            if path.getName().startswith("part-") and folder.startswith(f"{NAME_COL}="):
-                yield self.unescape(folder[len(NAME_COL) + 1 :]), path.toString()
+        def finished() -> pa.RecordBatch:
+            sink.close()
+            target = f"{root}/{name}{suffix}"
+            files.create_dir(target.rpartition("/")[0], recursive=True)
+            files.move(part, target)
+            return pa.RecordBatch.from_pydict({"name": [name], "n_lines": pa.array([n_lines], pa.int64()), "n_bytes": pa.array([n_bytes], pa.int64())})
 
-    def mkdirs(self, p: str) -> None:
-        self.fs(p).mkdirs(self.path(p))
+        for batch in batches:
+            names, lines = batch.column("name"), batch.column("line").to_pylist()
+            runs = names.dictionary_encode().indices.to_numpy()
+            edges = [0, *((runs[1:] != runs[:-1]).nonzero()[0] + 1).tolist(), len(lines)] if lines else [0]
+            for first, last in zip(edges, edges[1:], strict=False):
+                if names[first].as_py() != name:
+                    if sink is not None:
+                        yield finished()
+                    name, n_lines, n_bytes = names[first].as_py(), 0, 0
+                    files.create_dir(f"{root}/{staging}", recursive=True)
+                    part = f"{root}/{staging}/{uuid.uuid4().hex}"
+                    sink = files.open_output_stream(part, compression="gzip" if gzipped else None)
+                text = "".join(f"{line or ''}\n" for line in lines[first:last]).encode()
+                sink.write(text)
+                n_lines, n_bytes = n_lines + last - first, n_bytes + len(text)
+        if sink is not None:
+            yield finished()
 
-    def replace(self, src: str, dst: str) -> None:
-        """Renames src to dst, atomically replacing an existing dst."""
-        fs_pkg = self.jvm.org.apache.hadoop.fs
-        src_path, dst_path = self.path(src), self.path(dst)
-        self.fs(dst).mkdirs(dst_path.getParent())
-        context = fs_pkg.FileContext.getFileContext(dst_path.toUri(), self.conf)
-        options = self.gateway.new_array(fs_pkg.Options.Rename, 1)
-        options[0] = fs_pkg.Options.Rename.OVERWRITE
-        context.rename(src_path, dst_path, options)
-
-    def remove_own_folder(self, p: str) -> None:
-        """Deletes a staging folder this process created in the same run."""
-        self.fs(p).delete(self.path(p), True)
-
-    def unescape(self, name: str) -> str:
-        return self.jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName(name)
+    return write
 
 
 def write_named_text(lines: DataFrame, name_col: str, order_col: str, text_col: str, out_dir: str,
-                     compression: str | None = None, suffix: str = "") -> DataFrame:
+                     gzipped: bool = False, suffix: str = "") -> DataFrame:
     """Writes one text file `out_dir/<name><suffix>` per distinct `name_col`, lines in `order_col` order.
 
     Returns one row per written file: `name`, `n_lines` and `n_bytes` (uncompressed
-    UTF-8 bytes including one LF per line), read back from the staged files before
-    they are moved into place.
+    UTF-8 bytes including one LF per line). Files of other names stay as they are.
     """
     spark = lines.sparkSession
-    files = HadoopFiles(spark)
-    out_dir = out_dir.rstrip("/")
-    files.mkdirs(out_dir)
-    staging = f"{out_dir}/_staging-{uuid.uuid4().hex}"
+    folder, run = _uri(out_dir), uuid.uuid4().hex[:12]
     ordered = (
-        lines.select(
-            F.col(name_col).alias(NAME_COL),
-            F.col(order_col).alias("_order"),
-            F.col(text_col).alias("value"),
-        )
-        .repartition(NAME_COL)
-        .sortWithinPartitions(NAME_COL, "_order")
-        .drop("_order")
-    )
-    writer = ordered.write.partitionBy(NAME_COL).option("maxRecordsPerFile", 0).option("lineSep", "\n")
-    if compression:
-        writer = writer.option("compression", compression)
-    writer.text(staging)
-
-    if not any(True for _ in files.parts(staging)):  # no lines, no files
-        files.remove_own_folder(staging)
-        return spark.createDataFrame([], "name string, n_lines long, n_bytes long")
-
-    staged = (
-        spark.read.schema(f"value STRING, {NAME_COL} STRING").option("lineSep", "\n").text(staging)
-        .groupBy(NAME_COL)
-        .agg(F.count(F.lit(1)).alias("n_lines"), F.sum(F.octet_length("value") + 1).alias("n_bytes"))
-        .select(F.col(NAME_COL).alias("name"), "n_lines", "n_bytes")
+        lines.select(F.col(name_col).alias("name"), F.col(order_col).alias("place"), F.col(text_col).alias("line"))
+        .repartition("name")
+        .sortWithinPartitions("name", "place")
+        .select("name", "line")
     )
-    stats_dir = f"{staging}/_stats"
-    staged.write.parquet(stats_dir)
-
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        parts = files.parts(staging)
-        while moves := list(islice(parts, 1000)):
-            list(pool.map(lambda m: files.replace(m[1], f"{out_dir}/{m[0]}{suffix}"), moves))
-
-    result_dir = f"{out_dir}/_written-{uuid.uuid4().hex[:12]}"
-    files.replace(stats_dir, result_dir)
-    files.remove_own_folder(staging)
-    return spark.read.parquet(result_dir)
-
-
-def withdraw(spark: SparkSession, out_dir: str, names: DataFrame) -> None:
-    """Takes earlier files of these names out of `out_dir`, into its subfolder `_withdrawn`; none is deleted."""
-    files = HadoopFiles(spark)
-    for (name,) in names.toLocalIterator():
-        if files.exists(f"{out_dir}/{name}"):
-            files.replace(f"{out_dir}/{name}", f"{out_dir}/_withdrawn/{name}")
+    written = f"{out_dir.rstrip('/')}/_written-{run}"
+    ordered.mapInArrow(_file_writer(folder, f"_staging-{run}", gzipped, suffix), WRITTEN).write.parquet(written)
+    files, root = fs.FileSystem.from_uri(folder)
+    if files.get_file_info(f"{root}/_staging-{run}").type == fs.FileType.Directory:
+        files.delete_dir(f"{root}/_staging-{run}")  # made above; holds only what stopped tasks left
+    return spark.read.schema(WRITTEN).parquet(written)
+
+
+def withdraw(out_dir: str, names: DataFrame) -> int:
+    """Moves earlier files of these names from `out_dir` into its subfolder `_withdrawn`; none is deleted. Returns their number."""
+    folder, kept = _uri(out_dir), WITHDRAWN
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            moved = [n for n in batch.column(0).to_pylist() if files.get_file_info(f"{root}/{n}").type == fs.FileType.File]
+            for name in moved:
+                files.create_dir(f"{root}/{kept}/{name}".rpartition("/")[0], recursive=True)
+                files.move(f"{root}/{name}", f"{root}/{kept}/{name}")
+            yield pa.RecordBatch.from_pydict({"name": pa.array(moved, pa.string())})
+
+    return names.toDF("name").distinct().mapInArrow(move, "name string").count()

@@ -25,8 +25,8 @@ from solarchive.functions.paths import file_name_parts
 from solarchive.layout import DEFAULT_FEED_ROOT, KEY
 from solarchive.operators import requests as req
 from solarchive.plans import archives
-from solarchive.plans.consolidate import base_rows
-from solarchive.plans.sinks import HadoopFiles, withdraw
+from solarchive.plans.consolidate import BASE_SCHEMA, base_rows, extra_columns
+from solarchive.plans.sinks import withdraw
 from solarchive.sources.collected import CATALOG_SCHEMA, catalog_rows
 from solarchive.sources.feed_csv import READING_COLUMNS, FeedScan
 from solarchive.sources.templates import scan_header_templates
@@ -34,6 +34,7 @@ from solarchive.sources.templates import scan_header_templates
 FEED_LINE_SCHEMA = "path STRING, seq BIGINT, line STRING"
 REQUEST_SCHEMA = "request_id BIGINT, station STRING, file_year INT, file_month INT, requested_at TIMESTAMP_NTZ"
 COLLECTED_SCHEMA = "path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
+STATUS_SCHEMA = "station STRING, file_year INT, file_month INT, archive STRING, status STRING, n_lines BIGINT, n_bytes BIGINT, epoch BIGINT"
 NTZ_JSON_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -105,7 +106,7 @@ def _latest(versions: DataFrame, keys: list[str]) -> DataFrame:
 
 def read_consolidated(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current base: for each file, the rows of its latest version."""
-    rows = spark.read.parquet(f"{out_dir}/rows")
+    rows = spark.read.schema(f"{BASE_SCHEMA}, epoch BIGINT").parquet(f"{out_dir}/rows")
     latest = _latest(spark.read.parquet(f"{out_dir}/versions"), ["path"])
     return rows.join(latest, ["path", "epoch"], "left_semi").select(*READING_COLUMNS)
 
@@ -115,7 +116,8 @@ def consolidate_stream(spark: SparkSession, source: str, out_dir: str, checkpoin
     """Keeps the consolidated base at `out_dir` current as feed lines arrive, in any order.
 
     Each batch re-parses the files it touched from all stored lines and writes them
-    as a new version; a file that fails has a version with no rows.
+    as a new version; a file that fails has a version with no rows. The stored rows also
+    hold the files' other header columns, as text; read `out_dir/rows` with `mergeSchema` for all.
     """
     out_dir = out_dir.rstrip("/")
     store = f"{out_dir}/lines"
@@ -124,7 +126,8 @@ def consolidate_stream(spark: SparkSession, source: str, out_dir: str, checkpoin
         s = batch.sparkSession
         store_lines(batch, store, epoch)
         touched = s.read.schema(FEED_LINE_SCHEMA).parquet(f"{store}/epoch={epoch}").select("path").distinct()
-        rows = base_rows(FeedScan(stored_lines(s, store, touched), root), {})
+        scan = FeedScan(stored_lines(s, store, touched), root)
+        rows = base_rows(scan, extra_columns(scan, (*READING_COLUMNS, "epoch")))
         rows.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(
             f"{out_dir}/rows/epoch={epoch}"
         )
@@ -147,7 +150,7 @@ def consolidate_stream(spark: SparkSession, source: str, out_dir: str, checkpoin
 
 def read_archive_status(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current status: for each station-month, its row from the latest batch that touched it."""
-    status = spark.read.parquet(f"{out_dir}/status")
+    status = spark.read.schema(STATUS_SCHEMA).parquet(f"{out_dir}/status")
     latest = _latest(status, list(KEY))
     return status.join(latest, [*KEY, "epoch"], "left_semi").select(*archives.STATUS_COLUMNS)
 
@@ -201,19 +204,17 @@ def refresh_archives_stream(spark: SparkSession, lines_source: str, requests_sou
             .select(*KEY)
         )
         if affected.isEmpty():
+            s.createDataFrame([], STATUS_SCHEMA).drop("epoch").write.mode("overwrite").parquet(f"{out_dir}/status/epoch={epoch}")
             return
         wanted = req.expected_feeds(affected, root).select(F.col("expected_path").alias("path")).distinct()
         lines = stored_lines(s, f"{out_dir}/lines", wanted)
         result = archives.build_station_archives(
-            lines, affected, templates, f"{out_dir}/archives/_runs/epoch={epoch}", root
+            lines, affected, templates, f"{out_dir}/runs/epoch={epoch}", root, archive_dir=f"{out_dir}/archives"
         )
-        result.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(
-            f"{out_dir}/status/epoch={epoch}"
-        )
-        _publish_run(s, f"{out_dir}/archives/_runs/epoch={epoch}", f"{out_dir}/archives")
+        result.write.mode("overwrite").parquet(f"{out_dir}/status/epoch={epoch}")
         # An archive that lost its last ok request must not stay beside the current ones.
         good = result.where("status = 'ok'").select("archive")
-        withdraw(s, f"{out_dir}/archives", result.select("archive").distinct().join(good, "archive", "left_anti"))
+        withdraw(f"{out_dir}/archives", result.select("archive").distinct().join(good, "archive", "left_anti"))
 
     query = (
         tagged.writeStream.foreachBatch(process)
@@ -224,11 +225,3 @@ def refresh_archives_stream(spark: SparkSession, lines_source: str, requests_sou
     _run(query)
     return read_archive_status(spark, out_dir)
 
-
-def _publish_run(spark: SparkSession, run_dir: str, archive_dir: str) -> None:
-    """Moves the archive files of one batch's run into the archive folder, replacing earlier ones."""
-    files = HadoopFiles(spark)
-    for status in files.list(run_dir):
-        name = status.getPath().getName()
-        if status.isFile() and name.endswith(".dat"):
-            files.replace(status.getPath().toString(), f"{archive_dir}/{name}")

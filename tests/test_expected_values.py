@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from solarchive.functions.text import parse_datetime_ntz
-from solarchive.operators import missing, render, validate
+from solarchive.operators import missing, qualify, render, validate
 from solarchive.operators.qualify import with_failed_checks
 from solarchive.plans import archives, consolidate, formatting
 from solarchive.plans.sinks import write_named_text
@@ -119,6 +119,48 @@ def test_consolidated_base_carries_every_header_column(spark, tables, tmp_path):
     assert stored.select("acronym", "year").first() == ("PTR", "2020")
 
 
+@pytest.mark.parametrize("kinds", [("SD",), ("MD",), ()])
+def test_a_base_of_one_feed_or_none_gives_its_rows(spark, tables, tmp_path, kinds):
+    lines = tables["lines"].where(F.col("path").isin([feed_path(k) for k in kinds]))
+    found = consolidate.consolidate_parquet(lines, str(tmp_path)).collect()
+    assert [(r.feed, r.station, r.file_year, r.glo_avg, r.press) for r in found] == [(k, "PTR", 2020, *((812.5, None) if k == "SD" else (None, 968.5))) for k in kinds]
+
+
+def test_split_names_the_failed_checks_in_order_and_writes_both_parts(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1, 5.0, 1.0), ("a", 2, -5.0, 99.0), ("a", 3, None, 1.0), ("b", 1, 5.0, 99.0)], "path string, seq long, x double, y double")
+    checks = [("y_small", F.col("y") < 10), ("x_positive", F.col("x") > 0)]
+    expected = {("a", 1): [], ("a", 2): ["y_small", "x_positive"], ("a", 3): ["x_positive"], ("b", 1): ["y_small"]}
+    report = qualify.write_split(rows, str(tmp_path), checks).collect()
+    assert len(report) == 4 and {(r.path, r.seq): r.failed for r in report} == expected
+    assert all(r.valid == (not r.failed) for r in report)
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/valid").collect()] == [("a", 1, 5.0, 1.0)]
+    invalid = spark.read.parquet(f"{tmp_path}/invalid").collect()
+    assert {(r.path, r.seq): r.failed for r in invalid} == {k: v for k, v in expected.items() if v} and {r.y for r in invalid} == {99.0, 1.0}
+
+
+def test_publishing_again_withdraws_what_no_longer_passes(spark, tables, tmp_path):
+    """The feed file turns bad between two runs: neither the archive nor its gzip copy may stay."""
+    templates = tables["templates"].withColumn("line", F.when(F.col("line_no") == 81, "*U0100").otherwise(F.col("line")))
+    publish = lambda lines: archives.publish_archives(lines, requests(spark, 4), templates, str(tmp_path)).collect()
+    assert [r.gz_name for r in publish(tables["lines"])] == ["ptr0420.dat.gz"]
+    assert gzip.decompress((tmp_path / "ptr0420.dat.gz").read_bytes()) == (tmp_path / "ptr0420.dat").read_bytes()
+    late = spark.createDataFrame([(feed_path("SD"), 2, "PTR,2020-04-15 12:35:00,2020,broken")], "path string, seq long, line string")
+    assert publish(tables["lines"].unionByName(late)) == []
+    assert {f.name for f in tmp_path.glob("ptr*")} == set()
+    assert {f.name for f in (tmp_path / "_withdrawn").iterdir()} == {"ptr0420.dat", "ptr0420.dat.gz"}
+
+
+def test_files_are_replaced_whole_and_others_stay(spark, tmp_path):
+    (tmp_path / "other.txt").write_text("kept")
+    for n in (3000, 2):
+        lines = spark.range(n).selectExpr("concat('f', id % 2) name", "-id place", "if(id = 1, null, concat('line é', id)) line").repartition(4)
+        written = write_named_text(lines, "name", "place", "line", str(tmp_path), suffix=".txt")
+        sizes = {r.name: (r.n_lines, r.n_bytes) for r in written.collect()}
+        assert sizes == {f"f{k}": (n // 2, (tmp_path / f"f{k}.txt").stat().st_size) for k in (0, 1)}
+    assert [(tmp_path / f"{x}.txt").read_text() for x in ("f0", "f1", "other")] == ["line é0\n", "\n", "kept"]
+    assert not list(tmp_path.glob("_staging*"))
+
+
 def test_logger_files_become_readable_feed_files(spark, tmp_path):
     path = "/data/coleta/PTR/2020/PTR_2020_092_AMB.dat"
     (raw, _), *_ = [(r, s) for r, s in logger.LOGGER_NAME_MAP if s == "tp_sfc"]
@@ -142,6 +184,14 @@ def test_stamped_months_are_held_against_file_names(spark):
     }
 
 
+def test_stream_without_a_request_has_an_empty_status(spark, tables, tmp_path):
+    lines, asked = str(tmp_path / "lines"), str(tmp_path / "requests")
+    tables["lines"].coalesce(1).write.parquet(lines)
+    spark.createDataFrame([], incremental.REQUEST_SCHEMA).write.parquet(asked)
+    found = incremental.refresh_archives_stream(spark, lines, asked, tables["headers"], str(tmp_path / "state"), str(tmp_path / "checkpoint"))
+    assert found.columns == list(archives.STATUS_COLUMNS) and found.count() == 0
+
+
 def test_stream_withdraws_an_archive_whose_feed_turned_bad(spark, tables, tmp_path):
     """A restart with one more, broken line: the archive of the first run must not stay."""
     lines, asked, state = (str(tmp_path / x) for x in ("lines", "requests", "state"))
