@@ -14,6 +14,8 @@ missing-value token nor a decimal number.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +35,8 @@ def _without_cr(line: Column) -> Column:
 
 
 def _literal(separator: str) -> str:
-    """A pattern that matches the separator itself."""
-    return rf"\Q{separator}\E"
+    """A pattern that matches the separator itself; for one character, one that Spark splits by without a regex."""
+    return re.escape(separator)
 
 
 def _position_col(name: str) -> str:
