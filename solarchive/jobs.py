@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarchive.layout import DEFAULT_FEED_ROOT
-from solarchive.operators import missing, qualify, quality, render, requests as req, stored, timeseries, validate
-from solarchive.plans import archives, consolidate, formatting
-from solarchive.session import new_output_dir
+from solarchive.operators import irradiance, missing, qualify, quality, render, requests as req, stored, timeseries, validate
+from solarchive.plans import archives, consolidate, formatting, wind
+from solarchive.session import new_output_dir, send_package
 from solarchive.sources import collected, feed_csv, feed_files, logger
 from solarchive.streaming import incremental
 from solarchive.sources.tables import StationTables
@@ -279,6 +279,36 @@ def daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.daily_coverage(_aligned(spark, tables_dir))
 
 
+# Irradiance against the sun, and gaps in the record.
+
+def _sun_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return irradiance.sun_checked(timeseries.dedup_keep_first(t.readings), t.template_lines)
+
+
+def flag_irradiance(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every solar reading with the checks it fails; the failing ones are also stored with their values."""
+    t = _tables(spark, tables_dir)
+    return irradiance.flag_irradiance(timeseries.dedup_keep_first(t.readings), t.template_lines, out_dir or new_output_dir(spark, "irradiance"))
+
+
+def monthly_irradiance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return irradiance.monthly_irradiance(_sun_checked(spark, tables_dir))
+
+
+def clock_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    send_package(spark)
+    return irradiance.clock_offsets(_sun_checked(spark, tables_dir))
+
+
+def sensor_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return irradiance.sensor_steps(_sun_checked(spark, tables_dir))
+
+
+def station_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return irradiance.station_outages(timeseries.dedup_keep_first(_tables(spark, tables_dir).readings), timeseries.MEASURES)
+
+
 # Collected files and raw logger tables.
 
 def station_from_path(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,6 +338,11 @@ def skipped_logger_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logger.skipped_logger_files(_tables(spark, tables_dir).table("logger_lines"))
 
 
+def recover_headerless_logs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed rows of the logger files without a header; lines that give none are stored beside them."""
+    return logger.recover_headerless(_tables(spark, tables_dir).table("logger_lines"), out_dir or new_output_dir(spark, "recovered"))
+
+
 def header_template_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The months that each station's template was stamped for in all stored archives."""
     t = _tables(spark, tables_dir)
@@ -333,6 +368,12 @@ def consolidate_parquet(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return consolidate.consolidate_parquet(t.feed_lines, out_dir, t.root)
 
 
+def consolidate_wind(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the wind files into the Parquet base as its third feed and returns their rows."""
+    t = _tables(spark, tables_dir)
+    return wind.consolidate_wind(t.table("wind_lines"), out_dir or new_output_dir(spark, "consolidated_wind"), t.root)
+
+
 # Streams over the tables' Parquet files.
 
 def _source(tables_dir: str, name: str) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -24,6 +26,15 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def send_package(spark: SparkSession) -> None:
+    """Gives the executors this package, once per session, for jobs whose Python tasks import it."""
+    sc = spark.sparkContext
+    if not getattr(sc, "_solarchive_sent", False):
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        sc.addPyFile(shutil.make_archive(os.path.join(tempfile.mkdtemp(), "solarchive"), "zip", root, "solarchive"))
+        sc._solarchive_sent = True
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by `spark.checkpoint.dir`.
 

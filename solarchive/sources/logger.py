@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from solarchive.functions.text import parse_datetime_ntz, parse_decimal
-from solarchive.layout import LOGGER_HEADER_FIRST_FIELD, LOGGER_NAME_MAP, LOGGER_NULL_TOKENS, MEASURES
+from solarchive.functions.text import is_decimal, parse_datetime_ntz, parse_decimal
+from solarchive.layout import LOGGER_HEADER_FIRST_FIELD, LOGGER_NAME_MAP, LOGGER_NULL_TOKENS, MD_MEASURES, MEASURES, SD_MEASURES
 from solarchive.sources.collected import file_type, station_columns
 
 NORMALIZED_COLUMNS = ("path", "seq", "ts", "record", *MEASURES)
@@ -79,3 +79,33 @@ def skipped_logger_files(logger_lines: DataFrame,
     files = logger_lines.groupBy("path").agg(F.count("*").alias("n_lines"), F.max(is_header).alias("named")).where(~F.col("named"))
     name = F.element_at(F.split("path", "/"), -1)
     return files.select("path", station_columns(F.col("path"))["station"].alias("station"), file_type(name).alias("file_type"), "n_lines")
+
+
+def recover_headerless(logger_lines: DataFrame, out_dir: str, header_first_field: str = LOGGER_HEADER_FIRST_FIELD) -> DataFrame:
+    """Typed rows of the files without a header, whose lines hold station, year, day of year, `hhmm` and all measures of one feed.
+
+    Quotes, spaces around fields and a CR at the end are ignored; 2400 is midnight of the next day.
+    Lines with another number of fields, an impossible time or a value that is no number are
+    written to `out_dir/set_aside` with their path and seq; empty and NaN values are null.
+    """
+    headless = skipped_logger_files(logger_lines, header_first_field).select("path")
+    text = F.regexp_replace("line", '["\r]', "")
+    fields = logger_lines.join(headless, "path", "left_semi").withColumn("f", F.transform(F.split(text, ",", -1), lambda x: F.trim(x)))
+    digits = lambda i: F.when(F.get("f", F.lit(i)).rlike(r"^[0-9]{1,4}\z"), F.get("f", F.lit(i)).try_cast("int"))
+    fields = fields.withColumns({"year": digits(1), "day": digits(2), "time": digits(3), "n": F.size("f") - 4})
+    start = F.try_make_timestamp_ntz("year", F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    moment = F.expr("timestampadd(MINUTE, (day - 1) * 1440 + time div 100 * 60 + time % 100, start)")
+    timed = fields.withColumn("start", start).withColumn("ts", F.when(
+        (F.col("day") >= 1) & (F.col("day") <= F.dayofyear(F.make_date("year", F.lit(12), F.lit(31)))) & (F.col("time") % 100 < 60) & (F.col("time") <= 2400), moment,
+    ))
+    values = F.transform(F.slice("f", 5, len(SD_MEASURES)), lambda x: F.when(~(F.lower(x) == "nan") & (x != ""), x))
+    typed = timed.withColumn("values", values).withColumn("good", F.coalesce(
+        F.col("ts").isNotNull() & F.col("n").isin(len(SD_MEASURES), len(MD_MEASURES)) & F.forall("values", lambda x: x.isNull() | is_decimal(x)), F.lit(False),
+    ))
+
+    def value(measure: str) -> Column:
+        names = SD_MEASURES if measure in SD_MEASURES else MD_MEASURES
+        return F.when(F.col("n") == len(names), F.get("values", F.lit(names.index(measure))).try_cast("double")).alias(measure)
+
+    typed.where(~F.col("good")).select("path", "seq", "line").write.mode("overwrite").parquet(f"{out_dir}/set_aside")
+    return typed.where("good").select("path", "seq", "ts", *map(value, MEASURES))
