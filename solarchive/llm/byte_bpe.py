@@ -9,7 +9,7 @@ encoded once; the ids go back to the blocks and are put together by the words' p
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -76,9 +76,18 @@ def _named_words(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         yield data, starts, span_names(data, starts, ends), np.searchsorted(starts, offsets)
 
 
-def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT) -> DataFrame:
+def _decoded(ids: Iterable[bytes | None], rank_file: bytes) -> pa.Array:
+    """The bytes that each row's ids stand for."""
+    data, spans = _token_bytes(rank_file)
+    places = (spans[np.frombuffer(x or b"", "<u4")] for x in ids)
+    return pa.array([gather_spans(data, x[:, 0], x[:, 1])[0].tobytes() for x in places], pa.binary())
+
+
+def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT, decoded: bool = False) -> DataFrame:
     """`doc_id` and `ids` of each row: its text's ids as little-endian unsigned 32-bit integers.
 
+    With `decoded`, the tasks that put the ids together also decode them again, as `decode` does.
+
     `rank_file` holds the lines of a `.tiktoken` file and `pattern` the split pattern of its
     vocabulary, which must cut before a space that a visible character follows. No special
     tokens are recognised. Null and empty texts have no ids, repeated rows get equal ones, and
@@ -135,10 +144,11 @@ def encode(docs: DataFrame, rank_file: bytes, pattern: str = SPLIT) -> DataFrame
             own, at = gather_spans(ids, starts[place], ends[place])
             raw, edges = own.astype("<u4").tobytes(), (4 * at[before]).tolist()
             out += [raw[a:b] for a, b in zip(edges, edges[1:], strict=False)]
-        return pa.table({"doc_id": rows.column("doc_id"), "ids": pa.array(out, pa.binary())})
+        found = {"doc_id": rows.column("doc_id"), "ids": pa.array(out, pa.binary())}
+        return pa.table(found | {"decoded": _decoded(out, rank_file)} if decoded else found)
 
     answers = meet(texts.applyInArrow(ask, "block int, bucket int, keys binary"), answer)
-    return texts.cogroup(answers.groupBy("block")).applyInArrow(join, "doc_id long, ids binary")
+    return texts.cogroup(answers.groupBy("block")).applyInArrow(join, "doc_id long, ids binary" + ", decoded binary" * decoded)
 
 
 def decode(rows: DataFrame, rank_file: bytes) -> DataFrame:
@@ -150,12 +160,8 @@ def decode(rows: DataFrame, rank_file: bytes) -> DataFrame:
     kept = rows.drop("decoded")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, spans = _token_bytes(rank_file)
         for batch in batches:
-            out = []
-            for ids in batch.column("ids"):
-                places = spans[np.frombuffer(ids.as_py() or b"", "<u4")]
-                out.append(gather_spans(data, places[:, 0], places[:, 1])[0].tobytes())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.binary())], names=[*batch.schema.names, "decoded"])
+            found = _decoded((x.as_py() for x in batch.column("ids")), rank_file)
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], names=[*batch.schema.names, "decoded"])
 
     return kept.mapInArrow(add, kept.limit(0).withColumn("decoded", F.lit(None).cast("binary")).schema)

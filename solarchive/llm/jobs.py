@@ -3,28 +3,15 @@
 from __future__ import annotations
 
 import os
-import shutil
-import tempfile
 
-import solarchive
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarchive.llm import byte_bpe, dataset_manifest, interleaved_shards, jaccard_join, language_id, line_dedup, merkle_fingerprint, nearest_neighbours, pack_sequences, pii_extraction, repeated_substrings, secret_scan, token_alignment
-from solarchive.session import new_output_dir
+from solarchive.session import new_output_dir, send_package
 from solarchive.sources.tables import read_table
 
 
-def send_package(spark: SparkSession) -> None:
-    """Gives the executors this package, once per session: their tasks import it."""
-    sc = spark.sparkContext
-    if not getattr(sc, "_solarchive_sent", False):
-        root = os.path.dirname(next(iter(solarchive.__path__)))
-        sc.addPyFile(shutil.make_archive(os.path.join(tempfile.mkdtemp(), "solarchive"), "zip", root, "solarchive"))
-        sc._solarchive_sent = True
-
-
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     send_package(spark)
     return read_table(spark, tables_dir, name)
@@ -47,24 +34,8 @@ def fingerprint_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The copy's second half is replaced by the beginning of the next document by descending doc_id.
     """
-
-    @F.pandas_udf("double")
-    def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([merkle_fingerprint.likeness(x, y) for x, y in zip(a, b, strict=True)], dtype=float)
-
     docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    known = merkle_fingerprint.fingerprint_documents(docs)
-    rows = merkle_fingerprint.with_next(known, ["text", "fingerprint"], int(spark.conf.get("spark.sql.shuffle.partitions")))
-    half = F.floor(F.length("text") / 2).cast("int")
-    edited = rows.select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), "fingerprint", "next_fingerprint",
-        F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half)).alias("edited"),
-    )
-    both = merkle_fingerprint.fingerprint_documents(edited, "edited", "edited_fingerprint")
-    return both.select(
-        "doc_id", "n_chars", F.sha2(F.encode("edited", "UTF-8"), 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
-        likeness("fingerprint", "edited_fingerprint").alias("near_edited"), likeness("fingerprint", "next_fingerprint").alias("near_next"),
-    )
+    return merkle_fingerprint.compare_edits(docs, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +72,7 @@ def encode_and_decode(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """Every document's byte-level BPE ids, and the text that they decode to, as counts and digests."""
     with open(tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir), "rb") as f:
         ranks = f.read()
-    found = byte_bpe.decode(byte_bpe.encode(_table(spark, tables_dir, "documents"), ranks), ranks)
+    found = byte_bpe.encode(_table(spark, tables_dir, "documents"), ranks, decoded=True)
     return found.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 #: Text in a block and keys in a bucket, about.
 BLOCK_BYTES = 8_000_000
-BUCKET_KEYS = 2_000_000
+BUCKET_KEYS = 250_000
 
 
 def text_bytes(docs: DataFrame) -> int:

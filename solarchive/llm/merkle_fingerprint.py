@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,9 @@ SKETCH = 48
 #: A word ends a phrase with a chance of one in this many.
 PHRASE_WORDS = np.uint64(4)
 
+#: Texts compared at once.
+ROWS = 500
+
 NEWLINE = 10
 
 SECTIONS = "array<struct<hash: long, paragraphs: array<long>>>"
@@ -134,12 +137,13 @@ def changed_paragraphs(before: DataFrame, after: DataFrame) -> DataFrame:
     return places.where(~F.col("pair.a").eqNullSafe(F.col("pair.b"))).select("doc_id", "section", "paragraph")
 
 
-def with_next(docs: DataFrame, columns: list[str], parts: int) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], parts: int, each: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]] | None = None, schema: str = "") -> DataFrame:
     """Adds `next_` copies of string columns: their values in the following row by descending doc_id, and after the last row in the first.
 
     Rows are dealt to about `parts` ranges of doc_id and read once in order. The first row
     of each range also goes to the range before it, so no task needs more than its own rows.
     Rows with the same doc_id follow each other by a hash of the columns; null ids come last.
+    `each`, if given, turns the batches into rows of `schema` in the same Python step.
     """
     keyed = docs.select("doc_id", *columns, (-F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 62)))).alias("key"), F.xxhash64(*columns).alias("tie"))
     cuts = sorted({float(x) for x in keyed.approxQuantile("key", [i / parts for i in range(1, parts)], 0.2 / parts)}) if parts > 1 else []
@@ -161,7 +165,35 @@ def with_next(docs: DataFrame, columns: list[str], parts: int) -> DataFrame:
             last = rows.slice(rows.num_rows - 1)
             here, after = rows.slice(0, rows.num_rows - 1), rows.slice(1)
             paired = pa.RecordBatch.from_arrays([*(here.column(c) for c in ("doc_id", *columns)), *(after.column(c) for c in columns)], names=["doc_id", *columns, *(f"next_{c}" for c in columns)])
-            yield paired.filter(pc.and_(pc.equal(here.column("part"), after.column("part")), pc.invert(here.column("copy"))))
+            paired = paired.filter(pc.and_(pc.equal(here.column("part"), after.column("part")), pc.invert(here.column("copy"))))
+            yield from each(paired) if each else [paired]
+
+    return ordered.mapInArrow(follow, schema or docs.limit(0).select("doc_id", *columns, *(F.col(c).alias(f"next_{c}") for c in columns)).schema)
+
 
-    schema = docs.limit(0).select("doc_id", *columns, *(F.col(c).alias(f"next_{c}") for c in columns)).schema
-    return ordered.mapInArrow(follow, schema)
+def compare_edits(docs: DataFrame, parts: int) -> DataFrame:
+    """Fingerprints each row's `text` and an edited copy, whose second half is replaced by the beginning of the next row's text.
+
+    Returns `doc_id`, `n_chars`, the digest and the fingerprints, and how alike the text is to its copy
+    (`near_edited`) and to the next text (`near_next`). Texts must not be null; see `with_next` for their order.
+    """
+    columns = {"doc_id": pa.int64(), "n_chars": pa.int64(), "edited_sha256": pa.string(), "fingerprint": pa.string(), "edited_fingerprint": pa.string(), "near_edited": pa.float64(), "near_next": pa.float64()}
+
+    def compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for first in range(0, len(batch), ROWS):
+            rows = batch.slice(first, ROWS)
+            texts, following = rows.column("text").to_pylist(), rows.column("next_text").to_pylist()
+            prints = lambda x: [t.fingerprint for t in trees(pa.array(x, pa.large_string()))]
+            edited = [a[: len(a) - len(a) // 2] + b[: len(a) // 2] for a, b in zip(texts, following, strict=True)]
+            own, changed = prints(texts), prints(edited)
+            # Most rows are followed by their next text's own row.
+            after = [own[i + 1] if texts[i + 1 : i + 2] == [x] else None for i, x in enumerate(following)]
+            others = iter(prints([x for x, known in zip(following, after, strict=True) if known is None]))
+            after = [known or next(others) for known in after]
+            found = [
+                rows.column("doc_id"), [len(x) for x in texts], [hashlib.sha256(x.encode()).hexdigest() for x in edited], own, changed,
+                list(map(likeness, own, changed)), list(map(likeness, own, after)),
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) if isinstance(x, list) else x.cast(kind) for x, kind in zip(found, columns.values(), strict=True)], names=list(columns))
+
+    return with_next(docs, ["text"], parts, compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")

@@ -12,12 +12,13 @@ Equal vectors are one node, so copies cost nothing and crowd out no other neighb
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solarchive.session import shared_dir
@@ -88,7 +89,7 @@ def _graph(nodes: DataFrame, edges: DataFrame, blocks: int) -> DataFrame:
     one_way = _best(edges, "other", MOST_LINKED).select("node", "other")
     links = one_way.unionByName(one_way.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct()
     coded = links.join(nodes.mapInArrow(shorten, "other long, scale float, code binary"), "other")
-    return coded.groupBy("node").agg(F.collect_list(F.struct("other", "scale", "code")).alias("links")).withColumn("block", _place("node", blocks)).checkpoint()
+    return coded.groupBy("node").agg(F.collect_list(F.struct("other", "scale", "code")).alias("links")).withColumn("block", F.pmod("node", F.lit(blocks)).cast("int")).checkpoint()
 
 
 def _walk(walkers: DataFrame, graph: DataFrame, blocks: int, opening: int, keep: int, nearest: int) -> DataFrame:
@@ -103,8 +104,14 @@ def _walk(walkers: DataFrame, graph: DataFrame, blocks: int, opening: int, keep:
             for ids, scores, opened in zip(*(batch.column(c) for c in ("ids", "scores", "opened")), strict=True):
                 ids, scores = ids.values.to_numpy(), np.where(opened.values.to_numpy(zero_copy_only=False), -np.inf, scores.values.to_numpy())
                 best = np.argsort(-scores, kind="stable")[:opening]
-                wanted.append(ids[best[scores[best] > -np.inf]])
-            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("vector"), _lists(wanted, pa.int64())], names=["node", "vector", "ids"])
+                best = ids[best[scores[best] > -np.inf]]
+                wanted.append(best[np.argsort(best % blocks, kind="stable")])
+            # A row for each walker and block of the nodes that it opens.
+            row, ids = np.repeat(np.arange(len(batch)), [len(x) for x in wanted]), np.concatenate([np.zeros(0, np.int64), *wanted])
+            block = ids % blocks
+            first = np.flatnonzero(np.diff(row * blocks + block, prepend=-1))
+            asked = pa.ListArray.from_arrays(pa.array([*first, len(ids)], pa.int32()), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([batch.column("node").take(row[first]), batch.column("vector").take(row[first]), pa.array(block[first].astype(np.int32)), asked], names=["node", "vector", "block", "ids"])
 
     def reply(links: pa.Table, asked: pa.Table) -> pa.Table:
         rows = links.column("links").combine_chunks()
@@ -151,9 +158,7 @@ def _walk(walkers: DataFrame, graph: DataFrame, blocks: int, opening: int, keep:
         kinds = (pa.int64(), pa.float32(), pa.bool_())
         return pa.table({"node": known.column("node"), "vector": known.column("vector")} | {c: _lists(v, k) for (c, v), k in zip(columns.items(), kinds, strict=True)} | {"fresh": pa.array(fresh, pa.int32())})
 
-    wanted = walkers.mapInArrow(ask, "node long, vector binary, ids array<long>")
-    by_block = F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda b: F.struct(b.alias("block"), F.filter("ids", lambda i: _place(i, blocks) == b).alias("ids")))
-    asked = wanted.select("node", "vector", F.explode(by_block).alias("to")).select("node", "vector", "to.*").where(F.size("ids") > 0)
+    asked = walkers.mapInArrow(ask, "node long, vector binary, block int, ids array<long>")
     replies = graph.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(reply, REPLIES)
     part = _place("node", blocks).alias("part")
     return walkers.select("*", part).groupBy("part").cogroup(replies.select("*", part).groupBy("part")).applyInArrow(learn, WALKERS)
@@ -172,6 +177,12 @@ def _settled(walkers: DataFrame, near: int) -> bool:
     return (walkers.agg(F.avg("fresh")).first()[0] or 0) < SETTLED * near
 
 
+def _release(spark: SparkSession) -> None:
+    """Lets Spark delete what earlier rounds shuffled and, if it is set to, checkpointed: it does so once their plans have left the memory."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = 20, descents: int = 2, steps: int = 6, opening: int = 150) -> DataFrame:
     """The `count` nearest vectors found for each row that `queries` selects, itself left out.
 
@@ -203,6 +214,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = 20, des
     done, settled = 0, blocks == 1  # in a single group, all have been compared
     while not settled:
         edges = edges.checkpoint()
+        _release(vectors.sparkSession)
         graph = _graph(nodes, edges, blocks)
         moved = _walk(_walkers(nodes, edges), graph, blocks, opening=8, keep=DEGREE + 1, nearest=DEGREE).checkpoint()
         done += 1
@@ -216,6 +228,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = 20, des
     done, settled = 0, False
     while not settled:
         walkers = _walk(walkers, graph, blocks, opening, keep=max(4 * count, 3 * opening), nearest=count).checkpoint()
+        _release(vectors.sparkSession)
         done += 1
         settled = blocks == 1 or done >= steps and _settled(walkers, count)
 
