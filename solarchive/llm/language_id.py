@@ -110,24 +110,23 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     languages, weights = model
     table = np.concatenate([weights, np.ones((FEATURES, 1), np.float32)], axis=1)
-    kept = docs.drop("lang_pred", "score")
+    letters = F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("letters")
+    rows = docs.drop("lang_pred", "score").select(F.struct("*").alias("row"), letters)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best, value = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)
-            for first, data, offsets in text_slices(batch.column("_letters")):
+            for first, data, offsets in text_slices(batch.column("letters")):
                 for at, block in _grams(data, offsets):
                     found = block @ table
                     rows = slice(first + at, first + at + len(block))
                     found = found[:, :-1] / np.sqrt(np.maximum(found[:, -1:], 1))
                     if languages:
                         best[rows], value[rows] = found.argmax(axis=1), np.clip(found.max(axis=1), 0, 1)
-            best[np.array(batch.column("_letters").is_null())] = -1
+            best[np.array(batch.column("letters").is_null())] = -1
             value[best < 0] = 0
             names = pa.array([languages[i] if i >= 0 else UNDETERMINED for i in best], pa.string())
-            others = [c for c in batch.schema.names if c != "_letters"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), names, pa.array(value)], names=[*others, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), names, pa.array(value)], names=["row", "lang_pred", "score"])
 
-    letters = F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("_letters")
-    schema = kept.limit(0).withColumn("lang_pred", F.lit("")).withColumn("score", F.lit(0.0)).schema
-    return kept.select("*", letters).mapInArrow(score, schema)
+    schema = rows.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    return rows.mapInArrow(score, schema).select("row.*", "lang_pred", "score")

@@ -176,16 +176,16 @@ def _merged(removed: DataFrame) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for runs in batch.column("_removed"):
+            for runs in batch.column("runs"):
                 first, last = (runs.values.field(c).to_numpy() for c in ("first", "last"))
                 order = np.argsort(first, kind="stable")
                 first, last = first[order], np.maximum.accumulate(last[order])
                 begins = np.flatnonzero(np.append(True, first[1:] > last[:-1] + 1))
                 ends = np.append(begins[1:], len(first)) - 1
                 out.append([{"first": a, "last": b} for a, b in zip(first[begins].tolist(), last[ends].tolist(), strict=True)])
-            yield pa.RecordBatch.from_arrays([batch.column("_row_key"), pa.array(out, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))], names=["_row_key", "_removed"])
+            yield pa.RecordBatch.from_arrays([batch.column("row_key"), pa.array(out, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))], names=["row_key", "runs"])
 
-    return removed.mapInArrow(merge, f"_row_key long, _removed {RUNS}")
+    return removed.mapInArrow(merge, f"row_key long, runs {RUNS}")
 
 
 def remove_repeated_lines(docs: DataFrame, gram_words: int = 25, window_words: int = 50) -> DataFrame:
@@ -197,8 +197,8 @@ def remove_repeated_lines(docs: DataFrame, gram_words: int = 25, window_words: i
     no lines. Rows with the same doc_id and text count as one and get equal results.
     """
     shared_dir(docs.sparkSession)
-    rows = docs.drop("n_lines", "n_removed").withColumn("_row_key", F.xxhash64("doc_id", "text"))
-    lines = _fingerprints(rows.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("_row_key").alias("row_key"), F.col("text").cast("string").alias("text")), gram_words, window_words).checkpoint()
+    row_key = F.xxhash64("doc_id", "text").alias("row_key")
+    lines = _fingerprints(docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key, F.col("text").cast("string").alias("text")), gram_words, window_words).checkpoint()
     found = lines.select("doc_id", "row_key", F.explode("prints").alias("p")).select("doc_id", "row_key", "p.*")
     origin = found.groupBy("gram").agg(F.min(F.struct("doc_id", "row_key", "at")).alias("o"), F.max(F.struct("doc_id", "row_key", "at")).alias("x"))
     origin = origin.where("o <> x").select("gram", F.col("o.row_key").alias("earlier_key"), F.col("o.at").alias("earlier_at"))
@@ -206,15 +206,21 @@ def remove_repeated_lines(docs: DataFrame, gram_words: int = 25, window_words: i
     later = again.where("row_key <> earlier_key or at <> earlier_at")
     # Fingerprints of one run share its shift against the earlier text, but other runs may too, so each is extended.
     later = later.select("row_key", "earlier_key", "at", (F.col("at") - F.col("earlier_at")).alias("shift")).distinct()
-    own = lines.dropDuplicates(["row_key"])
-    earlier = own.select(F.col("row_key").alias("earlier_key"), F.col("names").alias("earlier"))
-    runs = _extended(later.join(own.select("row_key", "numbers", "names"), "row_key").join(earlier, "earlier_key")).unionByName(_repeated_windows(again))
-    removed = _merged(runs.groupBy(F.col("row_key").alias("_row_key")).agg(F.collect_set(F.struct("first", "last")).alias("_removed")))
-
+    # A text may have very many later copies, which are spread over lots; each lot gets the text once.
+    later = later.withColumn("lot", F.pmod("row_key", F.lit(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))))
+    by_row = lines.dropDuplicates(["row_key"])
+    earlier = later.select("earlier_key", "lot").distinct().join(by_row.select(F.col("row_key").alias("earlier_key"), F.col("names").alias("earlier")), "earlier_key")
+    pairs = later.join(by_row.select("row_key", "numbers", "names"), "row_key").join(earlier, ["earlier_key", "lot"])
+    runs = _extended(pairs).unionByName(_repeated_windows(again))
+    removed = _merged(runs.groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("runs")))
+
+    # The caller's other columns travel in one struct, so that none can clash with a name used here.
+    own = docs.drop("n_lines", "n_removed")
+    rows = own.select(row_key, F.col("text").cast("string").alias("text"), F.struct("*").dropFields("text").alias("rest"))
     split = F.split("text", "\n", -1)
-    kept = F.filter(split, lambda _, i: ~F.exists("_removed", lambda r: i.between(r.first, r.last)))
-    joined = rows.join(removed, "_row_key", "left").withColumn("_kept", F.when(F.col("_removed").isNotNull(), kept))
-    size = F.coalesce(F.when(F.col("text") != "", F.size(split)), F.lit(0))
-    counted = joined.withColumn("n_lines", size).withColumn("n_removed", F.coalesce(F.col("n_lines") - F.size("_kept"), F.lit(0)))
-    text = F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.col("text"))
-    return counted.withColumn("text", text).select(*(c for c in rows.columns if c != "_row_key"), "n_lines", "n_removed")
+    kept = F.when(F.col("runs").isNotNull(), F.filter(split, lambda _, i: ~F.exists("runs", lambda r: i.between(r.first, r.last))))
+    size = F.coalesce(F.when(F.col("text") != "", F.size(split)), F.lit(0)).alias("n_lines")
+    found = rows.join(removed, "row_key", "left").select("rest", "text", size, kept.alias("kept"))
+    text = F.when(F.col("kept").isNotNull(), F.array_join("kept", "\n")).otherwise(F.col("text"))
+    columns = [(text if c == "text" else F.col("rest").getField(c)).alias(c) for c in own.columns]
+    return found.select(*columns, "n_lines", F.coalesce(F.col("n_lines") - F.size("kept"), F.lit(0)).alias("n_removed"))

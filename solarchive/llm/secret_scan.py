@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from solarchive.session import shared_dir
+
 #: Kinds in reporting order; the last one holds the spans found by their format.
 KINDS = ("assign", "access", "hex", "format")
 BASE_KINDS = KINDS[:3]
@@ -156,19 +158,21 @@ def likelihood(automaton: Automaton, word: str) -> float:
     return (total + automaton.ends[state]) / (len(word) + 1)
 
 
-def learn_formats(docs: DataFrame, per_kind: int = 400) -> list[Automaton]:
+def learn_formats(docs: DataFrame, per_kind: int = 400, longest: int = 200) -> list[Automaton]:
     """One automaton for each kind of credential that the fixed patterns find in `text`.
 
     Every text is searched; at most `per_kind` distinct values of a kind, picked by hash,
-    are used for learning. A kind with fewer than 20 values gives none.
+    are used for learning, none of them longer than `longest` characters. A kind with fewer
+    than 20 values gives none.
     """
+    shared_dir(docs.sparkSession)
 
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {(KINDS[k], v) for text in batch.column("text").to_pylist() if text for _, k, _, v in base_spans(text) if len(v) <= 200}
+            found = {(KINDS[k], v) for text in batch.column("text").to_pylist() if text for _, k, _, v in base_spans(text) if len(v) <= longest}
             yield pa.RecordBatch.from_pylist([{"kind": k, "value": v} for k, v in sorted(found)], pa.schema([("kind", pa.string()), ("value", pa.string())]))
 
-    found = docs.select("text").mapInArrow(values, "kind string, value string").distinct()
+    found = docs.select("text").mapInArrow(values, "kind string, value string").distinct().checkpoint()
     automata = []
     ordered = {k: found.where(F.col("kind") == k).orderBy(F.xxhash64("value"), "value").limit(per_kind) for k in BASE_KINDS}
     sample = ordered["assign"].unionByName(ordered["access"]).unionByName(ordered["hex"]).collect()
@@ -179,12 +183,23 @@ def learn_formats(docs: DataFrame, per_kind: int = 400) -> list[Automaton]:
     return automata
 
 
-def find_secrets(docs: DataFrame, automata: list[Automaton]) -> DataFrame:
+def redact(text: str, spans: list[tuple[int, int]], mark: str) -> str:
+    """The text with each stretch that the spans (start and end, by start) cover, overlapping ones as one, replaced by `mark`."""
+    parts, at = [], 0
+    for start, end in spans:
+        if start >= at:
+            parts += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def find_secrets(docs: DataFrame, automata: list[Automaton], mark: str | None = None) -> DataFrame:
     """Adds `secrets`: kind, start and end (code points, end exclusive) of each span in `text`, by start and kind.
 
     A null or empty text has none. Other columns stay as they are, repeated rows get equal
     results, and a column already named `secrets` is replaced. Spans of different kinds may
-    overlap; those found by format never overlap one of a fixed pattern.
+    overlap; those found by format never overlap one of a fixed pattern. With a `mark`, it
+    stands in `text` for each stretch that spans cover; these still count in the original text.
     """
     kept = docs.drop("secrets")
 
@@ -201,8 +216,13 @@ def find_secrets(docs: DataFrame, automata: list[Automaton]) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in spans(t)] for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(_SPAN))], names=[*batch.schema.names, "secrets"])
+            texts = batch.column("text").to_pylist()
+            found = [spans(t) for t in texts]
+            if mark is not None:
+                clean = [redact(t, [(s, e) for s, _, e in x], mark) if x else t for t, x in zip(texts, found, strict=True)]
+                batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(clean, batch.schema.field("text").type))
+            listed = [[{"kind": KINDS[k], "start": s, "end": e} for s, k, e in x] for x in found]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(listed, pa.list_(_SPAN))], names=[*batch.schema.names, "secrets"])
 
     schema = kept.limit(0).withColumn("secrets", F.lit(None).cast(SPANS)).schema
     return kept.mapInArrow(scan, schema)
@@ -211,15 +231,3 @@ def find_secrets(docs: DataFrame, automata: list[Automaton]) -> DataFrame:
 def span_text(spans: Column) -> Column:
     """Spans as `kind:start:end`, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-
-
-def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with each stretch that spans cover, overlapping ones as one, replaced by `mark`."""
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state.at + 1, F.greatest(span.start - state.at, F.lit(0)))
-        return F.struct(F.concat(state.done, gap, F.when(span.start >= state.at, F.lit(mark)).otherwise("")).alias("done"), F.greatest(state.at, span.end).alias("at"))
-
-    replaced = F.aggregate(spans, start, step, lambda s: F.concat(s.done, F.substring(text, s.at + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, replaced).otherwise(text)

@@ -212,8 +212,9 @@ def test_secrets_are_found_by_pattern_and_by_format(spark, nothing):
     assert found[60] == [("format", 4, 24)]
     assert found[61] == found[63] == found[64] == []
     assert found[62] == [("access", 0, 24)]
-    clean = secret_scan.find_secrets(docs, automata).select("doc_id", secret_scan.redact(F.col("text"), F.col("secrets")).alias("t"))
-    assert {r.doc_id: r.t for r in clean.collect()}[0] == "é set [secret] then"
+    clean = {r.doc_id: r.text for r in secret_scan.find_secrets(docs, automata, mark="[secret]").collect()}
+    assert clean[0] == "é set [secret] then" and clean[61] == texts[61] and clean[63] is None and clean[64] == ""
+    assert secret_scan.redact("abcdefgh", [(1, 3), (2, 4), (2, 3), (4, 5), (7, 8)], "*") == "a**fg*"
     assert secret_scan.find_secrets(nothing, secret_scan.learn_formats(nothing)).count() == 0
 
 
