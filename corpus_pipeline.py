@@ -6,42 +6,57 @@ them with the same columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solarchive.llm import jaccard_join, jobs, language_id, line_dedup, pack_sequences, secret_scan
 from solarchive.session import new_output_dir
 
 
+def _carry(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text` and `lang`, with all columns but `text` in `rest`, where no operator's column can replace them."""
+    return docs.select("doc_id", "text", "lang", F.struct("*").dropFields("text").alias("rest"))
+
+
+def _restore(found: DataFrame, docs: DataFrame, **new: Column) -> DataFrame:
+    """The columns of `docs` again, those named in `new` with other values."""
+    values = {"text": F.col("text")} | new
+    return found.select(*(values.get(c, F.col("rest").getField(c)).alias(c) for c in docs.columns))
+
+
+def _length() -> Column:
+    return F.length("text").cast("long")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that are in no language: those without a text or a letter."""
     model = language_id.fit(docs)
     if not model.languages:  # nothing is labelled, so any letter may belong to a language
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.predict(docs, model)
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
+    found = language_id.predict(_carry(docs), model)
+    return _restore(found.where(F.col("lang_pred") != language_id.UNDETERMINED), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Deletes runs of lines seen in earlier documents, and documents of which nothing is left."""
-    found = line_dedup.remove_repeated_lines(docs)
+    found = line_dedup.remove_repeated_lines(_carry(docs))
     left = found.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return _restore(left, docs, n_chars=_length())
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the least doc_id of each group of near duplicates."""
     groups = jaccard_join.similar_documents(docs)
     group = F.when(F.col("n_shingles") > 0, F.col("root")).otherwise(F.col("row_key")).alias("group")
-    first = groups.groupBy(group, F.col("n_shingles") > 0).agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select(F.col("first.row_key").alias("_row_key"))
-    return docs.withColumn("_row_key", jaccard_join.row_key()).join(first, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(docs.columns)
+    first = groups.groupBy(group, F.col("n_shingles") > 0).agg(F.min(F.struct("doc_id", "row_key")).alias("first")).select("first.row_key")
+    rows = docs.select(jaccard_join.row_key().alias("row_key"), F.struct("*").alias("row"))
+    return rows.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces every credential in the texts by a mark."""
-    found = secret_scan.find_secrets(docs, secret_scan.learn_formats(docs))
-    clean = found.withColumn("text", secret_scan.redact(F.col("text"), F.col("secrets")))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    clean = secret_scan.find_secrets(_carry(docs), secret_scan.learn_formats(docs), mark="[secret]")
+    return _restore(clean, docs, n_chars=_length())
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
