@@ -31,21 +31,27 @@ class Slice(NamedTuple):
     offsets: np.ndarray
 
 
+def _bytes_and_offsets(column: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The buffer that holds the rows' bytes, and where each row begins in it (one more at the end)."""
+    if not len(column):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, data = column.buffers()
+    known = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+    return known, np.frombuffer(offsets, np.int64, column.offset + len(column) + 1)[column.offset :]
+
+
 def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[Slice]:
     """The column's rows in slices of about `limit` bytes; one longer row makes a slice of its own. Null reads as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
-    n = len(column)
-    if not n:
-        return
-    _, offset_buffer, data_buffer = column.buffers()
-    offsets = np.frombuffer(offset_buffer, np.int64, column.offset + n + 1)[column.offset :]
-    data = np.frombuffer(data_buffer, np.uint8) if data_buffer is not None and data_buffer.size else np.zeros(0, np.uint8)
+    column = column.cast(pa.large_string())
+    ends = _bytes_and_offsets(column)[1]
     first = 0
-    while first < n:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
-        yield Slice(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + limit, "right")) - 1)
+        # Only the slice is copied where it holds nulls, not the whole batch.
+        data, offsets = _bytes_and_offsets(column.slice(first, last - first).fill_null(""))
+        yield Slice(first, data[offsets[0] : offsets[-1]], offsets - offsets[0])
         first = last
 
 

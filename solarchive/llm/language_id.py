@@ -110,23 +110,26 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     languages, weights = model
     table = np.concatenate([weights, np.ones((FEATURES, 1), np.float32)], axis=1)
-    letters = F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("letters")
-    rows = docs.drop("lang_pred", "score").select(F.struct("*").alias("row"), letters)
+    own = docs.drop("lang_pred", "score")
+    # The other columns travel in one struct, so that none can clash with a name used here.
+    has_letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letters")
+    rows = own.select(F.struct("*").dropFields("text").alias("rest"), "text", has_letters)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best, value = np.full(batch.num_rows, -1), np.zeros(batch.num_rows)
-            for first, data, offsets in text_slices(batch.column("letters")):
+            for first, data, offsets in text_slices(batch.column("text")):
                 for at, block in _grams(data, offsets):
                     found = block @ table
                     rows = slice(first + at, first + at + len(block))
                     found = found[:, :-1] / np.sqrt(np.maximum(found[:, -1:], 1))
                     if languages:
                         best[rows], value[rows] = found.argmax(axis=1), np.clip(found.max(axis=1), 0, 1)
-            best[np.array(batch.column("letters").is_null())] = -1
+            best[~batch.column("has_letters").to_numpy(zero_copy_only=False)] = -1
             value[best < 0] = 0
             names = pa.array([languages[i] if i >= 0 else UNDETERMINED for i in best], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("row"), names, pa.array(value)], names=["row", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("rest"), batch.column("text"), names, pa.array(value)], names=["rest", "text", "lang_pred", "score"])
 
-    schema = rows.select("row", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    return rows.mapInArrow(score, schema).select("row.*", "lang_pred", "score")
+    schema = rows.select("rest", "text", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
+    columns = [(F.col("text") if c == "text" else F.col("rest").getField(c)).alias(c) for c in own.columns]
+    return rows.mapInArrow(score, schema).select(*columns, "lang_pred", "score")
