@@ -33,6 +33,12 @@ CANDIDATE = r"(?<!\S)(?=\S{5})[^\s0-9]*+[0-9]\S*+"
 
 MATCHES = "array<struct<kind: string, start: int, end: int, value: string>>"
 
+# Texts are searched in pieces of 4000 characters or a little more, because work on arrays grows with their
+# square. A piece ends behind white space that no match contains: matches hold spaces only between digits, dots, brackets and hyphens.
+PIECE = r"(?s).{4000}.*?(?:[^ ().0-9+-]\s|[^\S ]|\s(?=[^ ().0-9-]))|.+"
+#: Characters in front of a match in which its context is sought.
+REACH = 60
+
 #: A pattern needs this many different known identifiers behind it to introduce new ones.
 SUPPORT = 3
 
@@ -89,23 +95,47 @@ def base_matches(text: Column) -> Column:
     return F.concat(*found)
 
 
-def _instances(found: DataFrame) -> DataFrame:
-    """One row per base match, which is `known`, and per candidate token that overlaps none: its document's `row_key`, its place and the two words before it."""
-    apart = F.filter("tokens", lambda t: ~F.exists("base", lambda m: (m.start < t.end) & (t.start < m.end)))
-    marked = lambda found, known: F.transform(found, lambda m: F.struct(m.start.alias("start"), m.end.alias("end"), m.value.alias("instance"), F.lit(known).alias("known")))
-    rows = found.select("row_key", "before", F.explode(F.concat(marked(F.col("base"), True), marked(apart, False))).alias("i"))
-    return rows.select("row_key", "i.*", F.element_at("before", F.col("i.start")).alias("pattern")).where("pattern is not null")
+def _pieces(text: Column) -> Column:
+    """The text's pieces with their `start` and the `lead`, the characters in front of them."""
+    empty = F.array().cast("array<struct<start: int, lead: string, text: string>>")
+
+    def add(state: Column, piece: Column) -> Column:
+        found = F.array(F.struct(state.at.alias("start"), state.lead.alias("lead"), piece.alias("text")))
+        return F.struct((state.at + F.length(piece)).alias("at"), F.substring(piece, -REACH, REACH).alias("lead"), F.concat(state.found, found).alias("found"))
 
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("lead"), empty.alias("found"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), start, add, lambda state: state.found)
 
-def _contexts(text: Column, matches: Column) -> Column:
-    """For each match's start, the two words in front of it in lower case, if they stand within 60 characters.
+
+def _pattern(piece: Column, match: Column) -> Column:
+    """The two words in front of a match in lower case, if they stand within reach; else null.
 
     A match that begins inside a word, as behind a bracket, has the words in front of that one.
     """
-    near = lambda start: F.lower(F.substring(text, F.greatest(start - 59, F.lit(1)), F.least(start, F.lit(60))))
-    words = lambda start: F.regexp_extract(near(start), r"(?:^|\s)(\S++\s++\S++)\s++\S*+$", 1)
-    starts = F.array_distinct(F.transform(matches, lambda m: m.start))
-    return F.map_from_entries(F.transform(starts, lambda start: F.struct(start, F.nullif(words(start), F.lit("")))))
+    end = match.start + F.length(piece.lead)
+    near = F.lower(F.substring(F.concat(piece.lead, piece.text), F.greatest(end - REACH + 1, F.lit(1)), F.least(end, F.lit(REACH))))
+    return F.nullif(F.regexp_extract(near, r"(?:^|\s)(\S++\s++\S++)\s++\S*+$", 1), F.lit(""))
+
+
+def _placed(piece: Column, matches: Column) -> Column:
+    """Matches of a piece by their places in the whole text, with their `pattern`."""
+    return F.transform(matches, lambda m: F.struct(m.kind.alias("kind"), (piece.start + m.start).alias("start"), (piece.start + m.end).alias("end"), m.value.alias("value"), _pattern(piece, m).alias("pattern")))
+
+
+def _search(rows: DataFrame) -> DataFrame:
+    """Replaces `text` by its `base` matches and by the candidate `tokens` that overlap none of them."""
+    searched = lambda p: F.struct(p.start.alias("start"), p.lead.alias("lead"), p.text.alias("text"), base_matches(p.text).alias("base"), _matches(p.text, CANDIDATE, "context").alias("tokens"))
+    apart = lambda p: F.filter(p.tokens, lambda t: ~F.exists(p.base, lambda m: (m.start < t.end) & (t.start < m.end)))
+    pieces = rows.withColumn("pieces", F.transform(_pieces(F.col("text")), searched))
+    base = F.flatten(F.transform("pieces", lambda p: _placed(p, p.base)))
+    tokens = F.flatten(F.transform("pieces", lambda p: _placed(p, apart(p))))
+    return pieces.select("doc_id", "row_key", base.alias("base"), tokens.alias("tokens"))
+
+
+def _instances(found: DataFrame) -> DataFrame:
+    """One row per base match, which is `known`, and per candidate token: its document's `row_key`, its place and the two words before it."""
+    rows = found.select("row_key", F.explode(F.concat("base", "tokens")).alias("i")).where("i.pattern is not null")
+    return rows.select("row_key", "i.start", "i.end", F.col("i.value").alias("instance"), (F.col("i.kind") != "context").alias("known"), "i.pattern")
 
 
 def confident_patterns(instances: DataFrame, rounds: int = 3, confidence: float = 0.8) -> DataFrame:
@@ -136,13 +166,13 @@ def extract_personal_data(docs: DataFrame) -> DataFrame:
     shared_dir(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", "text").alias("row_key"))
-    found = rows.select("doc_id", "row_key", "text", base_matches(F.col("text")).alias("base"), _matches(F.col("text"), CANDIDATE, "context").alias("tokens"))
-    found = found.select("doc_id", "row_key", "base", "tokens", _contexts(F.col("text"), F.concat("base", "tokens")).alias("before")).checkpoint()
+    found = _search(rows).checkpoint()
     instances = _instances(found)
     new = instances.where(~F.col("known")).join(confident_patterns(instances), "pattern").select("row_key", F.struct(F.lit("context").alias("kind"), "start", "end", F.col("instance").alias("value")).alias("span"))
     spans = new.groupBy("row_key").agg(F.collect_set("span").alias("more"))
     place = F.create_map(*[F.lit(x) for i, kind in enumerate(KINDS) for x in (kind, i)])
-    every = F.concat("base", F.coalesce("more", F.array().cast(MATCHES)))
+    base = F.transform("base", lambda m: m.dropFields("pattern"))
+    every = F.concat(base, F.coalesce("more", F.array().cast(MATCHES)))
     ranked = F.array_sort(F.transform(every, lambda m: F.struct(m.start.alias("start"), place[m.kind].alias("place"), m.end.alias("end"), m.value.alias("value"), m.kind.alias("kind"))))
     back = F.transform(ranked, lambda m: F.struct(m.kind.alias("kind"), m.start.alias("start"), m.end.alias("end"), m.value.alias("value")))
     return found.select("doc_id", "row_key", "base").join(spans, "row_key", "left").select("doc_id", back.alias("spans"))

@@ -243,3 +243,27 @@ def test_contexts_are_learned_from_every_kind_of_personal_data(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in pii_extraction.extract_personal_data(docs).collect()}
     assert [found[i] for i in range(12, 16)] == [[("context", "eve5(at)mail")], [("context", "4111x1111")], [("context", "743/555-3829")], []]
+
+
+def plain_matches(text: str) -> list[tuple[str, int, int]]:
+    """Personal data that the fixed patterns find, by Python's own search from left to right."""
+    digits = lambda value: [int(c) for c in value if c.isdigit()]
+    luhn = lambda d: sum(x if i % 2 == 0 else 2 * x - 9 * (x > 4) for i, x in enumerate(reversed(d))) % 10 == 0
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", lambda v: all(int(x) < 256 for x in v.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda v: 12 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15),
+    }
+    return [(kind, m.start(), m.end()) for kind, (pattern, holds) in kinds.items() for m in re.finditer(pattern, text) if holds(m.group())]
+
+
+def test_personal_data_in_long_texts_is_that_of_a_plain_search(spark):
+    # All persons and numbers here are made up.
+    draw = random.Random(3)
+    parts = ["4111 1111 1111 1111", "4111-1111-1111-1111", "+49 (30) 1234-567.", "me@x.example", "10.0.0.1", "the", "é call", "\n", "(", "12", "+", "1.2", "ab12345"]
+    texts = [draw.choice([" ", "  ", "\t", ""]).join(draw.choices(parts, k=k)) for k in (2, 40, 900, 900, 900, 3000, 3000, 3000)]
+    texts += [" ".join(f"user{i}@mail.example" for i in range(20000)), "1 " * 5000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: {tuple(s)[:3] for s in r.spans if s.kind != "context"} for r in pii_extraction.extract_personal_data(docs).collect()}
+    assert found == {i: set(plain_matches(t)) for i, t in enumerate(texts)}
