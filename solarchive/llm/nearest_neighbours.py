@@ -3,7 +3,7 @@
 Every vector starts with the best of a few random groups as neighbours. Rounds of descent
 then look at the neighbours of neighbours, which are likely to be near as well. Queries walk the
 graph greedily: each opens the nearest nodes it has found and not opened yet, and meets
-their neighbours. Both go on until a round finds hardly any nearer nodes, and queries open
+their neighbours. Both go on until a round finds few nearer nodes, and queries open
 more nodes at a time in a larger graph. A node keeps its neighbours' vectors in one byte a value beside their ids, so
 that opening one takes a single join; the nearest found are compared again exactly.
 
@@ -29,13 +29,20 @@ GROUP = 3000
 DEGREE = 20
 MOST_LINKED = 40
 
-#: Descents and walks end when a round replaces less than this share of the nearest nodes.
-SETTLED = 0.005
-#: Up to so many nodes a query opens as many at a time as asked for; beyond, more by the root of their number.
+#: Descents and the queries' walks end when a round replaces less than this share of the nearest nodes. A rough graph
+#: is enough, because queries open many nodes of it.
+ROUGH, SETTLED = 0.1, 0.005
+#: Up to so many nodes a query opens as many at a time as asked for; beyond, more by the fourth root of their number.
 NARROW = 10_000
 
 WALKERS = "node long, vector binary, ids array<long>, scores array<float>, opened array<boolean>, fresh int"
-REPLIES = "node long, found array<long>, near array<float>"
+# Walkers ask and hear in packs: those of one part that open nodes of one block. `counts` tells how many ids belong to each.
+ASKED = "part int, block int, nodes array<long>, floors array<float>, vectors binary, counts array<int>, ids array<long>"
+REPLIES = "part int, nodes array<long>, counts array<int>, found array<long>, near array<float>"
+
+_NUMBERS, _SCORES = pa.list_(pa.int64()), pa.list_(pa.float32())
+ASKED_FIELDS = [pa.field(*x) for x in (("part", pa.int32()), ("block", pa.int32()), ("nodes", _NUMBERS), ("floors", _SCORES), ("vectors", pa.binary()), ("counts", pa.list_(pa.int32())), ("ids", _NUMBERS))]
+REPLY_FIELDS = [pa.field(*x) for x in (("part", pa.int32()), ("nodes", _NUMBERS), ("counts", pa.list_(pa.int32())), ("found", _NUMBERS), ("near", _SCORES))]
 
 
 def _floats(column: pa.ChunkedArray) -> np.ndarray:
@@ -100,18 +107,26 @@ def _walk(walkers: DataFrame, graph: DataFrame, blocks: int, opening: int, keep:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted = []
+            wanted, floors = [], []
             for ids, scores, opened in zip(*(batch.column(c) for c in ("ids", "scores", "opened")), strict=True):
-                ids, scores = ids.values.to_numpy(), np.where(opened.values.to_numpy(zero_copy_only=False), -np.inf, scores.values.to_numpy())
+                ids, known = ids.values.to_numpy(), scores.values.to_numpy()
+                scores = np.where(opened.values.to_numpy(zero_copy_only=False), -np.inf, known)
                 best = np.argsort(-scores, kind="stable")[:opening]
-                best = ids[best[scores[best] > -np.inf]]
-                wanted.append(best[np.argsort(best % blocks, kind="stable")])
-            # A row for each walker and block of the nodes that it opens.
+                wanted.append(ids[best[scores[best] > -np.inf]])
+                floors.append(known.min() if len(known) >= keep else -np.inf)
             row, ids = np.repeat(np.arange(len(batch)), [len(x) for x in wanted]), np.concatenate([np.zeros(0, np.int64), *wanted])
-            block = ids % blocks
-            first = np.flatnonzero(np.diff(row * blocks + block, prepend=-1))
-            asked = pa.ListArray.from_arrays(pa.array([*first, len(ids)], pa.int32()), pa.array(ids))
-            yield pa.RecordBatch.from_arrays([batch.column("node").take(row[first]), batch.column("vector").take(row[first]), pa.array(block[first].astype(np.int32)), asked], names=["node", "vector", "block", "ids"])
+            nodes, vectors, floors = batch.column("node").to_numpy(), batch.column("vector"), np.array(floors, np.float32)
+            part, block = nodes[row] % blocks, ids % blocks
+            order = np.lexsort((row, block, part))
+            row, ids, pack = row[order], ids[order], (part * blocks + block)[order]
+            edges = [*np.flatnonzero(np.diff(pack, prepend=-1)), len(ids)]
+            out = []
+            for start, end in zip(edges, edges[1:], strict=False):
+                walkers, counts = np.unique(row[start:end], return_counts=True)
+                own = b"".join(vectors.take(pa.array(walkers)).to_pylist())
+                out.append((pack[start] // blocks, pack[start] % blocks, nodes[walkers], floors[walkers], own, counts, ids[start:end]))
+            columns = zip(*out, strict=True) if out else [()] * 7
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, ASKED_FIELDS, strict=True)], schema=pa.schema(ASKED_FIELDS))
 
     def reply(links: pa.Table, asked: pa.Table) -> pa.Table:
         rows = links.column("links").combine_chunks()
@@ -122,23 +137,31 @@ def _walk(walkers: DataFrame, graph: DataFrame, blocks: int, opening: int, keep:
         ids = links.column("node").to_numpy()
         order = np.argsort(ids)
         offsets = offsets - offsets[0]
-        out = {"node": [], "found": [], "near": []}
-        for node, vector, wanted in zip(*(asked.column(c) for c in ("node", "vector", "ids")), strict=True):
+        out = []
+        for part, nodes, floors, vectors, counts, wanted in zip(*(asked.column(c).to_pylist() if c in ("part", "vectors") else asked.column(c) for c in ("part", "nodes", "floors", "vectors", "counts", "ids")), strict=True):
+            vectors = np.frombuffer(vectors, np.float32).reshape(len(nodes), -1)
             at = order[np.searchsorted(ids[order], wanted.values.to_numpy())] if len(ids) else np.zeros(0, int)
-            places = np.concatenate([np.arange(offsets[i], offsets[i + 1]) for i in at])
-            found, first = np.unique(others[places], return_index=True)
-            places = places[first]
-            scores = codes[places].astype(np.float32) @ np.frombuffer(vector.as_py(), np.float32) * scale[places]
-            best = np.argsort(-scores)[:keep]
-            out["node"].append(node.as_py())
-            out["found"].append(found[best])
-            out["near"].append(scores[best])
-        return pa.table({"node": pa.array(out["node"], pa.int64()), "found": _lists(out["found"], pa.int64()), "near": _lists(out["near"], pa.float32())})
+            heard = []
+            for vector, floor, own in zip(vectors, floors.values.to_numpy(), np.split(at, np.cumsum(counts.values.to_numpy())[:-1]), strict=True):
+                places = np.concatenate([np.zeros(0, int), *(np.arange(offsets[i], offsets[i + 1]) for i in own)])
+                scores = codes[places].astype(np.float32) @ vector * scale[places] if len(places) else np.zeros(0, np.float32)
+                near = scores > floor  # others would not be kept
+                found, first = np.unique(others[places[near]], return_index=True)
+                scores = scores[near][first]
+                best = np.argsort(-scores)[:keep]
+                heard.append((found[best], scores[best]))
+            found, near = (np.concatenate(x) for x in zip(*heard, strict=True))
+            out.append((part, nodes.values.to_numpy(), [len(x) for x, _ in heard], found, near))
+        columns = zip(*out, strict=True) if out else [()] * 5
+        return pa.table([pa.array(c, f.type) for c, f in zip(columns, REPLY_FIELDS, strict=True)], schema=pa.schema(REPLY_FIELDS))
 
     def learn(known: pa.Table, replies: pa.Table) -> pa.Table:
         more: dict[int, list] = {}
-        for node, found, near in zip(replies.column("node").to_pylist(), replies.column("found"), replies.column("near"), strict=True):
-            more.setdefault(node, []).append((found.values.to_numpy(), near.values.to_numpy()))
+        for pack in zip(*(replies.column(c) for c in ("nodes", "counts", "found", "near")), strict=True):
+            nodes, counts, found, near = (x.values.to_numpy() for x in pack)
+            ends = np.cumsum(counts)
+            for node, start, end in zip(nodes.tolist(), ends - counts, ends, strict=True):
+                more.setdefault(node, []).append((found[start:end], near[start:end]))
         columns, fresh = {"ids": [], "scores": [], "opened": []}, []
         for node, ids, scores, opened in zip(known.column("node").to_pylist(), *(known.column(c) for c in columns), strict=True):
             before = len(ids)
@@ -158,10 +181,10 @@ def _walk(walkers: DataFrame, graph: DataFrame, blocks: int, opening: int, keep:
         kinds = (pa.int64(), pa.float32(), pa.bool_())
         return pa.table({"node": known.column("node"), "vector": known.column("vector")} | {c: _lists(v, k) for (c, v), k in zip(columns.items(), kinds, strict=True)} | {"fresh": pa.array(fresh, pa.int32())})
 
-    asked = walkers.mapInArrow(ask, "node long, vector binary, block int, ids array<long>")
+    asked = walkers.mapInArrow(ask, ASKED)
     replies = graph.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(reply, REPLIES)
-    part = _place("node", blocks).alias("part")
-    return walkers.select("*", part).groupBy("part").cogroup(replies.select("*", part).groupBy("part")).applyInArrow(learn, WALKERS)
+    part = F.pmod("node", F.lit(blocks)).cast("int").alias("part")
+    return walkers.select("*", part).groupBy("part").cogroup(replies.groupBy("part")).applyInArrow(learn, WALKERS)
 
 
 def _walkers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -172,9 +195,9 @@ def _walkers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return known.select("node", "vector", ids.alias("ids"), scores.alias("scores"), F.transform(ids, lambda _: F.lit(False)).alias("opened"), F.lit(0).alias("fresh"))
 
 
-def _settled(walkers: DataFrame, near: int) -> bool:
-    """Whether the last walk found hardly any nearer nodes."""
-    return (walkers.agg(F.avg("fresh")).first()[0] or 0) < SETTLED * near
+def _settled(walkers: DataFrame, near: int, share: float) -> bool:
+    """Whether the last walk replaced less than `share` of the nearest nodes."""
+    return (walkers.agg(F.avg("fresh")).first()[0] or 0) < share * near
 
 
 def _release(spark: SparkSession) -> None:
@@ -208,7 +231,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = 20, des
     nodes = copies.where("copy = 1").select("node", "vector").checkpoint()
     size = nodes.count()
     blocks = max(1, math.ceil(size / GROUP))
-    opening = math.ceil(opening * max(1, size / NARROW) ** 0.5)
+    opening = math.ceil(opening * max(1, size / NARROW) ** 0.25)
 
     edges = _best(_begin(nodes, blocks).distinct(), "node", DEGREE)
     done, settled = 0, blocks == 1  # in a single group, all have been compared
@@ -218,7 +241,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = 20, des
         graph = _graph(nodes, edges, blocks)
         moved = _walk(_walkers(nodes, edges), graph, blocks, opening=8, keep=DEGREE + 1, nearest=DEGREE).checkpoint()
         done += 1
-        settled = done >= descents and _settled(moved, DEGREE)
+        settled = done >= descents and _settled(moved, DEGREE, ROUGH)
         pairs = moved.select("node", F.explode(F.arrays_zip("ids", "scores")).alias("e")).select("node", F.col("e.ids").alias("other"), F.col("e.scores").alias("score"))
         edges = pairs.where("node <> other")
     edges = edges.checkpoint()
@@ -230,7 +253,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = 20, des
         walkers = _walk(walkers, graph, blocks, opening, keep=max(4 * count, 3 * opening), nearest=count).checkpoint()
         _release(vectors.sparkSession)
         done += 1
-        settled = blocks == 1 or done >= steps and _settled(walkers, count)
+        settled = blocks == 1 or done >= steps and _settled(walkers, count, SETTLED)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
