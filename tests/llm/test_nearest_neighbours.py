@@ -46,7 +46,8 @@ def test_the_search_goes_on_until_it_finds_hardly_any_nearer_vectors(spark, monk
         return len(nearest & {(r.query_id, r.vec_id) for r in found}) / len(nearest)
 
     whole = recall()
-    monkeypatch.setattr(nearest_neighbours, "SETTLED", 2)  # ends after the least number of rounds
+    for share in ("ROUGH", "SETTLED"):
+        monkeypatch.setattr(nearest_neighbours, share, 2)  # ends after the least number of rounds
     assert whole >= 0.9 and whole > recall()
 
 
