@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from solarchive.layout import DEFAULT_FEED_ROOT, MEASURES
 from solarchive.functions.text import null_if_token
-from solarchive.sources.feed_csv import READING_COLUMNS, FeedScan
+from solarchive.session import shared_dir
+from solarchive.sources.feed_csv import READING_COLUMNS, FeedScan, bind_lines, field_at, place_of
 
 BASE_SCHEMA = (
     "path STRING, seq BIGINT, station STRING, file_year INT, file_month INT, feed STRING, ts TIMESTAMP_NTZ, "
@@ -39,17 +40,21 @@ def extra_columns(scan: FeedScan, reserved: tuple[str, ...] = READING_COLUMNS) -
     return columns
 
 
-def base_rows(scan: FeedScan, extras: dict[str, str]) -> DataFrame:
-    """Readings of files that parse, with every extra header column as text."""
-    rows = scan.readings()
-    extra_cols = [
-        null_if_token(F.when(
-            F.array_position("names", F.lit(e)) > 0,
-            F.try_element_at(F.col("fields"), F.array_position("names", F.lit(e)).cast("int")),
-        )).alias(column)
-        for e, column in extras.items()
-    ]
-    return rows.select(*READING_COLUMNS, *extra_cols)
+def base_rows(scan: FeedScan, extras: dict[str, str], failed: DataFrame) -> DataFrame:
+    """Readings of the files that are not in `failed`, with every extra header column as text."""
+    files = scan.files.withColumn("extra_places", F.array(*[place_of(e) for e in extras]).cast("array<int>"))
+    parsing = files.join(failed.select("path"), "path", "left_anti")
+    rows = bind_lines(scan.lines, parsing, scan.separator).where("is_data")
+    texts = rows.withColumn("extra_texts", F.transform("extra_places", lambda p: null_if_token(field_at(p))))
+    return texts.select(*READING_COLUMNS, *[F.col("extra_texts")[i].alias(c) for i, c in enumerate(extras.values())])
+
+
+def failed_files(scan: FeedScan) -> DataFrame:
+    """The files that do not parse with their first offending line, checkpointed so that their lines are checked once."""
+    shared_dir(scan.lines.sparkSession)
+    return scan.summary().where("failed").select(
+        "path", F.col("first_failure.seq").alias("seq"), F.col("first_failure.reason").alias("reason")
+    ).checkpoint(eager=True)
 
 
 def consolidate_parquet(feed_lines: DataFrame, out_dir: str, root: str = DEFAULT_FEED_ROOT) -> DataFrame:
@@ -61,13 +66,11 @@ def consolidate_parquet(feed_lines: DataFrame, out_dir: str, root: str = DEFAULT
     """
     spark = feed_lines.sparkSession
     scan = FeedScan(feed_lines, root)
-    rows = base_rows(scan, extra_columns(scan))
     out_dir = out_dir.rstrip("/")
-    (rows.repartition("feed", "station", "file_year")
+    failed = failed_files(scan)
+    rows = base_rows(scan, extra_columns(scan), failed)
+    (rows.hint("rebalance", "feed", "station", "file_year")
          .write.mode("overwrite").partitionBy("feed", "station", "file_year").parquet(out_dir))
-    failed = scan.summary().where("failed").select(
-        "path", F.col("first_failure.seq").alias("seq"), F.col("first_failure.reason").alias("reason")
-    )
     failed.write.mode("overwrite").parquet(f"{out_dir}/_failed")
     return read_base(spark, out_dir)
 

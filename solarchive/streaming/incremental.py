@@ -25,7 +25,7 @@ from solarchive.functions.paths import file_name_parts
 from solarchive.layout import DEFAULT_FEED_ROOT, KEY
 from solarchive.operators import requests as req
 from solarchive.plans import archives
-from solarchive.plans.consolidate import BASE_SCHEMA, base_rows, extra_columns
+from solarchive.plans.consolidate import BASE_SCHEMA, base_rows, extra_columns, failed_files
 from solarchive.plans.sinks import withdraw
 from solarchive.sources.collected import CATALOG_SCHEMA, catalog_rows
 from solarchive.sources.feed_csv import READING_COLUMNS, FeedScan
@@ -127,7 +127,7 @@ def consolidate_stream(spark: SparkSession, source: str, out_dir: str, checkpoin
         store_lines(batch, store, epoch)
         touched = s.read.schema(FEED_LINE_SCHEMA).parquet(f"{store}/epoch={epoch}").select("path").distinct()
         scan = FeedScan(stored_lines(s, store, touched), root)
-        rows = base_rows(scan, extra_columns(scan, (*READING_COLUMNS, "epoch")))
+        rows = base_rows(scan, extra_columns(scan, (*READING_COLUMNS, "epoch")), failed_files(scan))
         rows.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(
             f"{out_dir}/rows/epoch={epoch}"
         )
