@@ -35,6 +35,7 @@ FEED_LINE_SCHEMA = "path STRING, seq BIGINT, line STRING"
 REQUEST_SCHEMA = "request_id BIGINT, station STRING, file_year INT, file_month INT, requested_at TIMESTAMP_NTZ"
 COLLECTED_SCHEMA = "path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
 STATUS_SCHEMA = "station STRING, file_year INT, file_month INT, archive STRING, status STRING, n_lines BIGINT, n_bytes BIGINT, epoch BIGINT"
+BATCH_BYTES = 512 * 1024 * 1024
 NTZ_JSON_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -44,6 +45,16 @@ def _run(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _arriving(spark: SparkSession, schema: str, source: str, files_per_batch: int | None) -> DataFrame:
+    """New Parquet files as a stream, in batches of BATCH_BYTES or of a fixed number of files.
+
+    Every batch plans and commits a whole job and rebuilds all that its rows touch, so a backlog of
+    many small files is taken up in few batches; their size keeps each one's work bounded.
+    """
+    limit = {"maxBytesPerTrigger": BATCH_BYTES} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(schema).options(**limit).parquet(source)
+
+
 # Catalog of collected files.
 
 def catalog_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -112,7 +123,7 @@ def read_consolidated(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def consolidate_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                       files_per_batch: int = 1, root: str = DEFAULT_FEED_ROOT) -> DataFrame:
+                       files_per_batch: int | None = None, root: str = DEFAULT_FEED_ROOT) -> DataFrame:
     """Keeps the consolidated base at `out_dir` current as feed lines arrive, in any order.
 
     Each batch re-parses the files it touched from all stored lines and writes them
@@ -135,7 +146,7 @@ def consolidate_stream(spark: SparkSession, source: str, out_dir: str, checkpoin
             f"{out_dir}/versions/epoch={epoch}"
         )
 
-    stream = spark.readStream.schema(FEED_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    stream = _arriving(spark, FEED_LINE_SCHEMA, source, files_per_batch)
     query = (
         stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
@@ -157,7 +168,7 @@ def read_archive_status(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def refresh_archives_stream(spark: SparkSession, lines_source: str, requests_source: str,
                             header_files: DataFrame, out_dir: str, checkpoint: str,
-                            files_per_batch: int = 1, root: str = DEFAULT_FEED_ROOT) -> DataFrame:
+                            files_per_batch: int | None = None, root: str = DEFAULT_FEED_ROOT) -> DataFrame:
     """Rebuilds and rewrites the archives of the station-months that new lines or requests touch.
 
     Feed lines and requests arrive as one stream of tagged rows. A batch stores
@@ -169,8 +180,8 @@ def refresh_archives_stream(spark: SparkSession, lines_source: str, requests_sou
     """
     out_dir = out_dir.rstrip("/")
     templates = scan_header_templates(header_files)
-    lines_in = spark.readStream.schema(FEED_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(lines_source)
-    requests_in = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(requests_source)
+    lines_in = _arriving(spark, FEED_LINE_SCHEMA, lines_source, files_per_batch)
+    requests_in = _arriving(spark, REQUEST_SCHEMA, requests_source, files_per_batch)
     tagged = lines_in.select(
         F.lit("line").alias("kind"), "path", "seq", "line",
         *[F.lit(None).cast(t).alias(c) for c, t in (("station", "string"), ("file_year", "int"), ("file_month", "int"))],
