@@ -28,7 +28,9 @@ def minute_grid(requests: DataFrame) -> DataFrame:
     """
     extra = [c for c in requests.columns if c not in KEY]
     bounds = month_bound_columns()
-    source = requests.withColumns({"month_start": bounds["month_start"], "month_end": bounds["month_end"]})
+    # Requests are few and small, so Spark would put them all in one task, which would then make every minute.
+    spread = requests.repartition(3 * requests.sparkSession.sparkContext.defaultParallelism)
+    source = spread.withColumns({"month_start": bounds["month_start"], "month_end": bounds["month_end"]})
     grid = source.withColumn(
         "ts", F.explode(F.sequence(F.col("month_start"), F.col("month_end"), F.expr("INTERVAL 1 MINUTE")))
     )
