@@ -47,12 +47,16 @@ class ArchiveInputs:
         self.inputs = req.request_inputs(self.requests, self.files, self.template_names, self.root)
 
     def kept(self, only: DataFrame | None = None) -> DataFrame:
-        """Keep-first readings of the requested files, or only of the files of the `only` requests."""
+        """Keep-first readings of the requested files, or only of the files of the `only` requests.
+
+        Files that fail are still among them: the minutes that readings are joined to
+        come only from requests whose files parse.
+        """
         if only is None:
-            return timeseries.dedup_keep_first(self.scan.readings())
+            return timeseries.dedup_keep_first(self.scan.data_lines())
         paths = req.expected_feeds(only.select(*KEY), self.root).select(F.col("expected_path").alias("path"))
         scan = feed_csv.FeedScan(self.feed_lines, self.root, only_paths=paths)
-        return timeseries.dedup_keep_first(scan.readings())
+        return timeseries.dedup_keep_first(scan.data_lines())
 
 
 def request_status(inputs: DataFrame) -> DataFrame:
@@ -132,7 +136,7 @@ def build_station_archives(feed_lines: DataFrame, requests: DataFrame, template_
     job = ArchiveInputs(feed_lines, requests, template_lines, root)
     status = stored_status(job, out_dir)
     lines = archive_lines(job, status)
-    written = write_named_text(lines, "archive", "line_no", "line", archive_dir or out_dir)
+    written = write_named_text(lines, "archive", "line_no", "line", archive_dir or out_dir, n_files=status.where("status = 'ok'").count())
     table = status_table(status, written)
     status_dir = f"{out_dir.rstrip('/')}/_status"
     table.write.mode("overwrite").parquet(status_dir)
@@ -163,8 +167,8 @@ def write_archives(feed_lines: DataFrame, requests: DataFrame, template_lines: D
     job = ArchiveInputs(feed_lines, requests, template_lines, root)
     status = stored_status(job, out_dir)
     lines = archive_lines(job, status)
-    written = write_named_text(lines, "archive", "line_no", "line", out_dir)
     ok = status.where(F.col("status") == "ok").select(*KEY, "archive")
+    written = write_named_text(lines, "archive", "line_no", "line", out_dir, n_files=ok.count())
     return ok.join(written.withColumnRenamed("name", "archive"), "archive").select(
         *KEY, "archive", F.col("n_lines").cast("long"), F.col("n_bytes").cast("long")
     )
@@ -198,13 +202,14 @@ def publish_archives(feed_lines: DataFrame, requests: DataFrame, template_lines:
     status = stored_status(job, out_dir)
     archive_lines(job, status).write.mode("overwrite").parquet(f"{out_dir}/_lines")
     lines = spark.read.parquet(f"{out_dir}/_lines")
-    written = write_named_text(lines, "archive", "line_no", "line", out_dir)
+    n_files = status.where("status = 'ok'").count()
+    written = write_named_text(lines, "archive", "line_no", "line", out_dir, n_files=n_files)
     status_table(status, written).write.mode("overwrite").parquet(f"{out_dir}/_status")
     checks = check_lines(lines, "archive")
     checks.write.mode("overwrite").parquet(f"{out_dir}/_report")
     checks = spark.read.parquet(f"{out_dir}/_report")
     passing = lines.join(checks.where("ok").select("archive"), "archive", "left_semi")
-    write_named_text(passing, "archive", "line_no", "line", out_dir, gzipped=True, suffix=".gz")
+    write_named_text(passing, "archive", "line_no", "line", out_dir, gzipped=True, suffix=".gz", n_files=n_files)
     # What earlier runs left for requests that now have no archive, or none that passes.
     withdraw(out_dir, status.select("archive").join(status.where("status = 'ok'").select("archive"), "archive", "left_anti"))
     withdraw(out_dir, status.select("archive").join(checks.where("ok"), "archive", "left_anti").select(F.concat("archive", F.lit(".gz"))))

@@ -66,9 +66,11 @@ def _file_writer(folder: str, staging: str, gzipped: bool, suffix: str) -> Calla
 
 
 def write_named_text(lines: DataFrame, name_col: str, order_col: str, text_col: str, out_dir: str,
-                     gzipped: bool = False, suffix: str = "") -> DataFrame:
+                     gzipped: bool = False, suffix: str = "", n_files: int | None = None) -> DataFrame:
     """Writes one text file `out_dir/<name><suffix>` per distinct `name_col`, lines in `order_col` order.
 
+    With their number `n_files`, there are as many tasks as files, so that the lines which a
+    task sorts stay few however many files there are.
     Returns one row per written file: `name`, `n_lines` and `n_bytes` (uncompressed
     UTF-8 bytes including one LF per line). Files of other names stay as they are.
     """
@@ -76,7 +78,7 @@ def write_named_text(lines: DataFrame, name_col: str, order_col: str, text_col:
     folder, run = _uri(out_dir), uuid.uuid4().hex[:12]
     ordered = (
         lines.select(F.col(name_col).alias("name"), F.col(order_col).alias("place"), F.col(text_col).alias("line"))
-        .repartition("name")
+        .repartition(*([] if n_files is None else [max(n_files, 1)]), "name")
         .sortWithinPartitions("name", "place")
         .select("name", "line")
     )
