@@ -13,44 +13,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solarchive.layout import FLOAT_MEASURES, INT_MEASURES, KEY, MISSING_FLOAT, MISSING_INT
-from solarchive.operators.timeseries import REQUEST_INPUTS_CTES, has_measure
+from solarchive.operators.timeseries import REQUEST_INPUTS_CTES, measure_bit
 
 
-def _named(measure: str) -> Column:
-    return has_measure(F.col("named_mask"), measure)
+def _filled(measures: tuple[str, ...], code: float) -> Column:
+    """The measures as one array of doubles, missing values as `code`; null where no header names the measure.
 
+    One array keeps generated code short. An expression for each measure, inlined into the
+    rendered lines, would be too long for the JVM to compile.
+    """
+    values = F.array(*[F.col(m).cast("double") for m in measures])
+    bits = F.array(*[F.lit(measure_bit(m)) for m in measures])
+    return F.zip_with(values, bits, lambda value, bit: F.when(
+        F.col("named_mask").bitwiseAND(bit) != 0, F.when(value.isNull() | F.isnan(value), F.lit(code)).otherwise(value)
+    ))
 
-def _missing(c: Column) -> Column:
-    return c.isNull() | F.isnan(c)
 
+def floats_filled() -> Column:
+    return _filled(FLOAT_MEASURES, MISSING_FLOAT)
 
-def float_filled(measure: str) -> Column:
-    c = F.col(measure).cast("double")
-    return F.when(_named(measure), F.when(_missing(c), F.lit(MISSING_FLOAT)).otherwise(c))
 
+def ints_filled() -> Column:
+    return F.transform(_filled(INT_MEASURES, float(MISSING_INT)), lambda value: F.rint(value).cast("long"))
 
-def int_filled(measure: str) -> Column:
-    c = F.col(measure).cast("double")
-    filled = F.when(_missing(c), F.lit(float(MISSING_INT))).otherwise(c)
-    return F.when(_named(measure), F.rint(filled).cast("long"))
+
+def _items(array: str, measures: tuple[str, ...]) -> dict[str, Column]:
+    return {m: F.col(array)[i] for i, m in enumerate(measures)}
 
 
 def fill_missing_float(aligned: DataFrame) -> DataFrame:
     """The six one-decimal measures with nulls replaced by -99.9 (needs the internal `named_mask` column)."""
-    return aligned.select(*KEY, "ts", *[float_filled(m).alias(m) for m in FLOAT_MEASURES])
+    filled = aligned.select(*KEY, "ts", floats_filled().alias("floats"))
+    return filled.select(*KEY, "ts", *[c.alias(m) for m, c in _items("floats", FLOAT_MEASURES).items()])
 
 
 def fill_missing_int(aligned: DataFrame) -> DataFrame:
     """The thirteen integer measures with nulls replaced by -999, rounded ties to even, as BIGINT."""
-    return aligned.select(*KEY, "ts", *[int_filled(m).alias(m) for m in INT_MEASURES])
+    filled = aligned.select(*KEY, "ts", ints_filled().alias("ints"))
+    return filled.select(*KEY, "ts", *[c.alias(m) for m, c in _items("ints", INT_MEASURES).items()])
 
 
 def filled_frame(aligned: DataFrame) -> DataFrame:
     """The aligned frame with all 19 measures filled; internal columns kept."""
-    return aligned.withColumns({
-        **{m: float_filled(m) for m in FLOAT_MEASURES},
-        **{m: int_filled(m) for m in INT_MEASURES},
-    })
+    filled = aligned.withColumns({"floats": floats_filled(), "ints": ints_filled()})
+    return filled.withColumns({**_items("floats", FLOAT_MEASURES), **_items("ints", INT_MEASURES)})
 
 
 FILLED_COLUMNS = (*KEY, "ts", *FLOAT_MEASURES, *INT_MEASURES)
