@@ -35,7 +35,7 @@ FEED_LINE_SCHEMA = "path STRING, seq BIGINT, line STRING"
 REQUEST_SCHEMA = "request_id BIGINT, station STRING, file_year INT, file_month INT, requested_at TIMESTAMP_NTZ"
 COLLECTED_SCHEMA = "path STRING, size_bytes BIGINT, modified_at TIMESTAMP_NTZ"
 STATUS_SCHEMA = "station STRING, file_year INT, file_month INT, archive STRING, status STRING, n_lines BIGINT, n_bytes BIGINT, epoch BIGINT"
-BATCH_BYTES = 512 * 1024 * 1024
+BATCH_BYTES = 2 * 1024 * 1024 * 1024
 NTZ_JSON_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -193,19 +193,16 @@ def refresh_archives_stream(spark: SparkSession, lines_source: str, requests_sou
 
     def process(batch: DataFrame, epoch: int) -> None:
         s = batch.sparkSession
-        batch_dir = f"{out_dir}/_batches/epoch={epoch}"
-        batch.write.mode("overwrite").parquet(batch_dir)
-        stored = s.read.parquet(batch_dir)
-        store_lines(stored.where("kind = 'line'"), f"{out_dir}/lines", epoch)
-        stored.where("kind = 'request'").select(*KEY).write.mode("overwrite").parquet(
-            f"{out_dir}/requests/epoch={epoch}"
-        )
+        store_lines(batch.where("kind = 'line'"), f"{out_dir}/lines", epoch)
+        new_paths = s.read.schema(FEED_LINE_SCHEMA).parquet(f"{out_dir}/lines/epoch={epoch}").select("path").distinct()
+        asked = f"{out_dir}/requests/epoch={epoch}"
+        batch.where("kind = 'request'").select(*KEY).write.mode("overwrite").parquet(asked)
         all_requests = req.distinct_requests(s.read.parquet(f"{out_dir}/requests"))
         parts = file_name_parts(F.col("path"))
         touched = (
-            stored.where("kind = 'line'").select(parts["station"].alias("station"), parts["file_year"].alias("file_year"),
-                                                 parts["file_month"].alias("file_month"))
-            .unionByName(stored.where("kind = 'request'").select(*KEY))
+            new_paths.select(parts["station"].alias("station"), parts["file_year"].alias("file_year"),
+                             parts["file_month"].alias("file_month"))
+            .unionByName(s.read.parquet(asked))
             .distinct()
         )
         touched_names = touched.select(req.archive_name_col().alias("archive")).distinct()
