@@ -112,16 +112,17 @@ def paired_feeds(kept: DataFrame) -> DataFrame:
 
     An in-layout path is fixed by the archive key and the feed kind, so a key and
     minute has at most one kept reading of each kind, and `max` over a `when` picks
-    it out. One aggregation, partial on the map side, replaces a pass per feed kind.
+    it out. A reading (`sd`, `md`) stays one value, its `seq` and its `numbers` in the
+    order of MEASURES: an aggregate for each measure would make generated code too
+    long for the JVM to compile. The readings are dealt by key and minute first, so
+    that one sort serves this aggregation and the join to the minutes.
     """
-    def pick(feed: str, column: str) -> Column:
-        return F.max(F.when(F.col("feed") == feed, F.col(column)))
-
-    sides = [
-        pick(feed, c).alias(f"{feed.lower()}_{c}")
-        for feed in ("SD", "MD") for c in ("seq", *MEASURES)
-    ]
-    return kept.where(F.col("in_layout")).groupBy(*KEY, "ts").agg(*sides)
+    minute = [*KEY, "ts"]
+    reading = F.struct("seq", "numbers")
+    dealt = kept.where("in_layout").select(*minute, "feed", reading.alias("reading")).repartition(*minute)
+    return dealt.groupBy(*minute).agg(
+        *[F.max(F.when(F.col("feed") == feed, F.col("reading"))).alias(feed.lower()) for feed in ("SD", "MD")]
+    )
 
 
 GRID_COLUMNS = (*KEY, "ts", "acronym", "year", "day", "min")
@@ -175,12 +176,15 @@ def aligned_frame(inputs: DataFrame, kept: DataFrame) -> DataFrame:
         "all_named",
     ).withColumn("named_mask", F.col("sd_mask").bitwiseOR(F.col("md_mask")))
     joined = minute_grid(usable).join(paired_feeds(kept), [*KEY, "ts"], "left")
-    chosen = {
-        m: F.when(has_measure(F.col("sd_mask"), m), F.col(f"sd_{m}"))
-        .when(has_measure(F.col("md_mask"), m), F.col(f"md_{m}"))
-        for m in MEASURES
-    }
-    return joined.withColumns(chosen)
+    bits = F.array(*[F.lit(measure_bit(m)) for m in MEASURES])
+    values = joined.withColumn("values", F.transform(bits, lambda bit, i: (
+        F.when(F.col("sd_mask").bitwiseAND(bit) != 0, F.get(F.col("sd.numbers"), i))
+        .when(F.col("md_mask").bitwiseAND(bit) != 0, F.get(F.col("md.numbers"), i))
+    )))
+    return values.withColumns({
+        "sd_seq": F.col("sd.seq"), "md_seq": F.col("md.seq"),
+        **{m: F.col("values")[i] for i, m in enumerate(MEASURES)},
+    })
 
 
 def align_feeds(inputs: DataFrame, kept: DataFrame) -> DataFrame:
@@ -192,7 +196,7 @@ def join_grid_meteo(inputs: DataFrame, kept: DataFrame) -> DataFrame:
     frame = aligned_frame(inputs, kept)
     return frame.select(
         *KEY, "ts", "md_seq",
-        *[F.when(has_measure(F.col("md_new_mask"), m), F.col(f"md_{m}")).alias(m) for m in MD_MEASURES],
+        *[F.when(has_measure(F.col("md_new_mask"), m), F.col("md.numbers")[MEASURES.index(m)]).alias(m) for m in MD_MEASURES],
     )
 
 

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from solarchive.operators import timeseries
+import re
+
+from pyspark.sql import functions as F
+
+from solarchive.functions.text import all_decimal, is_decimal
+from solarchive.layout import MEASURES
+from solarchive.operators import missing, render, timeseries
 from solarchive.plans.consolidate import base_rows, extra_columns, failed_files
 from solarchive.plans.sinks import write_named_text
 from solarchive.sources.feed_csv import FeedScan
@@ -48,3 +54,41 @@ def test_named_files_are_written_by_tasks_of_their_own(spark, tmp_path):
     written = write_named_text(lines, "name", "place", "line", str(tmp_path), n_files=40)
     assert written.count() == 40 and {r.n_lines for r in written.collect()} == {10}
     assert len(list(tmp_path.glob("_written-*/part-*"))) > 10
+
+
+def test_records_are_made_by_code_short_enough_to_be_compiled(spark, capsys):
+    asked = spark.createDataFrame(
+        [("PTR", 2020, 1, list(MEASURES), ["press"], True, True)],
+        "station string, file_year int, file_month int, sd_names array<string>, md_names array<string>, usable boolean, all_named boolean",
+    )
+    kept = timeseries.dedup_keep_first(FeedScan(spark.createDataFrame(feed_lines(1), SCHEMA)).data_lines())
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows all its code before it runs
+    try:
+        records = render.archive_records(missing.filled_frame(timeseries.aligned_frame(asked, kept)))
+        records.explain("codegen")
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) < 8000  # the JVM only interprets longer methods
+        assert [r.line1[:15] for r in records.orderBy("ts").limit(2).collect()] == ["  1    0      2", "  1    1   -999"]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_numbers_are_checked_together_as_they_are_one_by_one(spark):
+    texts = ["1", "-1.5", "+.5", "5.", None, "1e5", "1d", "Infinity", "-", ".", "1-2", "1.2.3", " 1", "--1"]
+    rows = spark.createDataFrame([([t, "7"],) for t in texts], "texts array<string>")
+    numbers = F.transform("texts", lambda t: t.try_cast("double"))
+    found = rows.select(all_decimal(F.col("texts"), numbers).alias("all"), F.coalesce(is_decimal(F.col("texts")[0]), F.lit(True)).alias("each"))
+    assert [r["all"] for r in found.collect()] == [r["each"] for r in found.collect()] == [True] * 5 + [False] * 9
+
+
+def test_arriving_lines_are_stored_once(spark, tmp_path):
+    spark.createDataFrame(feed_lines(1), SCHEMA).write.parquet(str(tmp_path / "lines"))
+    asked = spark.sql("SELECT 1L request_id, 'PTR' station, 2020 file_year, 1 file_month, TIMESTAMP_NTZ'2020-02-01 00:00:00' requested_at")
+    asked.write.parquet(str(tmp_path / "requests"))
+    templates = spark.createDataFrame([("header_ptr.txt", "made up")], "file_name string, content string")
+    out = tmp_path / "out"
+    found = incremental.refresh_archives_stream(spark, str(tmp_path / "lines"), str(tmp_path / "requests"), templates, str(out), str(tmp_path / "checkpoint"))
+    assert [(r.archive, r.status) for r in found.collect()] == [("ptr0120.dat", "no_md_file")]
+    holding = [f for f in out.rglob("*.parquet") if "line" in spark.read.parquet(str(f)).columns]
+    assert holding and all((out / "lines") in f.parents for f in holding)
