@@ -17,6 +17,10 @@ from solarchive.operators.requests import month_bound_columns
 from solarchive.sources.feed_csv import FEED_SCAN_CTES, READING_SELECT_SQL, TEXT_FIELDS
 
 
+# What a minute is sorted, dealt and joined by. The timestamp comes first because it alone tells most rows apart.
+MINUTE = ("ts", *KEY)
+
+
 def minute_of_day(ts):
     return F.hour(ts) * 60 + F.minute(ts)
 
@@ -55,7 +59,8 @@ def calendar_columns(readings: DataFrame) -> DataFrame:
 
 
 def _first_per_timestamp() -> Window:
-    return Window.partitionBy("path", "ts").orderBy("seq")
+    # A path fixes the archive key, so the key changes no group; rows dealt by minute need no second shuffle or sort.
+    return Window.partitionBy(*MINUTE, "path").orderBy("seq")
 
 
 def dedup_keep_first(readings: DataFrame) -> DataFrame:
@@ -114,13 +119,11 @@ def paired_feeds(kept: DataFrame) -> DataFrame:
     minute has at most one kept reading of each kind, and `max` over a `when` picks
     it out. A reading (`sd`, `md`) stays one value, its `seq` and its `numbers` in the
     order of MEASURES: an aggregate for each measure would make generated code too
-    long for the JVM to compile. The readings are dealt by key and minute first, so
-    that one sort serves this aggregation and the join to the minutes.
+    long for the JVM to compile. Readings that were dealt by MINUTE before keep-first
+    are sorted once for it, for this aggregation and for the join to the minutes.
     """
-    minute = [*KEY, "ts"]
     reading = F.struct("seq", "numbers")
-    dealt = kept.where("in_layout").select(*minute, "feed", reading.alias("reading")).repartition(*minute)
-    return dealt.groupBy(*minute).agg(
+    return kept.where("in_layout").select(*MINUTE, "feed", reading.alias("reading")).groupBy(*MINUTE).agg(
         *[F.max(F.when(F.col("feed") == feed, F.col("reading"))).alias(feed.lower()) for feed in ("SD", "MD")]
     )
 
@@ -175,7 +178,7 @@ def aligned_frame(inputs: DataFrame, kept: DataFrame) -> DataFrame:
         names_mask(F.col("md_new"), MD_MEASURES).alias("md_new_mask"),
         "all_named",
     ).withColumn("named_mask", F.col("sd_mask").bitwiseOR(F.col("md_mask")))
-    joined = minute_grid(usable).join(paired_feeds(kept), [*KEY, "ts"], "left")
+    joined = minute_grid(usable).join(paired_feeds(kept), list(MINUTE), "left")
     bits = F.array(*[F.lit(measure_bit(m)) for m in MEASURES])
     values = joined.withColumn("values", F.transform(bits, lambda bit, i: (
         F.when(F.col("sd_mask").bitwiseAND(bit) != 0, F.get(F.col("sd.numbers"), i))

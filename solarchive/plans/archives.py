@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from solarchive.functions.paths import last_segment
 from solarchive.layout import DEFAULT_FEED_ROOT, KEY
 from solarchive.operators import missing, render, requests as req, stored, timeseries
-from solarchive.plans.sinks import withdraw, write_named_text
-from solarchive.session import shared_dir
+from solarchive.plans.sinks import remove_folder, withdraw, write_named_text
+from solarchive.session import new_output_dir, shared_dir
 from solarchive.sources import feed_csv
 
 STATUS_COLUMNS = (*KEY, "archive", "status", "n_lines", "n_bytes")
@@ -31,17 +31,26 @@ STATUS_COLUMNS = (*KEY, "archive", "status", "n_lines", "n_bytes")
 
 @dataclass
 class ArchiveInputs:
-    """Inputs of the archive job: feed lines, the request set and the split template lines."""
+    """Inputs of the archive job: feed lines, the request set and the split template lines.
+
+    The requested files are parsed once, into a folder of their own under the session's
+    shared folder: both the status of the files and their readings come from there.
+    With `stored` off they are parsed where they are used, and readings keep their text fields.
+    """
 
     feed_lines: DataFrame
     requests: DataFrame
     template_lines: DataFrame
     root: str = DEFAULT_FEED_ROOT
+    stored: bool = True
 
     def __post_init__(self):
         self.requests = req.distinct_requests(self.requests)
         expected = req.expected_feeds(self.requests, self.root).select(F.col("expected_path").alias("path"))
         self.scan = feed_csv.FeedScan(self.feed_lines, self.root, only_paths=expected)
+        if self.stored:
+            self.folder = new_output_dir(self.feed_lines.sparkSession, "parsed_feeds")
+            self.scan.store(self.folder)
         self.files = self.scan.summary()
         self.template_names = self.template_lines.select("file_name").distinct()
         self.inputs = req.request_inputs(self.requests, self.files, self.template_names, self.root)
@@ -52,11 +61,15 @@ class ArchiveInputs:
         Files that fail are still among them: the minutes that readings are joined to
         come only from requests whose files parse.
         """
-        if only is None:
-            return timeseries.dedup_keep_first(self.scan.data_lines())
-        paths = req.expected_feeds(only.select(*KEY), self.root).select(F.col("expected_path").alias("path"))
-        scan = feed_csv.FeedScan(self.feed_lines, self.root, only_paths=paths)
-        return timeseries.dedup_keep_first(scan.data_lines())
+        lines = self.scan.data_lines()
+        if only is not None:
+            paths = req.expected_feeds(only.select(*KEY), self.root).select(F.col("expected_path").alias("path"))
+            lines = lines.join(paths, "path", "left_semi")
+        return timeseries.dedup_keep_first(lines.repartition(*timeseries.MINUTE))
+
+    def discard(self) -> None:
+        """Deletes the parsed lines, once nothing reads them any more."""
+        remove_folder(self.folder)
 
 
 def request_status(inputs: DataFrame) -> DataFrame:
@@ -140,6 +153,7 @@ def build_station_archives(feed_lines: DataFrame, requests: DataFrame, template_
     table = status_table(status, written)
     status_dir = f"{out_dir.rstrip('/')}/_status"
     table.write.mode("overwrite").parquet(status_dir)
+    job.discard()
     return spark.read.parquet(status_dir)
 
 
@@ -169,6 +183,7 @@ def write_archives(feed_lines: DataFrame, requests: DataFrame, template_lines: D
     lines = archive_lines(job, status)
     ok = status.where(F.col("status") == "ok").select(*KEY, "archive")
     written = write_named_text(lines, "archive", "line_no", "line", out_dir, n_files=ok.count())
+    job.discard()
     return ok.join(written.withColumnRenamed("name", "archive"), "archive").select(
         *KEY, "archive", F.col("n_lines").cast("long"), F.col("n_bytes").cast("long")
     )
@@ -201,6 +216,7 @@ def publish_archives(feed_lines: DataFrame, requests: DataFrame, template_lines:
     job = ArchiveInputs(feed_lines, requests, template_lines, root)
     status = stored_status(job, out_dir)
     archive_lines(job, status).write.mode("overwrite").parquet(f"{out_dir}/_lines")
+    job.discard()
     lines = spark.read.parquet(f"{out_dir}/_lines")
     n_files = status.where("status = 'ok'").count()
     written = write_named_text(lines, "archive", "line_no", "line", out_dir, n_files=n_files)

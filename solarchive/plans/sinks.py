@@ -90,6 +90,12 @@ def write_named_text(lines: DataFrame, name_col: str, order_col: str, text_col:
     return spark.read.schema(WRITTEN).parquet(written)
 
 
+def remove_folder(folder: str) -> None:
+    """Deletes a folder that the caller made in this run."""
+    files, root = fs.FileSystem.from_uri(_uri(folder))
+    files.delete_dir(root)
+
+
 def withdraw(out_dir: str, names: DataFrame) -> int:
     """Moves earlier files of these names from `out_dir` into its subfolder `_withdrawn`; none is deleted. Returns their number."""
     folder, kept = _uri(out_dir), WITHDRAWN

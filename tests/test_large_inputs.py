@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from solarchive.functions.text import all_decimal, is_decimal
 from solarchive.layout import MEASURES
 from solarchive.operators import missing, render, timeseries
+from solarchive.plans.archives import ArchiveInputs
 from solarchive.plans.consolidate import base_rows, extra_columns, failed_files
 from solarchive.plans.sinks import write_named_text
 from solarchive.sources.feed_csv import FeedScan
@@ -92,3 +93,24 @@ def test_arriving_lines_are_stored_once(spark, tmp_path):
     assert [(r.archive, r.status) for r in found.collect()] == [("ptr0120.dat", "no_md_file")]
     holding = [f for f in out.rglob("*.parquet") if "line" in spark.read.parquet(str(f)).columns]
     assert holding and all((out / "lines") in f.parents for f in holding)
+
+
+def test_requested_files_are_parsed_once_and_their_minutes_sorted_once(spark, capsys):
+    asked = spark.createDataFrame([("PTR", 2020, 1)], "station string, file_year int, file_month int")
+    templates = spark.createDataFrame([("header_ptr.txt", 1, "made up")], "file_name string, line_no int, line string")
+    job = ArchiveInputs(spark.createDataFrame(feed_lines(1), SCHEMA), asked, templates)
+    assert [(r.has_sd, r.sd_failed, r.has_md) for r in job.inputs.collect()] == [(True, False, False)]
+    pairs = timeseries.paired_feeds(job.kept())
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython" not in plan and plan.count("Exchange ") == plan.count(" Sort [") == 1
+    assert [(r.sd.seq, r.sd.numbers[0], r.md) for r in pairs.orderBy("ts").collect()] == [(1, 1.5, None), (2, None, None)]
+
+
+def test_fields_of_many_lines_are_read_as_they_are_one_by_one(spark):
+    texts = ["1", "-1.5", "+.5", "5.", "NA", "", "9" * 400, "1e5", "1d", "Infinity", "-", ".", "1-2", "1.2.3", " 1", "--1", "+-1"]
+    header, *_ = feed_lines(1)
+    lines = [header, *((header[0], seq, feed_lines(1, text)[1][2]) for seq, text in enumerate(texts, 1))]
+    found = FeedScan(spark.createDataFrame(lines, SCHEMA)).bound.orderBy("seq").collect()
+    assert [r.glo_avg for r in found[:7]] == [1.0, -1.5, 0.5, 5.0, None, None, float("inf")]
+    assert [r.reason for r in found] == [None] * 7 + ["bad_number"] * 10
