@@ -13,6 +13,7 @@ from solarchive.plans.archives import ArchiveInputs
 from solarchive.plans.consolidate import base_rows, extra_columns, failed_files
 from solarchive.plans.sinks import write_named_text
 from solarchive.sources.feed_csv import FeedScan
+from solarchive.sources.feed_files import available_station_months
 from solarchive.streaming import incremental
 
 SCHEMA = incremental.FEED_LINE_SCHEMA
@@ -114,3 +115,12 @@ def test_fields_of_many_lines_are_read_as_they_are_one_by_one(spark):
     found = FeedScan(spark.createDataFrame(lines, SCHEMA)).bound.orderBy("seq").collect()
     assert [r.glo_avg for r in found[:7]] == [1.0, -1.5, 0.5, 5.0, None, None, float("inf")]
     assert [r.reason for r in found] == [None] * 7 + ["bad_number"] * 10
+
+
+def test_available_months_are_found_from_files_not_lines(spark, tmp_path, capsys):
+    spark.createDataFrame(feed_lines(1) + feed_lines(2), SCHEMA).write.parquet(str(tmp_path / "lines"))
+    found = available_station_months(spark.read.parquet(str(tmp_path / "lines")))
+    found.explain()
+    grouped_first = capsys.readouterr().out.split("keys=[path")[-1]
+    assert "RLIKE" not in grouped_first
+    assert sorted((r.file_month, r.has_sd, r.has_md) for r in found.collect()) == [(1, True, False), (2, True, False)]
