@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from solarchive.functions.text import all_decimal, is_decimal
 from solarchive.layout import MEASURES
 from solarchive.operators import missing, render, timeseries
+from solarchive.operators.validate import layout_matches
 from solarchive.plans.archives import ArchiveInputs
 from solarchive.plans.consolidate import base_rows, extra_columns, failed_files
 from solarchive.plans.sinks import write_named_text
@@ -124,3 +125,13 @@ def test_available_months_are_found_from_files_not_lines(spark, tmp_path, capsys
     grouped_first = capsys.readouterr().out.split("keys=[path")[-1]
     assert "RLIKE" not in grouped_first
     assert sorted((r.file_month, r.has_sd, r.has_md) for r in found.collect()) == [(1, True, False), (2, True, False)]
+
+
+def test_a_record_line_is_checked_by_one_pattern(spark, capsys):
+    layout = (("a", 3, "int"), (None, 2, "blank"), ("b", 5, "f1"))
+    good = ["  1    1.5", "-12  -10.0", "123  999.9", " -1   -0.0"]
+    bad = ["  1    1.55", "1 1    1.5", " 1-    1.5", "  -    1.5", "  1     .5", "  1  1   .5", "  1 x  1.5", "", "  1    1.5\n", "1234  1.5 "]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "line string").select(layout_matches(F.col("line"), layout).alias("ok"))
+    rows.explain()
+    assert capsys.readouterr().out.count("RLIKE") == 1
+    assert [r.ok for r in rows.collect()] == [True] * len(good) + [False] * len(bad)
